@@ -201,3 +201,24 @@ def ordinal_within(df: DataFrame, group: Sequence[str], order: Sequence[OrderSpe
     firsts = per_bucket.join(per_group, list(group)).select(_BUCKET, *group, "_tm_gmin")
     out = ranked.join(firsts, [_BUCKET, *group]).withColumn(name, F.col("_tm_g") - F.col("_tm_gmin") + 1)
     return drop_internal(out.drop("_tm_g", "_tm_gmin"))
+
+
+def running_sum_within(df: DataFrame, group: Sequence[str], order: Sequence[OrderSpec], value: Column | str,
+                       name: str = "running", rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Inclusive running sum of ``value`` within each group in ``order``.
+
+    Computed as the whole-table running sum over (group, order) minus the sum
+    of all earlier groups, so a group holding most of the rows is still spread
+    over many buckets instead of one window task.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    full_order = [(g, True) for g in group] + _normalise(order)
+    ranked = global_ordinal(df.withColumn("_rsw_val", v), full_order, name="_tm_g",
+                            sums={"_tm_run": "_rsw_val"}, rows_per_bucket=rows_per_bucket)
+    before = F.col("_tm_run") - F.coalesce(F.col("_rsw_val"), F.lit(0))
+    per_bucket = ranked.groupBy(_BUCKET, *group).agg(
+        F.min("_tm_g").alias("_tm_bmin"), F.min_by(before, F.col("_tm_g")).alias("_tm_bbase"))
+    per_group = per_bucket.groupBy(*group).agg(F.min_by("_tm_bbase", "_tm_bmin").alias("_tm_base"))
+    bases = per_bucket.join(per_group, list(group)).select(_BUCKET, *group, "_tm_base")
+    out = ranked.join(bases, [_BUCKET, *group]).withColumn(name, F.col("_tm_run") - F.col("_tm_base"))
+    return drop_internal(out.drop("_tm_g", "_rsw_val"))
