@@ -1,0 +1,194 @@
+WITH t AS (SELECT r.*, CASE WHEN l.label = 1 THEN 1 ELSE 0 END AS label FROM churn_records r JOIN churn_labels l USING (record_id)),
+g AS (
+SELECT 'Var1' AS "column", CASE WHEN max(Var1) > min(Var1) THEN (avg(Var1) FILTER (WHERE label = 1) - avg(Var1) FILTER (WHERE label = 0)) / (max(Var1) - min(Var1)) END AS gap FROM t
+UNION ALL SELECT 'Var2' AS "column", CASE WHEN max(Var2) > min(Var2) THEN (avg(Var2) FILTER (WHERE label = 1) - avg(Var2) FILTER (WHERE label = 0)) / (max(Var2) - min(Var2)) END AS gap FROM t
+UNION ALL SELECT 'Var3' AS "column", CASE WHEN max(Var3) > min(Var3) THEN (avg(Var3) FILTER (WHERE label = 1) - avg(Var3) FILTER (WHERE label = 0)) / (max(Var3) - min(Var3)) END AS gap FROM t
+UNION ALL SELECT 'Var4' AS "column", CASE WHEN max(Var4) > min(Var4) THEN (avg(Var4) FILTER (WHERE label = 1) - avg(Var4) FILTER (WHERE label = 0)) / (max(Var4) - min(Var4)) END AS gap FROM t
+UNION ALL SELECT 'Var5' AS "column", CASE WHEN max(Var5) > min(Var5) THEN (avg(Var5) FILTER (WHERE label = 1) - avg(Var5) FILTER (WHERE label = 0)) / (max(Var5) - min(Var5)) END AS gap FROM t
+UNION ALL SELECT 'Var6' AS "column", CASE WHEN max(Var6) > min(Var6) THEN (avg(Var6) FILTER (WHERE label = 1) - avg(Var6) FILTER (WHERE label = 0)) / (max(Var6) - min(Var6)) END AS gap FROM t
+UNION ALL SELECT 'Var7' AS "column", CASE WHEN max(Var7) > min(Var7) THEN (avg(Var7) FILTER (WHERE label = 1) - avg(Var7) FILTER (WHERE label = 0)) / (max(Var7) - min(Var7)) END AS gap FROM t
+UNION ALL SELECT 'Var8' AS "column", CASE WHEN max(Var8) > min(Var8) THEN (avg(Var8) FILTER (WHERE label = 1) - avg(Var8) FILTER (WHERE label = 0)) / (max(Var8) - min(Var8)) END AS gap FROM t
+UNION ALL SELECT 'Var9' AS "column", CASE WHEN max(Var9) > min(Var9) THEN (avg(Var9) FILTER (WHERE label = 1) - avg(Var9) FILTER (WHERE label = 0)) / (max(Var9) - min(Var9)) END AS gap FROM t
+UNION ALL SELECT 'Var10' AS "column", CASE WHEN max(Var10) > min(Var10) THEN (avg(Var10) FILTER (WHERE label = 1) - avg(Var10) FILTER (WHERE label = 0)) / (max(Var10) - min(Var10)) END AS gap FROM t
+UNION ALL SELECT 'Var11' AS "column", CASE WHEN max(Var11) > min(Var11) THEN (avg(Var11) FILTER (WHERE label = 1) - avg(Var11) FILTER (WHERE label = 0)) / (max(Var11) - min(Var11)) END AS gap FROM t
+UNION ALL SELECT 'Var12' AS "column", CASE WHEN max(Var12) > min(Var12) THEN (avg(Var12) FILTER (WHERE label = 1) - avg(Var12) FILTER (WHERE label = 0)) / (max(Var12) - min(Var12)) END AS gap FROM t
+UNION ALL SELECT 'Var13' AS "column", CASE WHEN max(Var13) > min(Var13) THEN (avg(Var13) FILTER (WHERE label = 1) - avg(Var13) FILTER (WHERE label = 0)) / (max(Var13) - min(Var13)) END AS gap FROM t
+UNION ALL SELECT 'Var14' AS "column", CASE WHEN max(Var14) > min(Var14) THEN (avg(Var14) FILTER (WHERE label = 1) - avg(Var14) FILTER (WHERE label = 0)) / (max(Var14) - min(Var14)) END AS gap FROM t
+UNION ALL SELECT 'Var15' AS "column", CASE WHEN max(Var15) > min(Var15) THEN (avg(Var15) FILTER (WHERE label = 1) - avg(Var15) FILTER (WHERE label = 0)) / (max(Var15) - min(Var15)) END AS gap FROM t
+UNION ALL SELECT 'Var16' AS "column", CASE WHEN max(Var16) > min(Var16) THEN (avg(Var16) FILTER (WHERE label = 1) - avg(Var16) FILTER (WHERE label = 0)) / (max(Var16) - min(Var16)) END AS gap FROM t
+UNION ALL SELECT 'Var17' AS "column", CASE WHEN max(Var17) > min(Var17) THEN (avg(Var17) FILTER (WHERE label = 1) - avg(Var17) FILTER (WHERE label = 0)) / (max(Var17) - min(Var17)) END AS gap FROM t
+UNION ALL SELECT 'Var18' AS "column", CASE WHEN max(Var18) > min(Var18) THEN (avg(Var18) FILTER (WHERE label = 1) - avg(Var18) FILTER (WHERE label = 0)) / (max(Var18) - min(Var18)) END AS gap FROM t
+UNION ALL SELECT 'Var19' AS "column", CASE WHEN max(Var19) > min(Var19) THEN (avg(Var19) FILTER (WHERE label = 1) - avg(Var19) FILTER (WHERE label = 0)) / (max(Var19) - min(Var19)) END AS gap FROM t
+UNION ALL SELECT 'Var20' AS "column", CASE WHEN max(Var20) > min(Var20) THEN (avg(Var20) FILTER (WHERE label = 1) - avg(Var20) FILTER (WHERE label = 0)) / (max(Var20) - min(Var20)) END AS gap FROM t
+UNION ALL SELECT 'Var21' AS "column", CASE WHEN max(Var21) > min(Var21) THEN (avg(Var21) FILTER (WHERE label = 1) - avg(Var21) FILTER (WHERE label = 0)) / (max(Var21) - min(Var21)) END AS gap FROM t
+UNION ALL SELECT 'Var22' AS "column", CASE WHEN max(Var22) > min(Var22) THEN (avg(Var22) FILTER (WHERE label = 1) - avg(Var22) FILTER (WHERE label = 0)) / (max(Var22) - min(Var22)) END AS gap FROM t
+UNION ALL SELECT 'Var23' AS "column", CASE WHEN max(Var23) > min(Var23) THEN (avg(Var23) FILTER (WHERE label = 1) - avg(Var23) FILTER (WHERE label = 0)) / (max(Var23) - min(Var23)) END AS gap FROM t
+UNION ALL SELECT 'Var24' AS "column", CASE WHEN max(Var24) > min(Var24) THEN (avg(Var24) FILTER (WHERE label = 1) - avg(Var24) FILTER (WHERE label = 0)) / (max(Var24) - min(Var24)) END AS gap FROM t
+UNION ALL SELECT 'Var25' AS "column", CASE WHEN max(Var25) > min(Var25) THEN (avg(Var25) FILTER (WHERE label = 1) - avg(Var25) FILTER (WHERE label = 0)) / (max(Var25) - min(Var25)) END AS gap FROM t
+UNION ALL SELECT 'Var26' AS "column", CASE WHEN max(Var26) > min(Var26) THEN (avg(Var26) FILTER (WHERE label = 1) - avg(Var26) FILTER (WHERE label = 0)) / (max(Var26) - min(Var26)) END AS gap FROM t
+UNION ALL SELECT 'Var27' AS "column", CASE WHEN max(Var27) > min(Var27) THEN (avg(Var27) FILTER (WHERE label = 1) - avg(Var27) FILTER (WHERE label = 0)) / (max(Var27) - min(Var27)) END AS gap FROM t
+UNION ALL SELECT 'Var28' AS "column", CASE WHEN max(Var28) > min(Var28) THEN (avg(Var28) FILTER (WHERE label = 1) - avg(Var28) FILTER (WHERE label = 0)) / (max(Var28) - min(Var28)) END AS gap FROM t
+UNION ALL SELECT 'Var29' AS "column", CASE WHEN max(Var29) > min(Var29) THEN (avg(Var29) FILTER (WHERE label = 1) - avg(Var29) FILTER (WHERE label = 0)) / (max(Var29) - min(Var29)) END AS gap FROM t
+UNION ALL SELECT 'Var30' AS "column", CASE WHEN max(Var30) > min(Var30) THEN (avg(Var30) FILTER (WHERE label = 1) - avg(Var30) FILTER (WHERE label = 0)) / (max(Var30) - min(Var30)) END AS gap FROM t
+UNION ALL SELECT 'Var31' AS "column", CASE WHEN max(Var31) > min(Var31) THEN (avg(Var31) FILTER (WHERE label = 1) - avg(Var31) FILTER (WHERE label = 0)) / (max(Var31) - min(Var31)) END AS gap FROM t
+UNION ALL SELECT 'Var32' AS "column", CASE WHEN max(Var32) > min(Var32) THEN (avg(Var32) FILTER (WHERE label = 1) - avg(Var32) FILTER (WHERE label = 0)) / (max(Var32) - min(Var32)) END AS gap FROM t
+UNION ALL SELECT 'Var33' AS "column", CASE WHEN max(Var33) > min(Var33) THEN (avg(Var33) FILTER (WHERE label = 1) - avg(Var33) FILTER (WHERE label = 0)) / (max(Var33) - min(Var33)) END AS gap FROM t
+UNION ALL SELECT 'Var34' AS "column", CASE WHEN max(Var34) > min(Var34) THEN (avg(Var34) FILTER (WHERE label = 1) - avg(Var34) FILTER (WHERE label = 0)) / (max(Var34) - min(Var34)) END AS gap FROM t
+UNION ALL SELECT 'Var35' AS "column", CASE WHEN max(Var35) > min(Var35) THEN (avg(Var35) FILTER (WHERE label = 1) - avg(Var35) FILTER (WHERE label = 0)) / (max(Var35) - min(Var35)) END AS gap FROM t
+UNION ALL SELECT 'Var36' AS "column", CASE WHEN max(Var36) > min(Var36) THEN (avg(Var36) FILTER (WHERE label = 1) - avg(Var36) FILTER (WHERE label = 0)) / (max(Var36) - min(Var36)) END AS gap FROM t
+UNION ALL SELECT 'Var37' AS "column", CASE WHEN max(Var37) > min(Var37) THEN (avg(Var37) FILTER (WHERE label = 1) - avg(Var37) FILTER (WHERE label = 0)) / (max(Var37) - min(Var37)) END AS gap FROM t
+UNION ALL SELECT 'Var38' AS "column", CASE WHEN max(Var38) > min(Var38) THEN (avg(Var38) FILTER (WHERE label = 1) - avg(Var38) FILTER (WHERE label = 0)) / (max(Var38) - min(Var38)) END AS gap FROM t
+UNION ALL SELECT 'Var39' AS "column", CASE WHEN max(Var39) > min(Var39) THEN (avg(Var39) FILTER (WHERE label = 1) - avg(Var39) FILTER (WHERE label = 0)) / (max(Var39) - min(Var39)) END AS gap FROM t
+UNION ALL SELECT 'Var40' AS "column", CASE WHEN max(Var40) > min(Var40) THEN (avg(Var40) FILTER (WHERE label = 1) - avg(Var40) FILTER (WHERE label = 0)) / (max(Var40) - min(Var40)) END AS gap FROM t
+UNION ALL SELECT 'Var41' AS "column", CASE WHEN max(Var41) > min(Var41) THEN (avg(Var41) FILTER (WHERE label = 1) - avg(Var41) FILTER (WHERE label = 0)) / (max(Var41) - min(Var41)) END AS gap FROM t
+UNION ALL SELECT 'Var42' AS "column", CASE WHEN max(Var42) > min(Var42) THEN (avg(Var42) FILTER (WHERE label = 1) - avg(Var42) FILTER (WHERE label = 0)) / (max(Var42) - min(Var42)) END AS gap FROM t
+UNION ALL SELECT 'Var43' AS "column", CASE WHEN max(Var43) > min(Var43) THEN (avg(Var43) FILTER (WHERE label = 1) - avg(Var43) FILTER (WHERE label = 0)) / (max(Var43) - min(Var43)) END AS gap FROM t
+UNION ALL SELECT 'Var44' AS "column", CASE WHEN max(Var44) > min(Var44) THEN (avg(Var44) FILTER (WHERE label = 1) - avg(Var44) FILTER (WHERE label = 0)) / (max(Var44) - min(Var44)) END AS gap FROM t
+UNION ALL SELECT 'Var45' AS "column", CASE WHEN max(Var45) > min(Var45) THEN (avg(Var45) FILTER (WHERE label = 1) - avg(Var45) FILTER (WHERE label = 0)) / (max(Var45) - min(Var45)) END AS gap FROM t
+UNION ALL SELECT 'Var46' AS "column", CASE WHEN max(Var46) > min(Var46) THEN (avg(Var46) FILTER (WHERE label = 1) - avg(Var46) FILTER (WHERE label = 0)) / (max(Var46) - min(Var46)) END AS gap FROM t
+UNION ALL SELECT 'Var47' AS "column", CASE WHEN max(Var47) > min(Var47) THEN (avg(Var47) FILTER (WHERE label = 1) - avg(Var47) FILTER (WHERE label = 0)) / (max(Var47) - min(Var47)) END AS gap FROM t
+UNION ALL SELECT 'Var48' AS "column", CASE WHEN max(Var48) > min(Var48) THEN (avg(Var48) FILTER (WHERE label = 1) - avg(Var48) FILTER (WHERE label = 0)) / (max(Var48) - min(Var48)) END AS gap FROM t
+UNION ALL SELECT 'Var49' AS "column", CASE WHEN max(Var49) > min(Var49) THEN (avg(Var49) FILTER (WHERE label = 1) - avg(Var49) FILTER (WHERE label = 0)) / (max(Var49) - min(Var49)) END AS gap FROM t
+UNION ALL SELECT 'Var50' AS "column", CASE WHEN max(Var50) > min(Var50) THEN (avg(Var50) FILTER (WHERE label = 1) - avg(Var50) FILTER (WHERE label = 0)) / (max(Var50) - min(Var50)) END AS gap FROM t
+UNION ALL SELECT 'Var51' AS "column", CASE WHEN max(Var51) > min(Var51) THEN (avg(Var51) FILTER (WHERE label = 1) - avg(Var51) FILTER (WHERE label = 0)) / (max(Var51) - min(Var51)) END AS gap FROM t
+UNION ALL SELECT 'Var52' AS "column", CASE WHEN max(Var52) > min(Var52) THEN (avg(Var52) FILTER (WHERE label = 1) - avg(Var52) FILTER (WHERE label = 0)) / (max(Var52) - min(Var52)) END AS gap FROM t
+UNION ALL SELECT 'Var53' AS "column", CASE WHEN max(Var53) > min(Var53) THEN (avg(Var53) FILTER (WHERE label = 1) - avg(Var53) FILTER (WHERE label = 0)) / (max(Var53) - min(Var53)) END AS gap FROM t
+UNION ALL SELECT 'Var54' AS "column", CASE WHEN max(Var54) > min(Var54) THEN (avg(Var54) FILTER (WHERE label = 1) - avg(Var54) FILTER (WHERE label = 0)) / (max(Var54) - min(Var54)) END AS gap FROM t
+UNION ALL SELECT 'Var55' AS "column", CASE WHEN max(Var55) > min(Var55) THEN (avg(Var55) FILTER (WHERE label = 1) - avg(Var55) FILTER (WHERE label = 0)) / (max(Var55) - min(Var55)) END AS gap FROM t
+UNION ALL SELECT 'Var56' AS "column", CASE WHEN max(Var56) > min(Var56) THEN (avg(Var56) FILTER (WHERE label = 1) - avg(Var56) FILTER (WHERE label = 0)) / (max(Var56) - min(Var56)) END AS gap FROM t
+UNION ALL SELECT 'Var57' AS "column", CASE WHEN max(Var57) > min(Var57) THEN (avg(Var57) FILTER (WHERE label = 1) - avg(Var57) FILTER (WHERE label = 0)) / (max(Var57) - min(Var57)) END AS gap FROM t
+UNION ALL SELECT 'Var58' AS "column", CASE WHEN max(Var58) > min(Var58) THEN (avg(Var58) FILTER (WHERE label = 1) - avg(Var58) FILTER (WHERE label = 0)) / (max(Var58) - min(Var58)) END AS gap FROM t
+UNION ALL SELECT 'Var59' AS "column", CASE WHEN max(Var59) > min(Var59) THEN (avg(Var59) FILTER (WHERE label = 1) - avg(Var59) FILTER (WHERE label = 0)) / (max(Var59) - min(Var59)) END AS gap FROM t
+UNION ALL SELECT 'Var60' AS "column", CASE WHEN max(Var60) > min(Var60) THEN (avg(Var60) FILTER (WHERE label = 1) - avg(Var60) FILTER (WHERE label = 0)) / (max(Var60) - min(Var60)) END AS gap FROM t
+UNION ALL SELECT 'Var61' AS "column", CASE WHEN max(Var61) > min(Var61) THEN (avg(Var61) FILTER (WHERE label = 1) - avg(Var61) FILTER (WHERE label = 0)) / (max(Var61) - min(Var61)) END AS gap FROM t
+UNION ALL SELECT 'Var62' AS "column", CASE WHEN max(Var62) > min(Var62) THEN (avg(Var62) FILTER (WHERE label = 1) - avg(Var62) FILTER (WHERE label = 0)) / (max(Var62) - min(Var62)) END AS gap FROM t
+UNION ALL SELECT 'Var63' AS "column", CASE WHEN max(Var63) > min(Var63) THEN (avg(Var63) FILTER (WHERE label = 1) - avg(Var63) FILTER (WHERE label = 0)) / (max(Var63) - min(Var63)) END AS gap FROM t
+UNION ALL SELECT 'Var64' AS "column", CASE WHEN max(Var64) > min(Var64) THEN (avg(Var64) FILTER (WHERE label = 1) - avg(Var64) FILTER (WHERE label = 0)) / (max(Var64) - min(Var64)) END AS gap FROM t
+UNION ALL SELECT 'Var65' AS "column", CASE WHEN max(Var65) > min(Var65) THEN (avg(Var65) FILTER (WHERE label = 1) - avg(Var65) FILTER (WHERE label = 0)) / (max(Var65) - min(Var65)) END AS gap FROM t
+UNION ALL SELECT 'Var66' AS "column", CASE WHEN max(Var66) > min(Var66) THEN (avg(Var66) FILTER (WHERE label = 1) - avg(Var66) FILTER (WHERE label = 0)) / (max(Var66) - min(Var66)) END AS gap FROM t
+UNION ALL SELECT 'Var67' AS "column", CASE WHEN max(Var67) > min(Var67) THEN (avg(Var67) FILTER (WHERE label = 1) - avg(Var67) FILTER (WHERE label = 0)) / (max(Var67) - min(Var67)) END AS gap FROM t
+UNION ALL SELECT 'Var68' AS "column", CASE WHEN max(Var68) > min(Var68) THEN (avg(Var68) FILTER (WHERE label = 1) - avg(Var68) FILTER (WHERE label = 0)) / (max(Var68) - min(Var68)) END AS gap FROM t
+UNION ALL SELECT 'Var69' AS "column", CASE WHEN max(Var69) > min(Var69) THEN (avg(Var69) FILTER (WHERE label = 1) - avg(Var69) FILTER (WHERE label = 0)) / (max(Var69) - min(Var69)) END AS gap FROM t
+UNION ALL SELECT 'Var70' AS "column", CASE WHEN max(Var70) > min(Var70) THEN (avg(Var70) FILTER (WHERE label = 1) - avg(Var70) FILTER (WHERE label = 0)) / (max(Var70) - min(Var70)) END AS gap FROM t
+UNION ALL SELECT 'Var71' AS "column", CASE WHEN max(Var71) > min(Var71) THEN (avg(Var71) FILTER (WHERE label = 1) - avg(Var71) FILTER (WHERE label = 0)) / (max(Var71) - min(Var71)) END AS gap FROM t
+UNION ALL SELECT 'Var72' AS "column", CASE WHEN max(Var72) > min(Var72) THEN (avg(Var72) FILTER (WHERE label = 1) - avg(Var72) FILTER (WHERE label = 0)) / (max(Var72) - min(Var72)) END AS gap FROM t
+UNION ALL SELECT 'Var73' AS "column", CASE WHEN max(Var73) > min(Var73) THEN (avg(Var73) FILTER (WHERE label = 1) - avg(Var73) FILTER (WHERE label = 0)) / (max(Var73) - min(Var73)) END AS gap FROM t
+UNION ALL SELECT 'Var74' AS "column", CASE WHEN max(Var74) > min(Var74) THEN (avg(Var74) FILTER (WHERE label = 1) - avg(Var74) FILTER (WHERE label = 0)) / (max(Var74) - min(Var74)) END AS gap FROM t
+UNION ALL SELECT 'Var75' AS "column", CASE WHEN max(Var75) > min(Var75) THEN (avg(Var75) FILTER (WHERE label = 1) - avg(Var75) FILTER (WHERE label = 0)) / (max(Var75) - min(Var75)) END AS gap FROM t
+UNION ALL SELECT 'Var76' AS "column", CASE WHEN max(Var76) > min(Var76) THEN (avg(Var76) FILTER (WHERE label = 1) - avg(Var76) FILTER (WHERE label = 0)) / (max(Var76) - min(Var76)) END AS gap FROM t
+UNION ALL SELECT 'Var77' AS "column", CASE WHEN max(Var77) > min(Var77) THEN (avg(Var77) FILTER (WHERE label = 1) - avg(Var77) FILTER (WHERE label = 0)) / (max(Var77) - min(Var77)) END AS gap FROM t
+UNION ALL SELECT 'Var78' AS "column", CASE WHEN max(Var78) > min(Var78) THEN (avg(Var78) FILTER (WHERE label = 1) - avg(Var78) FILTER (WHERE label = 0)) / (max(Var78) - min(Var78)) END AS gap FROM t
+UNION ALL SELECT 'Var79' AS "column", CASE WHEN max(Var79) > min(Var79) THEN (avg(Var79) FILTER (WHERE label = 1) - avg(Var79) FILTER (WHERE label = 0)) / (max(Var79) - min(Var79)) END AS gap FROM t
+UNION ALL SELECT 'Var80' AS "column", CASE WHEN max(Var80) > min(Var80) THEN (avg(Var80) FILTER (WHERE label = 1) - avg(Var80) FILTER (WHERE label = 0)) / (max(Var80) - min(Var80)) END AS gap FROM t
+UNION ALL SELECT 'Var81' AS "column", CASE WHEN max(Var81) > min(Var81) THEN (avg(Var81) FILTER (WHERE label = 1) - avg(Var81) FILTER (WHERE label = 0)) / (max(Var81) - min(Var81)) END AS gap FROM t
+UNION ALL SELECT 'Var82' AS "column", CASE WHEN max(Var82) > min(Var82) THEN (avg(Var82) FILTER (WHERE label = 1) - avg(Var82) FILTER (WHERE label = 0)) / (max(Var82) - min(Var82)) END AS gap FROM t
+UNION ALL SELECT 'Var83' AS "column", CASE WHEN max(Var83) > min(Var83) THEN (avg(Var83) FILTER (WHERE label = 1) - avg(Var83) FILTER (WHERE label = 0)) / (max(Var83) - min(Var83)) END AS gap FROM t
+UNION ALL SELECT 'Var84' AS "column", CASE WHEN max(Var84) > min(Var84) THEN (avg(Var84) FILTER (WHERE label = 1) - avg(Var84) FILTER (WHERE label = 0)) / (max(Var84) - min(Var84)) END AS gap FROM t
+UNION ALL SELECT 'Var85' AS "column", CASE WHEN max(Var85) > min(Var85) THEN (avg(Var85) FILTER (WHERE label = 1) - avg(Var85) FILTER (WHERE label = 0)) / (max(Var85) - min(Var85)) END AS gap FROM t
+UNION ALL SELECT 'Var86' AS "column", CASE WHEN max(Var86) > min(Var86) THEN (avg(Var86) FILTER (WHERE label = 1) - avg(Var86) FILTER (WHERE label = 0)) / (max(Var86) - min(Var86)) END AS gap FROM t
+UNION ALL SELECT 'Var87' AS "column", CASE WHEN max(Var87) > min(Var87) THEN (avg(Var87) FILTER (WHERE label = 1) - avg(Var87) FILTER (WHERE label = 0)) / (max(Var87) - min(Var87)) END AS gap FROM t
+UNION ALL SELECT 'Var88' AS "column", CASE WHEN max(Var88) > min(Var88) THEN (avg(Var88) FILTER (WHERE label = 1) - avg(Var88) FILTER (WHERE label = 0)) / (max(Var88) - min(Var88)) END AS gap FROM t
+UNION ALL SELECT 'Var89' AS "column", CASE WHEN max(Var89) > min(Var89) THEN (avg(Var89) FILTER (WHERE label = 1) - avg(Var89) FILTER (WHERE label = 0)) / (max(Var89) - min(Var89)) END AS gap FROM t
+UNION ALL SELECT 'Var90' AS "column", CASE WHEN max(Var90) > min(Var90) THEN (avg(Var90) FILTER (WHERE label = 1) - avg(Var90) FILTER (WHERE label = 0)) / (max(Var90) - min(Var90)) END AS gap FROM t
+UNION ALL SELECT 'Var91' AS "column", CASE WHEN max(Var91) > min(Var91) THEN (avg(Var91) FILTER (WHERE label = 1) - avg(Var91) FILTER (WHERE label = 0)) / (max(Var91) - min(Var91)) END AS gap FROM t
+UNION ALL SELECT 'Var92' AS "column", CASE WHEN max(Var92) > min(Var92) THEN (avg(Var92) FILTER (WHERE label = 1) - avg(Var92) FILTER (WHERE label = 0)) / (max(Var92) - min(Var92)) END AS gap FROM t
+UNION ALL SELECT 'Var93' AS "column", CASE WHEN max(Var93) > min(Var93) THEN (avg(Var93) FILTER (WHERE label = 1) - avg(Var93) FILTER (WHERE label = 0)) / (max(Var93) - min(Var93)) END AS gap FROM t
+UNION ALL SELECT 'Var94' AS "column", CASE WHEN max(Var94) > min(Var94) THEN (avg(Var94) FILTER (WHERE label = 1) - avg(Var94) FILTER (WHERE label = 0)) / (max(Var94) - min(Var94)) END AS gap FROM t
+UNION ALL SELECT 'Var95' AS "column", CASE WHEN max(Var95) > min(Var95) THEN (avg(Var95) FILTER (WHERE label = 1) - avg(Var95) FILTER (WHERE label = 0)) / (max(Var95) - min(Var95)) END AS gap FROM t
+UNION ALL SELECT 'Var96' AS "column", CASE WHEN max(Var96) > min(Var96) THEN (avg(Var96) FILTER (WHERE label = 1) - avg(Var96) FILTER (WHERE label = 0)) / (max(Var96) - min(Var96)) END AS gap FROM t
+UNION ALL SELECT 'Var97' AS "column", CASE WHEN max(Var97) > min(Var97) THEN (avg(Var97) FILTER (WHERE label = 1) - avg(Var97) FILTER (WHERE label = 0)) / (max(Var97) - min(Var97)) END AS gap FROM t
+UNION ALL SELECT 'Var98' AS "column", CASE WHEN max(Var98) > min(Var98) THEN (avg(Var98) FILTER (WHERE label = 1) - avg(Var98) FILTER (WHERE label = 0)) / (max(Var98) - min(Var98)) END AS gap FROM t
+UNION ALL SELECT 'Var99' AS "column", CASE WHEN max(Var99) > min(Var99) THEN (avg(Var99) FILTER (WHERE label = 1) - avg(Var99) FILTER (WHERE label = 0)) / (max(Var99) - min(Var99)) END AS gap FROM t
+UNION ALL SELECT 'Var100' AS "column", CASE WHEN max(Var100) > min(Var100) THEN (avg(Var100) FILTER (WHERE label = 1) - avg(Var100) FILTER (WHERE label = 0)) / (max(Var100) - min(Var100)) END AS gap FROM t
+UNION ALL SELECT 'Var101' AS "column", CASE WHEN max(Var101) > min(Var101) THEN (avg(Var101) FILTER (WHERE label = 1) - avg(Var101) FILTER (WHERE label = 0)) / (max(Var101) - min(Var101)) END AS gap FROM t
+UNION ALL SELECT 'Var102' AS "column", CASE WHEN max(Var102) > min(Var102) THEN (avg(Var102) FILTER (WHERE label = 1) - avg(Var102) FILTER (WHERE label = 0)) / (max(Var102) - min(Var102)) END AS gap FROM t
+UNION ALL SELECT 'Var103' AS "column", CASE WHEN max(Var103) > min(Var103) THEN (avg(Var103) FILTER (WHERE label = 1) - avg(Var103) FILTER (WHERE label = 0)) / (max(Var103) - min(Var103)) END AS gap FROM t
+UNION ALL SELECT 'Var104' AS "column", CASE WHEN max(Var104) > min(Var104) THEN (avg(Var104) FILTER (WHERE label = 1) - avg(Var104) FILTER (WHERE label = 0)) / (max(Var104) - min(Var104)) END AS gap FROM t
+UNION ALL SELECT 'Var105' AS "column", CASE WHEN max(Var105) > min(Var105) THEN (avg(Var105) FILTER (WHERE label = 1) - avg(Var105) FILTER (WHERE label = 0)) / (max(Var105) - min(Var105)) END AS gap FROM t
+UNION ALL SELECT 'Var106' AS "column", CASE WHEN max(Var106) > min(Var106) THEN (avg(Var106) FILTER (WHERE label = 1) - avg(Var106) FILTER (WHERE label = 0)) / (max(Var106) - min(Var106)) END AS gap FROM t
+UNION ALL SELECT 'Var107' AS "column", CASE WHEN max(Var107) > min(Var107) THEN (avg(Var107) FILTER (WHERE label = 1) - avg(Var107) FILTER (WHERE label = 0)) / (max(Var107) - min(Var107)) END AS gap FROM t
+UNION ALL SELECT 'Var108' AS "column", CASE WHEN max(Var108) > min(Var108) THEN (avg(Var108) FILTER (WHERE label = 1) - avg(Var108) FILTER (WHERE label = 0)) / (max(Var108) - min(Var108)) END AS gap FROM t
+UNION ALL SELECT 'Var109' AS "column", CASE WHEN max(Var109) > min(Var109) THEN (avg(Var109) FILTER (WHERE label = 1) - avg(Var109) FILTER (WHERE label = 0)) / (max(Var109) - min(Var109)) END AS gap FROM t
+UNION ALL SELECT 'Var110' AS "column", CASE WHEN max(Var110) > min(Var110) THEN (avg(Var110) FILTER (WHERE label = 1) - avg(Var110) FILTER (WHERE label = 0)) / (max(Var110) - min(Var110)) END AS gap FROM t
+UNION ALL SELECT 'Var111' AS "column", CASE WHEN max(Var111) > min(Var111) THEN (avg(Var111) FILTER (WHERE label = 1) - avg(Var111) FILTER (WHERE label = 0)) / (max(Var111) - min(Var111)) END AS gap FROM t
+UNION ALL SELECT 'Var112' AS "column", CASE WHEN max(Var112) > min(Var112) THEN (avg(Var112) FILTER (WHERE label = 1) - avg(Var112) FILTER (WHERE label = 0)) / (max(Var112) - min(Var112)) END AS gap FROM t
+UNION ALL SELECT 'Var113' AS "column", CASE WHEN max(Var113) > min(Var113) THEN (avg(Var113) FILTER (WHERE label = 1) - avg(Var113) FILTER (WHERE label = 0)) / (max(Var113) - min(Var113)) END AS gap FROM t
+UNION ALL SELECT 'Var114' AS "column", CASE WHEN max(Var114) > min(Var114) THEN (avg(Var114) FILTER (WHERE label = 1) - avg(Var114) FILTER (WHERE label = 0)) / (max(Var114) - min(Var114)) END AS gap FROM t
+UNION ALL SELECT 'Var115' AS "column", CASE WHEN max(Var115) > min(Var115) THEN (avg(Var115) FILTER (WHERE label = 1) - avg(Var115) FILTER (WHERE label = 0)) / (max(Var115) - min(Var115)) END AS gap FROM t
+UNION ALL SELECT 'Var116' AS "column", CASE WHEN max(Var116) > min(Var116) THEN (avg(Var116) FILTER (WHERE label = 1) - avg(Var116) FILTER (WHERE label = 0)) / (max(Var116) - min(Var116)) END AS gap FROM t
+UNION ALL SELECT 'Var117' AS "column", CASE WHEN max(Var117) > min(Var117) THEN (avg(Var117) FILTER (WHERE label = 1) - avg(Var117) FILTER (WHERE label = 0)) / (max(Var117) - min(Var117)) END AS gap FROM t
+UNION ALL SELECT 'Var118' AS "column", CASE WHEN max(Var118) > min(Var118) THEN (avg(Var118) FILTER (WHERE label = 1) - avg(Var118) FILTER (WHERE label = 0)) / (max(Var118) - min(Var118)) END AS gap FROM t
+UNION ALL SELECT 'Var119' AS "column", CASE WHEN max(Var119) > min(Var119) THEN (avg(Var119) FILTER (WHERE label = 1) - avg(Var119) FILTER (WHERE label = 0)) / (max(Var119) - min(Var119)) END AS gap FROM t
+UNION ALL SELECT 'Var120' AS "column", CASE WHEN max(Var120) > min(Var120) THEN (avg(Var120) FILTER (WHERE label = 1) - avg(Var120) FILTER (WHERE label = 0)) / (max(Var120) - min(Var120)) END AS gap FROM t
+UNION ALL SELECT 'Var121' AS "column", CASE WHEN max(Var121) > min(Var121) THEN (avg(Var121) FILTER (WHERE label = 1) - avg(Var121) FILTER (WHERE label = 0)) / (max(Var121) - min(Var121)) END AS gap FROM t
+UNION ALL SELECT 'Var122' AS "column", CASE WHEN max(Var122) > min(Var122) THEN (avg(Var122) FILTER (WHERE label = 1) - avg(Var122) FILTER (WHERE label = 0)) / (max(Var122) - min(Var122)) END AS gap FROM t
+UNION ALL SELECT 'Var123' AS "column", CASE WHEN max(Var123) > min(Var123) THEN (avg(Var123) FILTER (WHERE label = 1) - avg(Var123) FILTER (WHERE label = 0)) / (max(Var123) - min(Var123)) END AS gap FROM t
+UNION ALL SELECT 'Var124' AS "column", CASE WHEN max(Var124) > min(Var124) THEN (avg(Var124) FILTER (WHERE label = 1) - avg(Var124) FILTER (WHERE label = 0)) / (max(Var124) - min(Var124)) END AS gap FROM t
+UNION ALL SELECT 'Var125' AS "column", CASE WHEN max(Var125) > min(Var125) THEN (avg(Var125) FILTER (WHERE label = 1) - avg(Var125) FILTER (WHERE label = 0)) / (max(Var125) - min(Var125)) END AS gap FROM t
+UNION ALL SELECT 'Var126' AS "column", CASE WHEN max(Var126) > min(Var126) THEN (avg(Var126) FILTER (WHERE label = 1) - avg(Var126) FILTER (WHERE label = 0)) / (max(Var126) - min(Var126)) END AS gap FROM t
+UNION ALL SELECT 'Var127' AS "column", CASE WHEN max(Var127) > min(Var127) THEN (avg(Var127) FILTER (WHERE label = 1) - avg(Var127) FILTER (WHERE label = 0)) / (max(Var127) - min(Var127)) END AS gap FROM t
+UNION ALL SELECT 'Var128' AS "column", CASE WHEN max(Var128) > min(Var128) THEN (avg(Var128) FILTER (WHERE label = 1) - avg(Var128) FILTER (WHERE label = 0)) / (max(Var128) - min(Var128)) END AS gap FROM t
+UNION ALL SELECT 'Var129' AS "column", CASE WHEN max(Var129) > min(Var129) THEN (avg(Var129) FILTER (WHERE label = 1) - avg(Var129) FILTER (WHERE label = 0)) / (max(Var129) - min(Var129)) END AS gap FROM t
+UNION ALL SELECT 'Var130' AS "column", CASE WHEN max(Var130) > min(Var130) THEN (avg(Var130) FILTER (WHERE label = 1) - avg(Var130) FILTER (WHERE label = 0)) / (max(Var130) - min(Var130)) END AS gap FROM t
+UNION ALL SELECT 'Var131' AS "column", CASE WHEN max(Var131) > min(Var131) THEN (avg(Var131) FILTER (WHERE label = 1) - avg(Var131) FILTER (WHERE label = 0)) / (max(Var131) - min(Var131)) END AS gap FROM t
+UNION ALL SELECT 'Var132' AS "column", CASE WHEN max(Var132) > min(Var132) THEN (avg(Var132) FILTER (WHERE label = 1) - avg(Var132) FILTER (WHERE label = 0)) / (max(Var132) - min(Var132)) END AS gap FROM t
+UNION ALL SELECT 'Var133' AS "column", CASE WHEN max(Var133) > min(Var133) THEN (avg(Var133) FILTER (WHERE label = 1) - avg(Var133) FILTER (WHERE label = 0)) / (max(Var133) - min(Var133)) END AS gap FROM t
+UNION ALL SELECT 'Var134' AS "column", CASE WHEN max(Var134) > min(Var134) THEN (avg(Var134) FILTER (WHERE label = 1) - avg(Var134) FILTER (WHERE label = 0)) / (max(Var134) - min(Var134)) END AS gap FROM t
+UNION ALL SELECT 'Var135' AS "column", CASE WHEN max(Var135) > min(Var135) THEN (avg(Var135) FILTER (WHERE label = 1) - avg(Var135) FILTER (WHERE label = 0)) / (max(Var135) - min(Var135)) END AS gap FROM t
+UNION ALL SELECT 'Var136' AS "column", CASE WHEN max(Var136) > min(Var136) THEN (avg(Var136) FILTER (WHERE label = 1) - avg(Var136) FILTER (WHERE label = 0)) / (max(Var136) - min(Var136)) END AS gap FROM t
+UNION ALL SELECT 'Var137' AS "column", CASE WHEN max(Var137) > min(Var137) THEN (avg(Var137) FILTER (WHERE label = 1) - avg(Var137) FILTER (WHERE label = 0)) / (max(Var137) - min(Var137)) END AS gap FROM t
+UNION ALL SELECT 'Var138' AS "column", CASE WHEN max(Var138) > min(Var138) THEN (avg(Var138) FILTER (WHERE label = 1) - avg(Var138) FILTER (WHERE label = 0)) / (max(Var138) - min(Var138)) END AS gap FROM t
+UNION ALL SELECT 'Var139' AS "column", CASE WHEN max(Var139) > min(Var139) THEN (avg(Var139) FILTER (WHERE label = 1) - avg(Var139) FILTER (WHERE label = 0)) / (max(Var139) - min(Var139)) END AS gap FROM t
+UNION ALL SELECT 'Var140' AS "column", CASE WHEN max(Var140) > min(Var140) THEN (avg(Var140) FILTER (WHERE label = 1) - avg(Var140) FILTER (WHERE label = 0)) / (max(Var140) - min(Var140)) END AS gap FROM t
+UNION ALL SELECT 'Var141' AS "column", CASE WHEN max(Var141) > min(Var141) THEN (avg(Var141) FILTER (WHERE label = 1) - avg(Var141) FILTER (WHERE label = 0)) / (max(Var141) - min(Var141)) END AS gap FROM t
+UNION ALL SELECT 'Var142' AS "column", CASE WHEN max(Var142) > min(Var142) THEN (avg(Var142) FILTER (WHERE label = 1) - avg(Var142) FILTER (WHERE label = 0)) / (max(Var142) - min(Var142)) END AS gap FROM t
+UNION ALL SELECT 'Var143' AS "column", CASE WHEN max(Var143) > min(Var143) THEN (avg(Var143) FILTER (WHERE label = 1) - avg(Var143) FILTER (WHERE label = 0)) / (max(Var143) - min(Var143)) END AS gap FROM t
+UNION ALL SELECT 'Var144' AS "column", CASE WHEN max(Var144) > min(Var144) THEN (avg(Var144) FILTER (WHERE label = 1) - avg(Var144) FILTER (WHERE label = 0)) / (max(Var144) - min(Var144)) END AS gap FROM t
+UNION ALL SELECT 'Var145' AS "column", CASE WHEN max(Var145) > min(Var145) THEN (avg(Var145) FILTER (WHERE label = 1) - avg(Var145) FILTER (WHERE label = 0)) / (max(Var145) - min(Var145)) END AS gap FROM t
+UNION ALL SELECT 'Var146' AS "column", CASE WHEN max(Var146) > min(Var146) THEN (avg(Var146) FILTER (WHERE label = 1) - avg(Var146) FILTER (WHERE label = 0)) / (max(Var146) - min(Var146)) END AS gap FROM t
+UNION ALL SELECT 'Var147' AS "column", CASE WHEN max(Var147) > min(Var147) THEN (avg(Var147) FILTER (WHERE label = 1) - avg(Var147) FILTER (WHERE label = 0)) / (max(Var147) - min(Var147)) END AS gap FROM t
+UNION ALL SELECT 'Var148' AS "column", CASE WHEN max(Var148) > min(Var148) THEN (avg(Var148) FILTER (WHERE label = 1) - avg(Var148) FILTER (WHERE label = 0)) / (max(Var148) - min(Var148)) END AS gap FROM t
+UNION ALL SELECT 'Var149' AS "column", CASE WHEN max(Var149) > min(Var149) THEN (avg(Var149) FILTER (WHERE label = 1) - avg(Var149) FILTER (WHERE label = 0)) / (max(Var149) - min(Var149)) END AS gap FROM t
+UNION ALL SELECT 'Var150' AS "column", CASE WHEN max(Var150) > min(Var150) THEN (avg(Var150) FILTER (WHERE label = 1) - avg(Var150) FILTER (WHERE label = 0)) / (max(Var150) - min(Var150)) END AS gap FROM t
+UNION ALL SELECT 'Var151' AS "column", CASE WHEN max(Var151) > min(Var151) THEN (avg(Var151) FILTER (WHERE label = 1) - avg(Var151) FILTER (WHERE label = 0)) / (max(Var151) - min(Var151)) END AS gap FROM t
+UNION ALL SELECT 'Var152' AS "column", CASE WHEN max(Var152) > min(Var152) THEN (avg(Var152) FILTER (WHERE label = 1) - avg(Var152) FILTER (WHERE label = 0)) / (max(Var152) - min(Var152)) END AS gap FROM t
+UNION ALL SELECT 'Var153' AS "column", CASE WHEN max(Var153) > min(Var153) THEN (avg(Var153) FILTER (WHERE label = 1) - avg(Var153) FILTER (WHERE label = 0)) / (max(Var153) - min(Var153)) END AS gap FROM t
+UNION ALL SELECT 'Var154' AS "column", CASE WHEN max(Var154) > min(Var154) THEN (avg(Var154) FILTER (WHERE label = 1) - avg(Var154) FILTER (WHERE label = 0)) / (max(Var154) - min(Var154)) END AS gap FROM t
+UNION ALL SELECT 'Var155' AS "column", CASE WHEN max(Var155) > min(Var155) THEN (avg(Var155) FILTER (WHERE label = 1) - avg(Var155) FILTER (WHERE label = 0)) / (max(Var155) - min(Var155)) END AS gap FROM t
+UNION ALL SELECT 'Var156' AS "column", CASE WHEN max(Var156) > min(Var156) THEN (avg(Var156) FILTER (WHERE label = 1) - avg(Var156) FILTER (WHERE label = 0)) / (max(Var156) - min(Var156)) END AS gap FROM t
+UNION ALL SELECT 'Var157' AS "column", CASE WHEN max(Var157) > min(Var157) THEN (avg(Var157) FILTER (WHERE label = 1) - avg(Var157) FILTER (WHERE label = 0)) / (max(Var157) - min(Var157)) END AS gap FROM t
+UNION ALL SELECT 'Var158' AS "column", CASE WHEN max(Var158) > min(Var158) THEN (avg(Var158) FILTER (WHERE label = 1) - avg(Var158) FILTER (WHERE label = 0)) / (max(Var158) - min(Var158)) END AS gap FROM t
+UNION ALL SELECT 'Var159' AS "column", CASE WHEN max(Var159) > min(Var159) THEN (avg(Var159) FILTER (WHERE label = 1) - avg(Var159) FILTER (WHERE label = 0)) / (max(Var159) - min(Var159)) END AS gap FROM t
+UNION ALL SELECT 'Var160' AS "column", CASE WHEN max(Var160) > min(Var160) THEN (avg(Var160) FILTER (WHERE label = 1) - avg(Var160) FILTER (WHERE label = 0)) / (max(Var160) - min(Var160)) END AS gap FROM t
+UNION ALL SELECT 'Var161' AS "column", CASE WHEN max(Var161) > min(Var161) THEN (avg(Var161) FILTER (WHERE label = 1) - avg(Var161) FILTER (WHERE label = 0)) / (max(Var161) - min(Var161)) END AS gap FROM t
+UNION ALL SELECT 'Var162' AS "column", CASE WHEN max(Var162) > min(Var162) THEN (avg(Var162) FILTER (WHERE label = 1) - avg(Var162) FILTER (WHERE label = 0)) / (max(Var162) - min(Var162)) END AS gap FROM t
+UNION ALL SELECT 'Var163' AS "column", CASE WHEN max(Var163) > min(Var163) THEN (avg(Var163) FILTER (WHERE label = 1) - avg(Var163) FILTER (WHERE label = 0)) / (max(Var163) - min(Var163)) END AS gap FROM t
+UNION ALL SELECT 'Var164' AS "column", CASE WHEN max(Var164) > min(Var164) THEN (avg(Var164) FILTER (WHERE label = 1) - avg(Var164) FILTER (WHERE label = 0)) / (max(Var164) - min(Var164)) END AS gap FROM t
+UNION ALL SELECT 'Var165' AS "column", CASE WHEN max(Var165) > min(Var165) THEN (avg(Var165) FILTER (WHERE label = 1) - avg(Var165) FILTER (WHERE label = 0)) / (max(Var165) - min(Var165)) END AS gap FROM t
+UNION ALL SELECT 'Var166' AS "column", CASE WHEN max(Var166) > min(Var166) THEN (avg(Var166) FILTER (WHERE label = 1) - avg(Var166) FILTER (WHERE label = 0)) / (max(Var166) - min(Var166)) END AS gap FROM t
+UNION ALL SELECT 'Var167' AS "column", CASE WHEN max(Var167) > min(Var167) THEN (avg(Var167) FILTER (WHERE label = 1) - avg(Var167) FILTER (WHERE label = 0)) / (max(Var167) - min(Var167)) END AS gap FROM t
+UNION ALL SELECT 'Var168' AS "column", CASE WHEN max(Var168) > min(Var168) THEN (avg(Var168) FILTER (WHERE label = 1) - avg(Var168) FILTER (WHERE label = 0)) / (max(Var168) - min(Var168)) END AS gap FROM t
+UNION ALL SELECT 'Var169' AS "column", CASE WHEN max(Var169) > min(Var169) THEN (avg(Var169) FILTER (WHERE label = 1) - avg(Var169) FILTER (WHERE label = 0)) / (max(Var169) - min(Var169)) END AS gap FROM t
+UNION ALL SELECT 'Var170' AS "column", CASE WHEN max(Var170) > min(Var170) THEN (avg(Var170) FILTER (WHERE label = 1) - avg(Var170) FILTER (WHERE label = 0)) / (max(Var170) - min(Var170)) END AS gap FROM t
+UNION ALL SELECT 'Var171' AS "column", CASE WHEN max(Var171) > min(Var171) THEN (avg(Var171) FILTER (WHERE label = 1) - avg(Var171) FILTER (WHERE label = 0)) / (max(Var171) - min(Var171)) END AS gap FROM t
+UNION ALL SELECT 'Var172' AS "column", CASE WHEN max(Var172) > min(Var172) THEN (avg(Var172) FILTER (WHERE label = 1) - avg(Var172) FILTER (WHERE label = 0)) / (max(Var172) - min(Var172)) END AS gap FROM t
+UNION ALL SELECT 'Var173' AS "column", CASE WHEN max(Var173) > min(Var173) THEN (avg(Var173) FILTER (WHERE label = 1) - avg(Var173) FILTER (WHERE label = 0)) / (max(Var173) - min(Var173)) END AS gap FROM t
+UNION ALL SELECT 'Var174' AS "column", CASE WHEN max(Var174) > min(Var174) THEN (avg(Var174) FILTER (WHERE label = 1) - avg(Var174) FILTER (WHERE label = 0)) / (max(Var174) - min(Var174)) END AS gap FROM t
+UNION ALL SELECT 'Var175' AS "column", CASE WHEN max(Var175) > min(Var175) THEN (avg(Var175) FILTER (WHERE label = 1) - avg(Var175) FILTER (WHERE label = 0)) / (max(Var175) - min(Var175)) END AS gap FROM t
+UNION ALL SELECT 'Var176' AS "column", CASE WHEN max(Var176) > min(Var176) THEN (avg(Var176) FILTER (WHERE label = 1) - avg(Var176) FILTER (WHERE label = 0)) / (max(Var176) - min(Var176)) END AS gap FROM t
+UNION ALL SELECT 'Var177' AS "column", CASE WHEN max(Var177) > min(Var177) THEN (avg(Var177) FILTER (WHERE label = 1) - avg(Var177) FILTER (WHERE label = 0)) / (max(Var177) - min(Var177)) END AS gap FROM t
+UNION ALL SELECT 'Var178' AS "column", CASE WHEN max(Var178) > min(Var178) THEN (avg(Var178) FILTER (WHERE label = 1) - avg(Var178) FILTER (WHERE label = 0)) / (max(Var178) - min(Var178)) END AS gap FROM t
+UNION ALL SELECT 'Var179' AS "column", CASE WHEN max(Var179) > min(Var179) THEN (avg(Var179) FILTER (WHERE label = 1) - avg(Var179) FILTER (WHERE label = 0)) / (max(Var179) - min(Var179)) END AS gap FROM t
+UNION ALL SELECT 'Var180' AS "column", CASE WHEN max(Var180) > min(Var180) THEN (avg(Var180) FILTER (WHERE label = 1) - avg(Var180) FILTER (WHERE label = 0)) / (max(Var180) - min(Var180)) END AS gap FROM t
+UNION ALL SELECT 'Var181' AS "column", CASE WHEN max(Var181) > min(Var181) THEN (avg(Var181) FILTER (WHERE label = 1) - avg(Var181) FILTER (WHERE label = 0)) / (max(Var181) - min(Var181)) END AS gap FROM t
+UNION ALL SELECT 'Var182' AS "column", CASE WHEN max(Var182) > min(Var182) THEN (avg(Var182) FILTER (WHERE label = 1) - avg(Var182) FILTER (WHERE label = 0)) / (max(Var182) - min(Var182)) END AS gap FROM t
+UNION ALL SELECT 'Var183' AS "column", CASE WHEN max(Var183) > min(Var183) THEN (avg(Var183) FILTER (WHERE label = 1) - avg(Var183) FILTER (WHERE label = 0)) / (max(Var183) - min(Var183)) END AS gap FROM t
+UNION ALL SELECT 'Var184' AS "column", CASE WHEN max(Var184) > min(Var184) THEN (avg(Var184) FILTER (WHERE label = 1) - avg(Var184) FILTER (WHERE label = 0)) / (max(Var184) - min(Var184)) END AS gap FROM t
+UNION ALL SELECT 'Var185' AS "column", CASE WHEN max(Var185) > min(Var185) THEN (avg(Var185) FILTER (WHERE label = 1) - avg(Var185) FILTER (WHERE label = 0)) / (max(Var185) - min(Var185)) END AS gap FROM t
+UNION ALL SELECT 'Var186' AS "column", CASE WHEN max(Var186) > min(Var186) THEN (avg(Var186) FILTER (WHERE label = 1) - avg(Var186) FILTER (WHERE label = 0)) / (max(Var186) - min(Var186)) END AS gap FROM t
+UNION ALL SELECT 'Var187' AS "column", CASE WHEN max(Var187) > min(Var187) THEN (avg(Var187) FILTER (WHERE label = 1) - avg(Var187) FILTER (WHERE label = 0)) / (max(Var187) - min(Var187)) END AS gap FROM t
+UNION ALL SELECT 'Var188' AS "column", CASE WHEN max(Var188) > min(Var188) THEN (avg(Var188) FILTER (WHERE label = 1) - avg(Var188) FILTER (WHERE label = 0)) / (max(Var188) - min(Var188)) END AS gap FROM t
+UNION ALL SELECT 'Var189' AS "column", CASE WHEN max(Var189) > min(Var189) THEN (avg(Var189) FILTER (WHERE label = 1) - avg(Var189) FILTER (WHERE label = 0)) / (max(Var189) - min(Var189)) END AS gap FROM t
+UNION ALL SELECT 'Var190' AS "column", CASE WHEN max(Var190) > min(Var190) THEN (avg(Var190) FILTER (WHERE label = 1) - avg(Var190) FILTER (WHERE label = 0)) / (max(Var190) - min(Var190)) END AS gap FROM t
+)
+SELECT "column", gap, row_number() OVER (ORDER BY abs(gap) DESC NULLS LAST, "column")::INT AS rank FROM g

@@ -1,0 +1,232 @@
+SELECT * FROM (
+SELECT 'Var1' AS "column", CASE WHEN count(Var1) = 0 THEN 'all_null' WHEN count(Var1) >= 2 AND min(Var1) = max(Var1) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var2' AS "column", CASE WHEN count(Var2) = 0 THEN 'all_null' WHEN count(Var2) >= 2 AND min(Var2) = max(Var2) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var3' AS "column", CASE WHEN count(Var3) = 0 THEN 'all_null' WHEN count(Var3) >= 2 AND min(Var3) = max(Var3) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var4' AS "column", CASE WHEN count(Var4) = 0 THEN 'all_null' WHEN count(Var4) >= 2 AND min(Var4) = max(Var4) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var5' AS "column", CASE WHEN count(Var5) = 0 THEN 'all_null' WHEN count(Var5) >= 2 AND min(Var5) = max(Var5) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var6' AS "column", CASE WHEN count(Var6) = 0 THEN 'all_null' WHEN count(Var6) >= 2 AND min(Var6) = max(Var6) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var7' AS "column", CASE WHEN count(Var7) = 0 THEN 'all_null' WHEN count(Var7) >= 2 AND min(Var7) = max(Var7) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var8' AS "column", CASE WHEN count(Var8) = 0 THEN 'all_null' WHEN count(Var8) >= 2 AND min(Var8) = max(Var8) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var9' AS "column", CASE WHEN count(Var9) = 0 THEN 'all_null' WHEN count(Var9) >= 2 AND min(Var9) = max(Var9) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var10' AS "column", CASE WHEN count(Var10) = 0 THEN 'all_null' WHEN count(Var10) >= 2 AND min(Var10) = max(Var10) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var11' AS "column", CASE WHEN count(Var11) = 0 THEN 'all_null' WHEN count(Var11) >= 2 AND min(Var11) = max(Var11) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var12' AS "column", CASE WHEN count(Var12) = 0 THEN 'all_null' WHEN count(Var12) >= 2 AND min(Var12) = max(Var12) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var13' AS "column", CASE WHEN count(Var13) = 0 THEN 'all_null' WHEN count(Var13) >= 2 AND min(Var13) = max(Var13) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var14' AS "column", CASE WHEN count(Var14) = 0 THEN 'all_null' WHEN count(Var14) >= 2 AND min(Var14) = max(Var14) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var15' AS "column", CASE WHEN count(Var15) = 0 THEN 'all_null' WHEN count(Var15) >= 2 AND min(Var15) = max(Var15) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var16' AS "column", CASE WHEN count(Var16) = 0 THEN 'all_null' WHEN count(Var16) >= 2 AND min(Var16) = max(Var16) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var17' AS "column", CASE WHEN count(Var17) = 0 THEN 'all_null' WHEN count(Var17) >= 2 AND min(Var17) = max(Var17) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var18' AS "column", CASE WHEN count(Var18) = 0 THEN 'all_null' WHEN count(Var18) >= 2 AND min(Var18) = max(Var18) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var19' AS "column", CASE WHEN count(Var19) = 0 THEN 'all_null' WHEN count(Var19) >= 2 AND min(Var19) = max(Var19) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var20' AS "column", CASE WHEN count(Var20) = 0 THEN 'all_null' WHEN count(Var20) >= 2 AND min(Var20) = max(Var20) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var21' AS "column", CASE WHEN count(Var21) = 0 THEN 'all_null' WHEN count(Var21) >= 2 AND min(Var21) = max(Var21) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var22' AS "column", CASE WHEN count(Var22) = 0 THEN 'all_null' WHEN count(Var22) >= 2 AND min(Var22) = max(Var22) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var23' AS "column", CASE WHEN count(Var23) = 0 THEN 'all_null' WHEN count(Var23) >= 2 AND min(Var23) = max(Var23) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var24' AS "column", CASE WHEN count(Var24) = 0 THEN 'all_null' WHEN count(Var24) >= 2 AND min(Var24) = max(Var24) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var25' AS "column", CASE WHEN count(Var25) = 0 THEN 'all_null' WHEN count(Var25) >= 2 AND min(Var25) = max(Var25) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var26' AS "column", CASE WHEN count(Var26) = 0 THEN 'all_null' WHEN count(Var26) >= 2 AND min(Var26) = max(Var26) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var27' AS "column", CASE WHEN count(Var27) = 0 THEN 'all_null' WHEN count(Var27) >= 2 AND min(Var27) = max(Var27) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var28' AS "column", CASE WHEN count(Var28) = 0 THEN 'all_null' WHEN count(Var28) >= 2 AND min(Var28) = max(Var28) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var29' AS "column", CASE WHEN count(Var29) = 0 THEN 'all_null' WHEN count(Var29) >= 2 AND min(Var29) = max(Var29) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var30' AS "column", CASE WHEN count(Var30) = 0 THEN 'all_null' WHEN count(Var30) >= 2 AND min(Var30) = max(Var30) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var31' AS "column", CASE WHEN count(Var31) = 0 THEN 'all_null' WHEN count(Var31) >= 2 AND min(Var31) = max(Var31) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var32' AS "column", CASE WHEN count(Var32) = 0 THEN 'all_null' WHEN count(Var32) >= 2 AND min(Var32) = max(Var32) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var33' AS "column", CASE WHEN count(Var33) = 0 THEN 'all_null' WHEN count(Var33) >= 2 AND min(Var33) = max(Var33) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var34' AS "column", CASE WHEN count(Var34) = 0 THEN 'all_null' WHEN count(Var34) >= 2 AND min(Var34) = max(Var34) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var35' AS "column", CASE WHEN count(Var35) = 0 THEN 'all_null' WHEN count(Var35) >= 2 AND min(Var35) = max(Var35) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var36' AS "column", CASE WHEN count(Var36) = 0 THEN 'all_null' WHEN count(Var36) >= 2 AND min(Var36) = max(Var36) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var37' AS "column", CASE WHEN count(Var37) = 0 THEN 'all_null' WHEN count(Var37) >= 2 AND min(Var37) = max(Var37) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var38' AS "column", CASE WHEN count(Var38) = 0 THEN 'all_null' WHEN count(Var38) >= 2 AND min(Var38) = max(Var38) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var39' AS "column", CASE WHEN count(Var39) = 0 THEN 'all_null' WHEN count(Var39) >= 2 AND min(Var39) = max(Var39) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var40' AS "column", CASE WHEN count(Var40) = 0 THEN 'all_null' WHEN count(Var40) >= 2 AND min(Var40) = max(Var40) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var41' AS "column", CASE WHEN count(Var41) = 0 THEN 'all_null' WHEN count(Var41) >= 2 AND min(Var41) = max(Var41) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var42' AS "column", CASE WHEN count(Var42) = 0 THEN 'all_null' WHEN count(Var42) >= 2 AND min(Var42) = max(Var42) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var43' AS "column", CASE WHEN count(Var43) = 0 THEN 'all_null' WHEN count(Var43) >= 2 AND min(Var43) = max(Var43) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var44' AS "column", CASE WHEN count(Var44) = 0 THEN 'all_null' WHEN count(Var44) >= 2 AND min(Var44) = max(Var44) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var45' AS "column", CASE WHEN count(Var45) = 0 THEN 'all_null' WHEN count(Var45) >= 2 AND min(Var45) = max(Var45) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var46' AS "column", CASE WHEN count(Var46) = 0 THEN 'all_null' WHEN count(Var46) >= 2 AND min(Var46) = max(Var46) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var47' AS "column", CASE WHEN count(Var47) = 0 THEN 'all_null' WHEN count(Var47) >= 2 AND min(Var47) = max(Var47) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var48' AS "column", CASE WHEN count(Var48) = 0 THEN 'all_null' WHEN count(Var48) >= 2 AND min(Var48) = max(Var48) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var49' AS "column", CASE WHEN count(Var49) = 0 THEN 'all_null' WHEN count(Var49) >= 2 AND min(Var49) = max(Var49) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var50' AS "column", CASE WHEN count(Var50) = 0 THEN 'all_null' WHEN count(Var50) >= 2 AND min(Var50) = max(Var50) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var51' AS "column", CASE WHEN count(Var51) = 0 THEN 'all_null' WHEN count(Var51) >= 2 AND min(Var51) = max(Var51) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var52' AS "column", CASE WHEN count(Var52) = 0 THEN 'all_null' WHEN count(Var52) >= 2 AND min(Var52) = max(Var52) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var53' AS "column", CASE WHEN count(Var53) = 0 THEN 'all_null' WHEN count(Var53) >= 2 AND min(Var53) = max(Var53) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var54' AS "column", CASE WHEN count(Var54) = 0 THEN 'all_null' WHEN count(Var54) >= 2 AND min(Var54) = max(Var54) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var55' AS "column", CASE WHEN count(Var55) = 0 THEN 'all_null' WHEN count(Var55) >= 2 AND min(Var55) = max(Var55) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var56' AS "column", CASE WHEN count(Var56) = 0 THEN 'all_null' WHEN count(Var56) >= 2 AND min(Var56) = max(Var56) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var57' AS "column", CASE WHEN count(Var57) = 0 THEN 'all_null' WHEN count(Var57) >= 2 AND min(Var57) = max(Var57) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var58' AS "column", CASE WHEN count(Var58) = 0 THEN 'all_null' WHEN count(Var58) >= 2 AND min(Var58) = max(Var58) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var59' AS "column", CASE WHEN count(Var59) = 0 THEN 'all_null' WHEN count(Var59) >= 2 AND min(Var59) = max(Var59) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var60' AS "column", CASE WHEN count(Var60) = 0 THEN 'all_null' WHEN count(Var60) >= 2 AND min(Var60) = max(Var60) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var61' AS "column", CASE WHEN count(Var61) = 0 THEN 'all_null' WHEN count(Var61) >= 2 AND min(Var61) = max(Var61) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var62' AS "column", CASE WHEN count(Var62) = 0 THEN 'all_null' WHEN count(Var62) >= 2 AND min(Var62) = max(Var62) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var63' AS "column", CASE WHEN count(Var63) = 0 THEN 'all_null' WHEN count(Var63) >= 2 AND min(Var63) = max(Var63) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var64' AS "column", CASE WHEN count(Var64) = 0 THEN 'all_null' WHEN count(Var64) >= 2 AND min(Var64) = max(Var64) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var65' AS "column", CASE WHEN count(Var65) = 0 THEN 'all_null' WHEN count(Var65) >= 2 AND min(Var65) = max(Var65) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var66' AS "column", CASE WHEN count(Var66) = 0 THEN 'all_null' WHEN count(Var66) >= 2 AND min(Var66) = max(Var66) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var67' AS "column", CASE WHEN count(Var67) = 0 THEN 'all_null' WHEN count(Var67) >= 2 AND min(Var67) = max(Var67) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var68' AS "column", CASE WHEN count(Var68) = 0 THEN 'all_null' WHEN count(Var68) >= 2 AND min(Var68) = max(Var68) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var69' AS "column", CASE WHEN count(Var69) = 0 THEN 'all_null' WHEN count(Var69) >= 2 AND min(Var69) = max(Var69) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var70' AS "column", CASE WHEN count(Var70) = 0 THEN 'all_null' WHEN count(Var70) >= 2 AND min(Var70) = max(Var70) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var71' AS "column", CASE WHEN count(Var71) = 0 THEN 'all_null' WHEN count(Var71) >= 2 AND min(Var71) = max(Var71) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var72' AS "column", CASE WHEN count(Var72) = 0 THEN 'all_null' WHEN count(Var72) >= 2 AND min(Var72) = max(Var72) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var73' AS "column", CASE WHEN count(Var73) = 0 THEN 'all_null' WHEN count(Var73) >= 2 AND min(Var73) = max(Var73) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var74' AS "column", CASE WHEN count(Var74) = 0 THEN 'all_null' WHEN count(Var74) >= 2 AND min(Var74) = max(Var74) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var75' AS "column", CASE WHEN count(Var75) = 0 THEN 'all_null' WHEN count(Var75) >= 2 AND min(Var75) = max(Var75) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var76' AS "column", CASE WHEN count(Var76) = 0 THEN 'all_null' WHEN count(Var76) >= 2 AND min(Var76) = max(Var76) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var77' AS "column", CASE WHEN count(Var77) = 0 THEN 'all_null' WHEN count(Var77) >= 2 AND min(Var77) = max(Var77) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var78' AS "column", CASE WHEN count(Var78) = 0 THEN 'all_null' WHEN count(Var78) >= 2 AND min(Var78) = max(Var78) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var79' AS "column", CASE WHEN count(Var79) = 0 THEN 'all_null' WHEN count(Var79) >= 2 AND min(Var79) = max(Var79) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var80' AS "column", CASE WHEN count(Var80) = 0 THEN 'all_null' WHEN count(Var80) >= 2 AND min(Var80) = max(Var80) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var81' AS "column", CASE WHEN count(Var81) = 0 THEN 'all_null' WHEN count(Var81) >= 2 AND min(Var81) = max(Var81) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var82' AS "column", CASE WHEN count(Var82) = 0 THEN 'all_null' WHEN count(Var82) >= 2 AND min(Var82) = max(Var82) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var83' AS "column", CASE WHEN count(Var83) = 0 THEN 'all_null' WHEN count(Var83) >= 2 AND min(Var83) = max(Var83) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var84' AS "column", CASE WHEN count(Var84) = 0 THEN 'all_null' WHEN count(Var84) >= 2 AND min(Var84) = max(Var84) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var85' AS "column", CASE WHEN count(Var85) = 0 THEN 'all_null' WHEN count(Var85) >= 2 AND min(Var85) = max(Var85) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var86' AS "column", CASE WHEN count(Var86) = 0 THEN 'all_null' WHEN count(Var86) >= 2 AND min(Var86) = max(Var86) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var87' AS "column", CASE WHEN count(Var87) = 0 THEN 'all_null' WHEN count(Var87) >= 2 AND min(Var87) = max(Var87) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var88' AS "column", CASE WHEN count(Var88) = 0 THEN 'all_null' WHEN count(Var88) >= 2 AND min(Var88) = max(Var88) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var89' AS "column", CASE WHEN count(Var89) = 0 THEN 'all_null' WHEN count(Var89) >= 2 AND min(Var89) = max(Var89) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var90' AS "column", CASE WHEN count(Var90) = 0 THEN 'all_null' WHEN count(Var90) >= 2 AND min(Var90) = max(Var90) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var91' AS "column", CASE WHEN count(Var91) = 0 THEN 'all_null' WHEN count(Var91) >= 2 AND min(Var91) = max(Var91) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var92' AS "column", CASE WHEN count(Var92) = 0 THEN 'all_null' WHEN count(Var92) >= 2 AND min(Var92) = max(Var92) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var93' AS "column", CASE WHEN count(Var93) = 0 THEN 'all_null' WHEN count(Var93) >= 2 AND min(Var93) = max(Var93) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var94' AS "column", CASE WHEN count(Var94) = 0 THEN 'all_null' WHEN count(Var94) >= 2 AND min(Var94) = max(Var94) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var95' AS "column", CASE WHEN count(Var95) = 0 THEN 'all_null' WHEN count(Var95) >= 2 AND min(Var95) = max(Var95) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var96' AS "column", CASE WHEN count(Var96) = 0 THEN 'all_null' WHEN count(Var96) >= 2 AND min(Var96) = max(Var96) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var97' AS "column", CASE WHEN count(Var97) = 0 THEN 'all_null' WHEN count(Var97) >= 2 AND min(Var97) = max(Var97) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var98' AS "column", CASE WHEN count(Var98) = 0 THEN 'all_null' WHEN count(Var98) >= 2 AND min(Var98) = max(Var98) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var99' AS "column", CASE WHEN count(Var99) = 0 THEN 'all_null' WHEN count(Var99) >= 2 AND min(Var99) = max(Var99) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var100' AS "column", CASE WHEN count(Var100) = 0 THEN 'all_null' WHEN count(Var100) >= 2 AND min(Var100) = max(Var100) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var101' AS "column", CASE WHEN count(Var101) = 0 THEN 'all_null' WHEN count(Var101) >= 2 AND min(Var101) = max(Var101) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var102' AS "column", CASE WHEN count(Var102) = 0 THEN 'all_null' WHEN count(Var102) >= 2 AND min(Var102) = max(Var102) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var103' AS "column", CASE WHEN count(Var103) = 0 THEN 'all_null' WHEN count(Var103) >= 2 AND min(Var103) = max(Var103) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var104' AS "column", CASE WHEN count(Var104) = 0 THEN 'all_null' WHEN count(Var104) >= 2 AND min(Var104) = max(Var104) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var105' AS "column", CASE WHEN count(Var105) = 0 THEN 'all_null' WHEN count(Var105) >= 2 AND min(Var105) = max(Var105) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var106' AS "column", CASE WHEN count(Var106) = 0 THEN 'all_null' WHEN count(Var106) >= 2 AND min(Var106) = max(Var106) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var107' AS "column", CASE WHEN count(Var107) = 0 THEN 'all_null' WHEN count(Var107) >= 2 AND min(Var107) = max(Var107) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var108' AS "column", CASE WHEN count(Var108) = 0 THEN 'all_null' WHEN count(Var108) >= 2 AND min(Var108) = max(Var108) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var109' AS "column", CASE WHEN count(Var109) = 0 THEN 'all_null' WHEN count(Var109) >= 2 AND min(Var109) = max(Var109) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var110' AS "column", CASE WHEN count(Var110) = 0 THEN 'all_null' WHEN count(Var110) >= 2 AND min(Var110) = max(Var110) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var111' AS "column", CASE WHEN count(Var111) = 0 THEN 'all_null' WHEN count(Var111) >= 2 AND min(Var111) = max(Var111) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var112' AS "column", CASE WHEN count(Var112) = 0 THEN 'all_null' WHEN count(Var112) >= 2 AND min(Var112) = max(Var112) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var113' AS "column", CASE WHEN count(Var113) = 0 THEN 'all_null' WHEN count(Var113) >= 2 AND min(Var113) = max(Var113) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var114' AS "column", CASE WHEN count(Var114) = 0 THEN 'all_null' WHEN count(Var114) >= 2 AND min(Var114) = max(Var114) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var115' AS "column", CASE WHEN count(Var115) = 0 THEN 'all_null' WHEN count(Var115) >= 2 AND min(Var115) = max(Var115) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var116' AS "column", CASE WHEN count(Var116) = 0 THEN 'all_null' WHEN count(Var116) >= 2 AND min(Var116) = max(Var116) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var117' AS "column", CASE WHEN count(Var117) = 0 THEN 'all_null' WHEN count(Var117) >= 2 AND min(Var117) = max(Var117) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var118' AS "column", CASE WHEN count(Var118) = 0 THEN 'all_null' WHEN count(Var118) >= 2 AND min(Var118) = max(Var118) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var119' AS "column", CASE WHEN count(Var119) = 0 THEN 'all_null' WHEN count(Var119) >= 2 AND min(Var119) = max(Var119) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var120' AS "column", CASE WHEN count(Var120) = 0 THEN 'all_null' WHEN count(Var120) >= 2 AND min(Var120) = max(Var120) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var121' AS "column", CASE WHEN count(Var121) = 0 THEN 'all_null' WHEN count(Var121) >= 2 AND min(Var121) = max(Var121) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var122' AS "column", CASE WHEN count(Var122) = 0 THEN 'all_null' WHEN count(Var122) >= 2 AND min(Var122) = max(Var122) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var123' AS "column", CASE WHEN count(Var123) = 0 THEN 'all_null' WHEN count(Var123) >= 2 AND min(Var123) = max(Var123) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var124' AS "column", CASE WHEN count(Var124) = 0 THEN 'all_null' WHEN count(Var124) >= 2 AND min(Var124) = max(Var124) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var125' AS "column", CASE WHEN count(Var125) = 0 THEN 'all_null' WHEN count(Var125) >= 2 AND min(Var125) = max(Var125) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var126' AS "column", CASE WHEN count(Var126) = 0 THEN 'all_null' WHEN count(Var126) >= 2 AND min(Var126) = max(Var126) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var127' AS "column", CASE WHEN count(Var127) = 0 THEN 'all_null' WHEN count(Var127) >= 2 AND min(Var127) = max(Var127) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var128' AS "column", CASE WHEN count(Var128) = 0 THEN 'all_null' WHEN count(Var128) >= 2 AND min(Var128) = max(Var128) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var129' AS "column", CASE WHEN count(Var129) = 0 THEN 'all_null' WHEN count(Var129) >= 2 AND min(Var129) = max(Var129) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var130' AS "column", CASE WHEN count(Var130) = 0 THEN 'all_null' WHEN count(Var130) >= 2 AND min(Var130) = max(Var130) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var131' AS "column", CASE WHEN count(Var131) = 0 THEN 'all_null' WHEN count(Var131) >= 2 AND min(Var131) = max(Var131) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var132' AS "column", CASE WHEN count(Var132) = 0 THEN 'all_null' WHEN count(Var132) >= 2 AND min(Var132) = max(Var132) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var133' AS "column", CASE WHEN count(Var133) = 0 THEN 'all_null' WHEN count(Var133) >= 2 AND min(Var133) = max(Var133) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var134' AS "column", CASE WHEN count(Var134) = 0 THEN 'all_null' WHEN count(Var134) >= 2 AND min(Var134) = max(Var134) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var135' AS "column", CASE WHEN count(Var135) = 0 THEN 'all_null' WHEN count(Var135) >= 2 AND min(Var135) = max(Var135) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var136' AS "column", CASE WHEN count(Var136) = 0 THEN 'all_null' WHEN count(Var136) >= 2 AND min(Var136) = max(Var136) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var137' AS "column", CASE WHEN count(Var137) = 0 THEN 'all_null' WHEN count(Var137) >= 2 AND min(Var137) = max(Var137) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var138' AS "column", CASE WHEN count(Var138) = 0 THEN 'all_null' WHEN count(Var138) >= 2 AND min(Var138) = max(Var138) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var139' AS "column", CASE WHEN count(Var139) = 0 THEN 'all_null' WHEN count(Var139) >= 2 AND min(Var139) = max(Var139) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var140' AS "column", CASE WHEN count(Var140) = 0 THEN 'all_null' WHEN count(Var140) >= 2 AND min(Var140) = max(Var140) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var141' AS "column", CASE WHEN count(Var141) = 0 THEN 'all_null' WHEN count(Var141) >= 2 AND min(Var141) = max(Var141) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var142' AS "column", CASE WHEN count(Var142) = 0 THEN 'all_null' WHEN count(Var142) >= 2 AND min(Var142) = max(Var142) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var143' AS "column", CASE WHEN count(Var143) = 0 THEN 'all_null' WHEN count(Var143) >= 2 AND min(Var143) = max(Var143) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var144' AS "column", CASE WHEN count(Var144) = 0 THEN 'all_null' WHEN count(Var144) >= 2 AND min(Var144) = max(Var144) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var145' AS "column", CASE WHEN count(Var145) = 0 THEN 'all_null' WHEN count(Var145) >= 2 AND min(Var145) = max(Var145) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var146' AS "column", CASE WHEN count(Var146) = 0 THEN 'all_null' WHEN count(Var146) >= 2 AND min(Var146) = max(Var146) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var147' AS "column", CASE WHEN count(Var147) = 0 THEN 'all_null' WHEN count(Var147) >= 2 AND min(Var147) = max(Var147) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var148' AS "column", CASE WHEN count(Var148) = 0 THEN 'all_null' WHEN count(Var148) >= 2 AND min(Var148) = max(Var148) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var149' AS "column", CASE WHEN count(Var149) = 0 THEN 'all_null' WHEN count(Var149) >= 2 AND min(Var149) = max(Var149) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var150' AS "column", CASE WHEN count(Var150) = 0 THEN 'all_null' WHEN count(Var150) >= 2 AND min(Var150) = max(Var150) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var151' AS "column", CASE WHEN count(Var151) = 0 THEN 'all_null' WHEN count(Var151) >= 2 AND min(Var151) = max(Var151) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var152' AS "column", CASE WHEN count(Var152) = 0 THEN 'all_null' WHEN count(Var152) >= 2 AND min(Var152) = max(Var152) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var153' AS "column", CASE WHEN count(Var153) = 0 THEN 'all_null' WHEN count(Var153) >= 2 AND min(Var153) = max(Var153) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var154' AS "column", CASE WHEN count(Var154) = 0 THEN 'all_null' WHEN count(Var154) >= 2 AND min(Var154) = max(Var154) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var155' AS "column", CASE WHEN count(Var155) = 0 THEN 'all_null' WHEN count(Var155) >= 2 AND min(Var155) = max(Var155) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var156' AS "column", CASE WHEN count(Var156) = 0 THEN 'all_null' WHEN count(Var156) >= 2 AND min(Var156) = max(Var156) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var157' AS "column", CASE WHEN count(Var157) = 0 THEN 'all_null' WHEN count(Var157) >= 2 AND min(Var157) = max(Var157) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var158' AS "column", CASE WHEN count(Var158) = 0 THEN 'all_null' WHEN count(Var158) >= 2 AND min(Var158) = max(Var158) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var159' AS "column", CASE WHEN count(Var159) = 0 THEN 'all_null' WHEN count(Var159) >= 2 AND min(Var159) = max(Var159) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var160' AS "column", CASE WHEN count(Var160) = 0 THEN 'all_null' WHEN count(Var160) >= 2 AND min(Var160) = max(Var160) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var161' AS "column", CASE WHEN count(Var161) = 0 THEN 'all_null' WHEN count(Var161) >= 2 AND min(Var161) = max(Var161) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var162' AS "column", CASE WHEN count(Var162) = 0 THEN 'all_null' WHEN count(Var162) >= 2 AND min(Var162) = max(Var162) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var163' AS "column", CASE WHEN count(Var163) = 0 THEN 'all_null' WHEN count(Var163) >= 2 AND min(Var163) = max(Var163) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var164' AS "column", CASE WHEN count(Var164) = 0 THEN 'all_null' WHEN count(Var164) >= 2 AND min(Var164) = max(Var164) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var165' AS "column", CASE WHEN count(Var165) = 0 THEN 'all_null' WHEN count(Var165) >= 2 AND min(Var165) = max(Var165) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var166' AS "column", CASE WHEN count(Var166) = 0 THEN 'all_null' WHEN count(Var166) >= 2 AND min(Var166) = max(Var166) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var167' AS "column", CASE WHEN count(Var167) = 0 THEN 'all_null' WHEN count(Var167) >= 2 AND min(Var167) = max(Var167) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var168' AS "column", CASE WHEN count(Var168) = 0 THEN 'all_null' WHEN count(Var168) >= 2 AND min(Var168) = max(Var168) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var169' AS "column", CASE WHEN count(Var169) = 0 THEN 'all_null' WHEN count(Var169) >= 2 AND min(Var169) = max(Var169) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var170' AS "column", CASE WHEN count(Var170) = 0 THEN 'all_null' WHEN count(Var170) >= 2 AND min(Var170) = max(Var170) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var171' AS "column", CASE WHEN count(Var171) = 0 THEN 'all_null' WHEN count(Var171) >= 2 AND min(Var171) = max(Var171) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var172' AS "column", CASE WHEN count(Var172) = 0 THEN 'all_null' WHEN count(Var172) >= 2 AND min(Var172) = max(Var172) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var173' AS "column", CASE WHEN count(Var173) = 0 THEN 'all_null' WHEN count(Var173) >= 2 AND min(Var173) = max(Var173) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var174' AS "column", CASE WHEN count(Var174) = 0 THEN 'all_null' WHEN count(Var174) >= 2 AND min(Var174) = max(Var174) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var175' AS "column", CASE WHEN count(Var175) = 0 THEN 'all_null' WHEN count(Var175) >= 2 AND min(Var175) = max(Var175) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var176' AS "column", CASE WHEN count(Var176) = 0 THEN 'all_null' WHEN count(Var176) >= 2 AND min(Var176) = max(Var176) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var177' AS "column", CASE WHEN count(Var177) = 0 THEN 'all_null' WHEN count(Var177) >= 2 AND min(Var177) = max(Var177) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var178' AS "column", CASE WHEN count(Var178) = 0 THEN 'all_null' WHEN count(Var178) >= 2 AND min(Var178) = max(Var178) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var179' AS "column", CASE WHEN count(Var179) = 0 THEN 'all_null' WHEN count(Var179) >= 2 AND min(Var179) = max(Var179) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var180' AS "column", CASE WHEN count(Var180) = 0 THEN 'all_null' WHEN count(Var180) >= 2 AND min(Var180) = max(Var180) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var181' AS "column", CASE WHEN count(Var181) = 0 THEN 'all_null' WHEN count(Var181) >= 2 AND min(Var181) = max(Var181) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var182' AS "column", CASE WHEN count(Var182) = 0 THEN 'all_null' WHEN count(Var182) >= 2 AND min(Var182) = max(Var182) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var183' AS "column", CASE WHEN count(Var183) = 0 THEN 'all_null' WHEN count(Var183) >= 2 AND min(Var183) = max(Var183) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var184' AS "column", CASE WHEN count(Var184) = 0 THEN 'all_null' WHEN count(Var184) >= 2 AND min(Var184) = max(Var184) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var185' AS "column", CASE WHEN count(Var185) = 0 THEN 'all_null' WHEN count(Var185) >= 2 AND min(Var185) = max(Var185) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var186' AS "column", CASE WHEN count(Var186) = 0 THEN 'all_null' WHEN count(Var186) >= 2 AND min(Var186) = max(Var186) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var187' AS "column", CASE WHEN count(Var187) = 0 THEN 'all_null' WHEN count(Var187) >= 2 AND min(Var187) = max(Var187) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var188' AS "column", CASE WHEN count(Var188) = 0 THEN 'all_null' WHEN count(Var188) >= 2 AND min(Var188) = max(Var188) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var189' AS "column", CASE WHEN count(Var189) = 0 THEN 'all_null' WHEN count(Var189) >= 2 AND min(Var189) = max(Var189) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var190' AS "column", CASE WHEN count(Var190) = 0 THEN 'all_null' WHEN count(Var190) >= 2 AND min(Var190) = max(Var190) THEN 'constant' END AS reason FROM churn_records
+UNION ALL SELECT 'Var191' AS "column", CASE WHEN count(Var191) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var192' AS "column", CASE WHEN count(Var192) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var193' AS "column", CASE WHEN count(Var193) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var194' AS "column", CASE WHEN count(Var194) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var195' AS "column", CASE WHEN count(Var195) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var196' AS "column", CASE WHEN count(Var196) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var197' AS "column", CASE WHEN count(Var197) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var198' AS "column", CASE WHEN count(Var198) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var199' AS "column", CASE WHEN count(Var199) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var200' AS "column", CASE WHEN count(Var200) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var201' AS "column", CASE WHEN count(Var201) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var202' AS "column", CASE WHEN count(Var202) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var203' AS "column", CASE WHEN count(Var203) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var204' AS "column", CASE WHEN count(Var204) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var205' AS "column", CASE WHEN count(Var205) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var206' AS "column", CASE WHEN count(Var206) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var207' AS "column", CASE WHEN count(Var207) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var208' AS "column", CASE WHEN count(Var208) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var209' AS "column", CASE WHEN count(Var209) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var210' AS "column", CASE WHEN count(Var210) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var211' AS "column", CASE WHEN count(Var211) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var212' AS "column", CASE WHEN count(Var212) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var213' AS "column", CASE WHEN count(Var213) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var214' AS "column", CASE WHEN count(Var214) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var215' AS "column", CASE WHEN count(Var215) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var216' AS "column", CASE WHEN count(Var216) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var217' AS "column", CASE WHEN count(Var217) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var218' AS "column", CASE WHEN count(Var218) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var219' AS "column", CASE WHEN count(Var219) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var220' AS "column", CASE WHEN count(Var220) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var221' AS "column", CASE WHEN count(Var221) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var222' AS "column", CASE WHEN count(Var222) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var223' AS "column", CASE WHEN count(Var223) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var224' AS "column", CASE WHEN count(Var224) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var225' AS "column", CASE WHEN count(Var225) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var226' AS "column", CASE WHEN count(Var226) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var227' AS "column", CASE WHEN count(Var227) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var228' AS "column", CASE WHEN count(Var228) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var229' AS "column", CASE WHEN count(Var229) = 0 THEN 'all_null' END AS reason FROM churn_records
+UNION ALL SELECT 'Var230' AS "column", CASE WHEN count(Var230) = 0 THEN 'all_null' END AS reason FROM churn_records
+) WHERE reason IS NOT NULL
