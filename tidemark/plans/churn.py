@@ -95,7 +95,7 @@ def level_counts(table: DataFrame, text: list[str] = CHURN_TEXT) -> DataFrame:
 
 def _bh(tests: DataFrame, p: str = "p_value") -> DataFrame:
     """Benjamini-Hochberg over a table of tests (one row per column)."""
-    w = Window.orderBy(F.col(p).asc(), F.col("column"))
+    w = Window.orderBy(F.col(p).asc_nulls_last(), F.col("column"))
     ranked = tests.withColumn("_rank", F.row_number().over(w)).withColumn(
         "_m", F.count(p).over(Window.partitionBy()))
     w_rev = Window.orderBy(F.col("_rank").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)

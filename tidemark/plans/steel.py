@@ -338,7 +338,7 @@ def fdr_adjust(tests: DataFrame, p: str = "p_value", alpha: float = 0.05, order:
     """Benjamini-Hochberg adjusted p-values and reject flags. The input is a
     table of tests (one row per test), so a whole-table window is fine."""
     order = order or []
-    w = Window.orderBy(F.col(p).asc(), *order)
+    w = Window.orderBy(F.col(p).asc_nulls_last(), *order)
     ranked = tests.withColumn("_rank", F.row_number().over(w)).withColumn("_m", F.count("*").over(Window.partitionBy()))
     w_rev = Window.orderBy(F.col("_rank").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     adj = F.least(F.lit(1.0), F.min(F.col(p) * F.col("_m") / F.col("_rank")).over(w_rev))
