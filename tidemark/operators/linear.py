@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.distributions import chi2_sf, norm_sf, t_sf2
+from tidemark.operators.partitioning import right_size
 
 INTERCEPT = "Intercept"
 
@@ -158,7 +159,8 @@ def logit(df: DataFrame, terms: Sequence[str], target: str, weight: Column | Non
     y = F.col(target).cast("double")
     beta = np.zeros(len(x))
     data = df.select(*[c.alias(f"_x{i}") for i, c in enumerate(x)], y.alias("_y"),
-                     (weight if weight is not None else F.lit(1.0)).alias("_w")).cache()
+                     (weight if weight is not None else F.lit(1.0)).alias("_w"))
+    data = right_size(data)
     xs, ys, ws = [F.col(f"_x{i}") for i in range(len(x))], F.col("_y"), F.col("_w")
     converged, it = False, 0
     for it in range(1, max_iter + 1):

@@ -233,7 +233,7 @@ def pair_features(history: DataFrame, with_flags: bool = True) -> DataFrame:
 def reorder_feature_table(log: DataFrame) -> DataFrame:
     """Label and all feature blocks in one training table."""
     holdout = Holdout(log)
-    history = holdout.history.repartition(USER)
+    history = holdout.history
     return holdout.labels().join(pair_features(history), PAIR)
 
 
