@@ -265,3 +265,85 @@ def embedding_classifier_job(spark, root):
 
 def next_basket_predictions_job(spark, root):
     return next_basket_predictions(spark, root)
+
+
+def boosting_curves(spark: SparkSession, root: str, folds: int = 3, rounds: int = 30, seed: int = SEED
+                    ) -> DataFrame:
+    """Validation log-loss of boosted trees after each round on the
+    next-basket training table: per round the mean and deviation over folds
+    (buyers are assigned to folds by a seeded hash, so a buyer's pairs stay
+    together), and whether the round has the lowest mean."""
+    import numpy as np
+    log = read_table(spark, root, "basket_log")
+    table = baskets.reorder_feature_table(baskets.trim_heavy_users(log))
+    features = _feature_columns(table)
+    assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(table)
+    data = right_size(assembled.select("features", F.col("target").cast("double").alias("label"),
+                                       F.pmod(F.xxhash64(F.lit(seed), F.col(baskets.USER)), F.lit(folds))
+                                       .alias("fold")))
+    curves = []
+    for k in range(folds):
+        model = GBTClassifier(maxIter=rounds, maxDepth=5, seed=seed).fit(data.where(F.col("fold") != k))
+        curves.append(model.evaluateEachIteration(data.where(F.col("fold") == k)))
+    data.unpersist()
+    arr = np.array(curves)
+    mean, std = arr.mean(axis=0), arr.std(axis=0, ddof=1) if folds > 1 else np.zeros(arr.shape[1])
+    best = int(np.argmin(mean))
+    rows = [(i + 1, float(mean[i]), float(std[i]), i == best) for i in range(arr.shape[1])]
+    return spark.createDataFrame(rows, "round int, mean_loss double, std_loss double, is_best boolean")
+
+
+SAMPLERS = ("none", "class_weight", "undersample", "oversample")
+
+
+def resample(train: DataFrame, strategy: str, seed: int = SEED) -> DataFrame:
+    """Training-fold resampling: class weights, random undersampling of the
+    majority class, or Poisson oversampling of the minority class, all drawn
+    from hashes of (seed, record_id)."""
+    from tidemark.functions.random import poisson1
+    n1, n0 = train.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    if strategy == "none":
+        return train.withColumn("w", F.lit(1.0))
+    if strategy == "class_weight":
+        total = n1 + n0
+        return train.withColumn("w", F.when(F.col("label") == 1, total / (2 * n1)).otherwise(total / (2 * n0)))
+    if strategy == "undersample":
+        keep = (F.col("label") == 1) | (uniform(seed, "record_id") < n1 / max(n0, 1))
+        return train.where(keep).withColumn("w", F.lit(1.0))
+    if strategy == "oversample":
+        ratio = n0 / max(n1, 1)
+        copies = F.when(F.col("label") == 1, F.lit(int(ratio)) + (uniform(seed, "record_id") < ratio - int(ratio))
+                        .cast("int")).otherwise(1)
+        return train.withColumn("w", copies.cast("double")).where(F.col("w") > 0)
+    raise ValueError(strategy)
+
+
+def cross_validate_samplers(spark: SparkSession, root: str, strategies: tuple[str, ...] = SAMPLERS,
+                            folds: int = churn.FOLDS) -> DataFrame:
+    """Mean and deviation of cross-validated ROC-AUC of a logistic model for
+    each resampling strategy; resampling touches training folds only."""
+    import numpy as np
+    data = ChurnData(spark, root)
+    train_rows = right_size(_fill_text(data.train, data.text))
+    prep = Pipeline(stages=churn_preparation(data.numeric, data.text, one_hot=True)).fit(train_rows)
+    x = right_size(prep.transform(train_rows).select("record_id", "features", "label", "fold"))
+    evaluator = BinaryClassificationEvaluator(labelCol="label")
+    out = []
+    for strategy in strategies:
+        aucs = []
+        for k in range(folds):
+            fit_rows = resample(x.where(F.col("fold") != k), strategy)
+            model = LogisticRegression(labelCol="label", weightCol="w", regParam=0.01, maxIter=100).fit(fit_rows)
+            aucs.append(evaluator.evaluate(model.transform(x.where(F.col("fold") == k))))
+        out.append((strategy, float(np.mean(aucs)), float(np.std(aucs, ddof=1))))
+    x.unpersist()
+    train_rows.unpersist()
+    return spark.createDataFrame(out, "strategy string, mean_auc double, std_auc double")
+
+
+def boosting_curves_job(spark, root):
+    return boosting_curves(spark, root)
+
+
+def cross_validate_samplers_job(spark, root):
+    return cross_validate_samplers(spark, root)
