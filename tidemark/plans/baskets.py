@@ -145,25 +145,33 @@ def offer_flags(history: DataFrame, reorders: DataFrame | None = None, counts: D
         (F.col("_pos") <= F.col(f"size_{s}")).cast("int").alias(f"top_{s}") for s in ("mode", "min", "max", "mean")])
 
 
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
-def _cyclic_bits(positions: pd.Series, n_orders: pd.Series, width: pd.Series) -> pd.Series:
-    out = []
-    for pos, n, w in zip(positions, n_orders, width):
-        base = np.zeros(int(n), dtype=np.int32)
-        base[np.asarray(pos, dtype=np.int64)] = 1
-        out.append(np.resize(base, int(w)))
-    return pd.Series(out)
+def _base_bits(positions: str, n: str):
+    """0/1 array of length n with ones at the sorted, distinct ``positions``,
+    built in linear time as runs of zeros each closed by a one."""
+    p = F.array_sort(F.col(positions))
+    runs = F.transform(F.sequence(F.lit(1), F.size(p)), lambda k: F.concat(
+        F.array_repeat(F.lit(0), (p[k - 1] - F.when(k > 1, p[k - 2]).otherwise(F.lit(-1)) - 1).cast("int")),
+        F.array(F.lit(1))))
+    tail = F.array_repeat(F.lit(0), (F.col(n) - 1 - F.array_max(p)).cast("int"))
+    return F.concat(F.flatten(runs), tail)
 
 
 def purchase_history_bits(history: DataFrame) -> DataFrame:
     """0/1 per history order, oldest first, repeated cyclically up to the
-    longest history of any buyer: bit j is order ``j mod n``."""
+    longest history of any buyer: bit j is order ``j mod n``.
+
+    The output holds W values per pair by definition (W = the longest
+    history), so it is built JVM-side in O(W) per pair: the base array of a
+    pair comes from its sorted order positions, and each bit is an O(1)
+    index into it."""
     numbered = number_orders(history)
     n_orders = numbered.groupBy(USER).agg(F.max("order_no").alias("_n"))
-    width = n_orders.agg(F.max("_n").alias("_w"))
-    positions = numbered.groupBy(*PAIR).agg(F.collect_list(F.col("order_no") - 1).alias("_pos"))
-    joined = positions.join(n_orders, USER).crossJoin(F.broadcast(width))
-    return joined.select(*PAIR, _cyclic_bits("_pos", "_n", "_w").alias("bits"))
+    width = n_orders.agg(F.max("_n")).first()[0] or 0
+    positions = numbered.groupBy(*PAIR).agg(F.collect_list((F.col("order_no") - 1).cast("int")).alias("_pos"))
+    joined = positions.join(n_orders, USER).withColumn("_base", _base_bits("_pos", "_n"))
+    bits = F.transform(F.sequence(F.lit(0), F.lit(int(width) - 1)),
+                       lambda j: F.get(F.col("_base"), F.pmod(j, F.col("_n").cast("int"))))
+    return joined.select(*PAIR, bits.alias("bits"))
 
 
 def item_recency(history: DataFrame) -> DataFrame:
