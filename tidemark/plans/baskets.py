@@ -162,15 +162,16 @@ def purchase_history_bits(history: DataFrame) -> DataFrame:
 
     The output holds W values per pair by definition (W = the longest
     history), so it is built JVM-side in O(W) per pair: the base array of a
-    pair comes from its sorted order positions, and each bit is an O(1)
-    index into it."""
+    pair comes from its sorted order positions and is repeated and cut to
+    W with native array copies, no per-element function."""
     numbered = number_orders(history)
     n_orders = numbered.groupBy(USER).agg(F.max("order_no").alias("_n"))
     width = n_orders.agg(F.max("_n")).first()[0] or 0
     positions = numbered.groupBy(*PAIR).agg(F.collect_list((F.col("order_no") - 1).cast("int")).alias("_pos"))
     joined = positions.join(n_orders, USER).withColumn("_base", _base_bits("_pos", "_n"))
-    bits = F.transform(F.sequence(F.lit(0), F.lit(int(width) - 1)),
-                       lambda j: F.get(F.col("_base"), F.pmod(j, F.col("_n").cast("int"))))
+    n = F.col("_n").cast("int")
+    repeats = F.ceil(F.lit(int(width)) / n).cast("int")
+    bits = F.slice(F.flatten(F.array_repeat(F.col("_base"), repeats)), 1, int(width))
     return joined.select(*PAIR, bits.alias("bits"))
 
 
