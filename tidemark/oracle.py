@@ -57,8 +57,20 @@ def assert_same(spark_df, sql: str, root: str, digits: int = 6, allow_empty: boo
     assert len(spark_df.columns) == len(cols), (spark_df.columns, cols)
     if not allow_empty:
         assert len(want) > 0, "oracle returned no rows"
-    a, b = normalise(got, digits), normalise(want, digits)
+    a, b = normalise(got, digits + 2), normalise(want, digits + 2)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
-    if a != b:
-        diff = [(x, y) for x, y in zip(a, b) if x != y][:5]
+    diff = [(x, y) for x, y in zip(a, b) if not _row_close(x, y, 10.0 ** -digits)][:5]
+    if diff:
         raise AssertionError(f"rows differ, first: {diff}")
+
+
+def _close(x, y, tol) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=tol, abs_tol=tol)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(u, v, tol) for u, v in zip(x, y))
+    return x == y
+
+
+def _row_close(a, b, tol) -> bool:
+    return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))

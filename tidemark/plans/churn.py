@@ -45,40 +45,38 @@ def class_balance(labels: DataFrame) -> DataFrame:
     return counts.select(F.col("label").cast("int"), "n", (F.col("n") / total).alias("share"))
 
 
+def long_values(df: DataFrame, columns: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """(keep..., column, v): one row per input row and column. Aggregating
+    this grouped by column keeps one small partial row per column and task,
+    and compiles to a handful of expressions however wide the table is."""
+    items = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("v")) for c in columns])
+    return df.select(*keep, F.explode(items).alias("kv")).select(*keep, "kv.column", "kv.v")
+
+
 def useless_columns(records: DataFrame, numeric: list[str] = CHURN_NUMERIC, text: list[str] = CHURN_TEXT
                     ) -> DataFrame:
     """Columns null in every row ('all_null') and numeric columns with at
-    least two non-null values, all equal ('constant'). One scan, one row."""
-    aggs = []
-    for c in numeric:
-        aggs += [F.count(c).alias(f"n_{c}"), F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
-    aggs += [F.count(c).alias(f"n_{c}") for c in text]
-    stats = records.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column"),
-                     F.when(F.col(f"n_{c}") == 0, "all_null")
-                     .when((F.col(f"n_{c}") >= 2) & (F.col(f"lo_{c}") == F.col(f"hi_{c}")), "constant")
-                     .alias("reason")) for c in numeric]
-    rows += [F.struct(F.lit(c).alias("column"), F.when(F.col(f"n_{c}") == 0, "all_null").alias("reason"))
-             for c in text]
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*").where(F.col("reason").isNotNull())
+    least two non-null values, all equal ('constant')."""
+    num = long_values(records, numeric).groupBy("column").agg(
+        F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+    num = num.select("column", F.when(F.col("n") == 0, "all_null")
+                     .when((F.col("n") >= 2) & (F.col("lo") == F.col("hi")), "constant").alias("reason"))
+    txt = long_values(records, text).groupBy("column").agg(F.count("v").alias("n")).select(
+        "column", F.when(F.col("n") == 0, "all_null").alias("reason"))
+    return num.unionByName(txt).where(F.col("reason").isNotNull())
 
 
 def class_mean_gap(table: DataFrame, numeric: list[str] = CHURN_NUMERIC) -> DataFrame:
     """Per numeric column: (mean among churners - mean among stayers) / range,
     null when the range is 0 or a class has no value; ranked by |gap|
     descending, ties by column name, null gaps last."""
-    aggs = []
-    for c in numeric:
-        x = F.col(c)
-        aggs += [F.avg(F.when(F.col("label") == 1, x)).alias(f"m1_{c}"),
-                 F.avg(F.when(F.col("label") == 0, x)).alias(f"m0_{c}"),
-                 F.min(x).alias(f"lo_{c}"), F.max(x).alias(f"hi_{c}")]
-    stats = table.agg(*aggs)
-    gaps = [F.struct(F.lit(c).alias("column"),
-                     F.when(F.col(f"hi_{c}") > F.col(f"lo_{c}"),
-                            (F.col(f"m1_{c}") - F.col(f"m0_{c}")) / (F.col(f"hi_{c}") - F.col(f"lo_{c}")))
-                     .alias("gap")) for c in numeric]
-    long = stats.select(F.explode(F.array(*gaps)).alias("g")).select("g.*")
+    stats = long_values(table, numeric, ("label",)).groupBy("column").agg(
+        F.avg(F.when(F.col("label") == 1, F.col("v"))).alias("m1"),
+        F.avg(F.when(F.col("label") == 0, F.col("v"))).alias("m0"),
+        F.min("v").alias("lo"), F.max("v").alias("hi"))
+    gap = F.when(F.col("hi") > F.col("lo"), (F.col("m1") - F.col("m0")) / (F.col("hi") - F.col("lo")))
+    every = table.sparkSession.createDataFrame([(c,) for c in numeric], "column string")
+    long = every.join(stats.select("column", gap.alias("gap")), "column", "left")
     # One row per column: a whole-table window over it is bounded by the column count.
     w = Window.orderBy(F.abs("gap").desc_nulls_last(), F.col("column"))
     return long.select("column", "gap", F.row_number().over(w).cast("int").alias("rank"))
@@ -180,11 +178,10 @@ def class_weights(table: DataFrame) -> DataFrame:
 def fit_imputer(train: DataFrame, numeric: list[str] = CHURN_NUMERIC) -> dict[str, tuple[float, float]]:
     """Training mean and population deviation of every numeric column that has
     a value among training rows. One aggregate; the result is column-sized."""
-    aggs = []
-    for c in numeric:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
-    row = train.agg(*aggs).first()
-    return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in numeric if row[f"m_{c}"] is not None}
+    rows = long_values(train, numeric).groupBy("column").agg(
+        F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).collect()
+    stats = {r["column"]: (r["m"], r["s"]) for r in rows if r["m"] is not None}
+    return {c: stats[c] for c in numeric if c in stats}
 
 
 def scaled_columns(stats: dict[str, tuple[float, float]]) -> dict[str, Column]:
