@@ -207,3 +207,30 @@ def test_extremes_row_short(spark):
     r = itineraries.extremes_row(df).first()
     assert (r.min1, r.min2, r.min3) == (5, 7, None)
     assert (r.max2, r.max3) == (5, 7)
+
+
+def test_interleave_ends(spark):
+    pc = spark.createDataFrame([(c, c * 10, 100) for c in (1, 2, 3)], "code long, model long, price int")
+    laptop = spark.createDataFrame([(c, c * 100, 200) for c in (1, 2)], "code long, model long, price int")
+    printer = spark.createDataFrame([], "code long, model long, price int")
+    got = [(r.type, r.model) for r in catalogue.interleave_ends(pc, laptop, printer).orderBy("id").collect()]
+    # first of each type, then last of each, then second ones.
+    assert got == [("Laptop", 100), ("PC", 10), ("Laptop", 200), ("PC", 30), ("PC", 20)]
+
+
+def test_circular_neighbours_wrap(spark):
+    people = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id_psg long, name string")
+    pit = spark.createDataFrame([(1, 9), (1, 8), (3, 9), (3, 7)], "id_psg long, trip_no long")
+    got = {r.id_psg: (r.prev, r.next) for r in itineraries.circular_neighbours(pit, people).collect()}
+    assert got == {1: ("c", "b"), 3: ("b", "a")}
+
+
+def test_complete_sets_left(spark):
+    utv = spark.createDataFrame([(1, "r"), (2, "g"), (3, "b"), (4, "b")], "v_id long, v_color string")
+    utb = spark.createDataFrame([(1, 55), (2, 255), (3, 100)], "b_v_id long, b_vol int")
+    assert painting.complete_sets_left(utv, utb).first().Qty == 0
+    utb = spark.createDataFrame([(1, 55), (2, 0), (3, 100)], "b_v_id long, b_vol int")
+    assert painting.complete_sets_left(utv, utb).first().Qty == 0
+    utv2 = spark.createDataFrame([(1, "r"), (2, "g"), (3, "b"), (5, "r"), (6, "g")], "v_id long, v_color string")
+    utb2 = spark.createDataFrame([(3, 0)], "b_v_id long, b_vol int")
+    assert painting.complete_sets_left(utv2, utb2).first().Qty == 1

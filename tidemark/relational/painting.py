@@ -170,3 +170,27 @@ def greedy_allocation(utq: DataFrame, utv: DataFrame, utb: DataFrame, can: int =
     short = running.join(stock, "v_color", "left").where(
         F.col("vol_need") > F.coalesce("vol_left", F.lit(0)))
     return short.select("q_id").distinct()
+
+
+def equal_components(utq: DataFrame, utv: DataFrame, utb: DataFrame, full: int = WHITE) -> DataFrame:
+    """Squares painted with all three colours in equal amounts and not white:
+    q_name and the amount of one colour."""
+    paint = _colour_paint(utv, utb).groupBy("q_id").agg(
+        *[F.sum(F.when(F.col("v_color") == c, F.col("vol"))).alias(c) for c in ("r", "g", "b")])
+    equal = paint.where(F.col("r").isNotNull() & (F.col("r") == F.col("g")) & (F.col("g") == F.col("b"))
+                        & (F.col("r") + F.col("g") + F.col("b") < full))
+    return equal.join(utq, "q_id").select("q_name", F.col("r").cast("long").alias("Qty"))
+
+
+def complete_sets_left(utv: DataFrame, utb: DataFrame, can: int = CAN,
+                       colours: tuple[str, ...] = ("r", "g", "b")) -> DataFrame:
+    """How many more squares the paint left in the cans could turn white:
+    the floor of the scarcest colour's remainder over ``can``, or 0 when a
+    colour has nothing left."""
+    used = utb.groupBy("b_v_id").agg(F.sum("b_vol").alias("used"))
+    left = utv.join(used, utv["v_id"] == used["b_v_id"], "left").select(
+        "v_color", (F.lit(can) - F.coalesce("used", F.lit(0))).alias("left")).where(F.col("left") > 0)
+    per_colour = left.where(F.col("v_color").isin(*colours)).groupBy("v_color").agg(
+        (F.sum("left") / can).alias("sets"))
+    return per_colour.agg(F.when(F.count("*") == len(colours), F.floor(F.min("sets"))).otherwise(F.lit(0))
+                          .cast("long").alias("Qty"))
