@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.ordered import ordinal_within
-from tidemark.session import ensure_checkpoint_dir
+from tidemark.session import ensure_checkpoint_dir, materialize
 from tidemark.sources.tables import read_table
 
 USER, TS, ITEM = "user_id", "order_completed_at", "cart"
@@ -227,8 +227,13 @@ def feature_blocks(history: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def pair_features(history: DataFrame, with_flags: bool = True) -> DataFrame:
-    """Every pair feature block side by side, keyed by (user_id, cart)."""
+def pair_features(history: DataFrame, with_flags: bool = True, materialized: bool = False) -> DataFrame:
+    """Every pair feature block side by side, keyed by (user_id, cart).
+
+    Every block reads the history, so it is materialized once (unless the
+    caller already did) rather than recomputed from the raw log per block."""
+    if not materialized:
+        history = materialize(history)
     blocks = feature_blocks(history)
     out = blocks["item_order_counts"]
     for name in ("consecutive_reorders", "item_recency", "period_frequency_stats", "weekday_profile", "hour_profile"):
@@ -242,8 +247,8 @@ def pair_features(history: DataFrame, with_flags: bool = True) -> DataFrame:
 def reorder_feature_table(log: DataFrame) -> DataFrame:
     """Label and all feature blocks in one training table."""
     holdout = Holdout(log)
-    history = holdout.history
-    return holdout.labels().join(pair_features(history), PAIR)
+    holdout.history = materialize(holdout.history)
+    return holdout.labels().join(pair_features(holdout.history, materialized=True), PAIR)
 
 
 # Selection and transforms ---------------------------------------------------------------------
@@ -394,7 +399,7 @@ def basket_size_stats_job(spark, root):
 
 
 def offer_flags_job(spark, root):
-    return offer_flags(_history(spark, root))
+    return offer_flags(materialize(_history(spark, root)))
 
 
 def purchase_history_bits_job(spark, root):

@@ -58,3 +58,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="tidemark-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     sc.setCheckpointDir(local)
     return local
+
+
+def materialize(df):
+    """Write ``df`` once to the session's checkpoint folder and read it back,
+    cutting its lineage. Used for intermediates that several later steps
+    read: they then scan the written copy instead of recomputing it, and a
+    lost executor does not force a recomputation from the raw inputs."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
