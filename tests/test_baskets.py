@@ -98,3 +98,11 @@ def test_mutual_information_positive_for_label_copy(spark):
     mi = {r.feature: r.mi for r in baskets.mutual_information(df, ["a", "b"]).collect()}
     assert abs(mi["a"] - np.log(2)) < 1e-9 if (np := __import__("numpy")) else False
     assert abs(mi["b"]) < 1e-12
+
+
+def test_column_roles(spark):
+    df = spark.createDataFrame([(0, 1.0, 5, 3), (1, 1.0, 6, 3), (1, None, 7, 3), (None, 2.0, 5, 3)],
+                               "flag int, two double, many int, const int")
+    got = {r.column: r.role for r in baskets.column_roles(df.withColumnRenamed("many", "hits_y"),
+                                                          ["flag", "two", "hits_y", "const"]).collect()}
+    assert got == {"flag": "binary", "two": "binary", "hits_y": "item", "const": "other"}

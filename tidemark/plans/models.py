@@ -178,17 +178,25 @@ def embedding_classifier(embeddings: DataFrame, hidden: tuple[int, ...] = (256,
                          train_share: float = TRAIN_SHARE, positive_label: int = 0) -> DataFrame:
     """Feed-forward classifier d-256-128-2 on embedding vectors for
     ``label == positive_label`` against the rest, fitted on a seeded share of
-    rows; every row gets a probability and a prediction."""
-    rows = embeddings.select("vec_id", array_to_vector(F.col("embedding").cast("array<double>")).alias("features"),
-                             (F.col("label") == positive_label).cast("double").alias("target"),
-                             (uniform(seed, "vec_id") < train_share).alias("is_train"))
-    dim = len(rows.select("features").first()[0])
+    rows with a label; every row gets a probability and a prediction (null
+    when its vector is missing, has missing entries or the wrong length)."""
+    emb = F.col("embedding")
+    dim = embeddings.where(emb.isNotNull()).agg(F.mode(F.size(emb))).first()[0]
+    complete = emb.isNotNull() & (F.size(emb) == F.lit(dim)) & F.forall(emb, lambda v: v.isNotNull())
+    rows = embeddings.select("vec_id", "embedding", "label", complete.alias("_ok"))
+    usable = rows.where("_ok").select(
+        "vec_id", array_to_vector(F.col("embedding").cast("array<double>")).alias("features"),
+        (F.col("label") == positive_label).cast("double").alias("target"),
+        ((uniform(seed, "vec_id") < train_share) & F.col("label").isNotNull()).alias("is_train"))
     mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="target", layers=[dim, *hidden, 2],
                                          maxIter=200, seed=seed, blockSize=128)
-    model = mlp.fit(right_size(rows.where("is_train")))
-    scored = model.transform(rows)
+    model = mlp.fit(right_size(usable.where("is_train")))
     proba = churn_1()
-    return scored.select("vec_id", proba.alias("proba"), (proba > 0.5).cast("int").alias("predicted"))
+    scored = model.transform(usable).select("vec_id", proba.alias("proba"),
+                                            (proba > 0.5).cast("int").alias("predicted"))
+    missing = rows.where(~F.col("_ok")).select("vec_id", F.lit(None).cast("double").alias("proba"),
+                                               F.lit(None).cast("int").alias("predicted"))
+    return scored.unionByName(missing)
 
 
 # Next basket ----------------------------------------------------------------------------------
