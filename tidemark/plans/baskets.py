@@ -59,11 +59,11 @@ def trim_heavy_users(log: DataFrame, q_items: float = 0.95, q_rows: float = 0.9)
     distinct items, then, among those, strictly below the ``q_rows`` quantile
     of raw lines. Quantiles interpolate linearly between order statistics."""
     items = log.groupBy(USER).agg(F.count_distinct(ITEM).alias("_n"))
-    cut1 = items.agg(F.percentile("_n", q_items).alias("_q"))
-    kept1 = items.crossJoin(F.broadcast(cut1)).where(F.col("_n") < F.col("_q")).select(USER)
+    cut1 = items.agg(F.percentile("_n", q_items)).scalar()
+    kept1 = items.where(F.col("_n") < cut1).select(USER)
     rows = log.join(kept1, USER, "left_semi").groupBy(USER).agg(F.count("*").alias("_n"))
-    cut2 = rows.agg(F.percentile("_n", q_rows).alias("_q"))
-    kept2 = rows.crossJoin(F.broadcast(cut2)).where(F.col("_n") < F.col("_q")).select(USER)
+    cut2 = rows.agg(F.percentile("_n", q_rows)).scalar()
+    kept2 = rows.where(F.col("_n") < cut2).select(USER)
     return log.join(kept2, USER, "left_semi")
 
 
@@ -177,10 +177,10 @@ def purchase_history_bits(history: DataFrame) -> DataFrame:
 
 def item_recency(history: DataFrame) -> DataFrame:
     """Whole days from the pair's last purchase to the latest history time."""
-    latest = history.agg(F.max(TS).alias("_t"))
+    latest = history.agg(F.max(TS)).scalar()
     last = history.groupBy(*PAIR).agg(F.max(TS).alias("_l"))
-    secs = F.unix_timestamp(F.col("_t").cast("timestamp")) - F.unix_timestamp(F.col("_l").cast("timestamp"))
-    return last.crossJoin(F.broadcast(latest)).select(*PAIR, F.floor(secs / 86400).cast("bigint").alias("days_since"))
+    secs = F.unix_timestamp(latest.cast("timestamp")) - F.unix_timestamp(F.col("_l").cast("timestamp"))
+    return last.select(*PAIR, F.floor(secs / 86400).cast("bigint").alias("days_since"))
 
 
 def _profile(history: DataFrame, bucket, labels: list[str]) -> DataFrame:
@@ -371,9 +371,8 @@ def target_encoding(labels: DataFrame, category: str = ITEM, folds: int = 5, smo
     per_cat_fold = rows.groupBy(category, "fold").agg(F.sum("target").alias("_s"), F.count("*").alias("_c"))
     per_cat = per_cat_fold.groupBy(category).agg(F.sum("_s").alias("_cat_s"), F.sum("_c").alias("_cat_c"))
     per_fold = rows.groupBy("fold").agg(F.sum("target").alias("_fs"), F.count("*").alias("_fc"))
-    total = rows.agg(F.sum("target").alias("_ts"), F.count("*").alias("_tc"))
-    prior = per_fold.crossJoin(total).select(
-        "fold", ((F.col("_ts") - F.col("_fs")) / (F.col("_tc") - F.col("_fc"))).alias("_prior"))
+    total = rows.agg(F.struct(F.sum("target").alias("s"), F.count("*").alias("c"))).scalar()
+    prior = per_fold.select("fold", ((total["s"] - F.col("_fs")) / (total["c"] - F.col("_fc"))).alias("_prior"))
     stats = per_cat.join(per_cat_fold, category)
     enc = rows.join(stats, [category, "fold"], "left").join(F.broadcast(prior), "fold")
     other_s = F.col("_cat_s") - F.col("_s")

@@ -51,11 +51,11 @@ def campaign_impact(scored: DataFrame, income: float = INCOME, cost: float = 1.0
                     steps: int = 20) -> DataFrame:
     """Gain of targeting the top ``i / steps`` share, for i = 1..steps."""
     ranked = rank_users(scored)
-    total = scored.agg(F.count("*").alias("_N"))
+    total = scored.agg(F.count("*")).scalar()
     spark = scored.sparkSession
     tops = spark.range(1, steps + 1).select(F.col("id").cast("int").alias("_i"))
     # n = floor(N * i / steps) in integer arithmetic.
-    plan = tops.crossJoin(total).select("_i", "_N", F.floor(F.col("_N") * F.col("_i") / steps).cast("bigint").alias("n"))
+    plan = tops.select("_i", total.alias("_N"), F.floor(total * F.col("_i") / steps).cast("bigint").alias("n"))
     at_n = ranked.select(F.col("rank").alias("n"), "tp")
     out = plan.join(at_n, "n", "left").select(
         (F.col("_i") / steps).alias("top"), "n", F.coalesce("tp", F.lit(0)).cast("bigint").alias("tp"), "_N")
@@ -67,12 +67,11 @@ def campaign_losses(scored: DataFrame, top: float = 0.2, p: float = 0.5) -> Data
     """Churners the campaign still loses: every churner outside the targeted
     first n, plus the floor(TP * (1 - p)) highest-ranked targeted churners."""
     ranked = rank_users(scored)
-    total = scored.agg(F.count("*").alias("_N"))
-    n = total.select(F.floor(F.col("_N") * F.lit(top)).cast("bigint").alias("_n"))
-    tp = ranked.crossJoin(F.broadcast(n)).where(F.col("rank") <= F.col("_n")).agg(F.max("tp").alias("_tp"))
-    cut = n.crossJoin(tp).select("_n", F.floor(F.coalesce("_tp", F.lit(0)) * (1 - p)).cast("bigint").alias("_k"))
-    positives = ranked.where(F.col("y_true") == 1).crossJoin(F.broadcast(cut))
-    return positives.where((F.col("rank") > F.col("_n")) | (F.col("tp") <= F.col("_k"))).select("id")
+    n = scored.agg(F.floor(F.count("*") * F.lit(top)).cast("bigint")).scalar()
+    tp = ranked.where(F.col("rank") <= n).agg(F.max("tp")).scalar()
+    k = F.floor(F.coalesce(tp, F.lit(0)) * (1 - p)).cast("bigint")
+    positives = ranked.where(F.col("y_true") == 1)
+    return positives.where((F.col("rank") > n) | (F.col("tp") <= k)).select("id")
 
 
 def _upper_hull(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -103,12 +102,15 @@ def gain_candidates(scored: DataFrame) -> DataFrame:
     return hulls.unionByName(zero)
 
 
-def best_depth(scored: DataFrame, scenarios: DataFrame, income: float = INCOME) -> DataFrame:
-    """For each scenario (k, cost): the smallest n with the highest gain per user."""
-    total = scored.agg(F.count("*").alias("_N"))
-    cands = gain_candidates(scored).crossJoin(total)
-    # Scenarios are a small parameter grid: broadcast is bounded by its size.
-    grid = cands.crossJoin(F.broadcast(scenarios.withColumn("_p", acceptance(F.col("cost"), F.col("k")))))
+def best_depth(scored: DataFrame, scenarios: list[tuple[float, float]], income: float = INCOME) -> DataFrame:
+    """For each scenario (k, cost): the smallest n with the highest gain per user.
+
+    Scenarios are a parameter grid fixed by the caller; each candidate
+    audience size is expanded over it with a literal array, no join."""
+    total = scored.agg(F.count("*")).scalar()
+    grid_values = F.array(*[F.struct(F.lit(float(k)).alias("k"), F.lit(float(c)).alias("cost")) for k, c in scenarios])
+    grid = gain_candidates(scored).select("n", "tp", total.alias("_N"), F.explode(grid_values).alias("_s")).select(
+        "n", "tp", "_N", "_s.k", "_s.cost").withColumn("_p", acceptance(F.col("cost"), F.col("k")))
     gain = (F.col("tp") * F.col("_p") * income - F.col("n") * F.col("cost")) / F.col("_N")
     scored_grid = grid.withColumn("gain", gain)
     best = scored_grid.groupBy("k", "cost", "_N").agg(
@@ -119,7 +121,7 @@ def best_depth(scored: DataFrame, scenarios: DataFrame, income: float = INCOME)
 
 def campaign_depth_plan(scored: DataFrame, costs: int = 49, user_base: int = USER_BASE) -> DataFrame:
     spark = scored.sparkSession
-    scenarios = spark.createDataFrame([(k, i / 10) for k in SLOPES for i in range(1, costs + 1)], "k double, cost double")
+    scenarios = [(k, i / 10) for k in SLOPES for i in range(1, costs + 1)]
     best = best_depth(scored, scenarios)
     return best.select("k", "cost", "best_n", (F.col("best_n") / F.col("_N")).alias("best_top"), "gain_per_user",
                        (F.col("gain_per_user") * user_base).alias("total_gain"))
@@ -129,8 +131,7 @@ def best_campaign_offer(scored: DataFrame, max_cost_cents: int = 200, user_base:
     """Per slope, the (cost, n) with the highest gain; ties to the smaller
     cost, then the smaller n."""
     spark = scored.sparkSession
-    scenarios = spark.createDataFrame([(k, i / 100) for k in SLOPES for i in range(0, max_cost_cents + 1)],
-                                      "k double, cost double")
+    scenarios = [(k, i / 100) for k in SLOPES for i in range(0, max_cost_cents + 1)]
     best = best_depth(scored, scenarios)
     per_k = best.groupBy("k").agg(F.max(F.struct(F.col("gain_per_user"), (-F.col("cost")).alias("nc"),
                                                  (-F.col("best_n")).alias("nn"))).alias("_b"))
@@ -147,8 +148,8 @@ def auc_sensitivity(scored: DataFrame, limit: int = 400) -> DataFrame:
     contributions. Only the first ``limit`` negatives are ever read.
     """
     levels = score_levels(scored)
-    totals = levels.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_Q"),
-                        F.sum(F.col("neg") * (F.col("pos_above") + 0.5 * F.col("pos"))).alias("_S"))
+    totals = levels.agg(F.struct(F.sum("pos").alias("P"), F.sum("neg").alias("Q"),
+                                 F.sum(F.col("neg") * (F.col("pos_above") + 0.5 * F.col("pos"))).alias("S"))).scalar()
     top_neg = scored.where(F.col("y_true") != 1).orderBy(F.col("proba").desc(), F.col("id").asc()).limit(limit)
     contrib = top_neg.join(F.broadcast(levels.select("proba", "pos", "pos_above")), "proba").select(
         "proba", "id", (F.col("pos_above") + 0.5 * F.col("pos")).alias("_c"))
@@ -156,11 +157,11 @@ def auc_sensitivity(scored: DataFrame, limit: int = 400) -> DataFrame:
     w = Window.orderBy(F.col("proba").desc(), F.col("id").asc())
     removed = contrib.select(F.row_number().over(w).alias("m"), F.sum("_c").over(w).alias("_removed"))
     zero = scored.sparkSession.createDataFrame([(0, 0.0)], "m int, _removed double")
-    steps = removed.unionByName(zero).crossJoin(totals)
-    auc = F.try_divide(F.col("_S") - F.col("_removed"), F.col("_P") * (F.col("_Q") - F.col("m")))
+    steps = removed.unionByName(zero)
+    auc = F.try_divide(totals["S"] - F.col("_removed"), totals["P"] * (totals["Q"] - F.col("m")))
     with_auc = steps.select(F.col("m").cast("int").alias("m"), auc.alias("auc"))
-    base = with_auc.where(F.col("m") == 1).select(F.col("auc").alias("_a1"))
-    return with_auc.crossJoin(base).select("m", "auc", (100 * (F.col("auc") / F.col("_a1") - 1)).alias("gain_pct"))
+    base = with_auc.where(F.col("m") == 1).agg(F.max("auc")).scalar()
+    return with_auc.select("m", "auc", (100 * (F.col("auc") / base - 1)).alias("gain_pct"))
 
 
 # Bootstrap of the median score gap ------------------------------------------------------------
@@ -205,13 +206,13 @@ def bootstrap_median_gap(scored: DataFrame, reps: int = 1000, seed: int = 42, bl
                      .alias("diff"))
     levels = arms.groupBy("arm", "value").agg(F.count("*").alias("cnt"))
     per_block = math.ceil(reps / blocks)
-    block_ids = scored.sparkSession.range(blocks).select(F.col("id").cast("int").alias("block"))
-    medians = levels.crossJoin(F.broadcast(block_ids)).groupBy("arm", "block").applyInPandas(
+    blocked = levels.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    medians = blocked.groupBy("arm", "block").applyInPandas(
         _resample_medians(seed, per_block), "arm int, rep long, median double").where(F.col("rep") < reps)
     gaps = (medians.where(F.col("arm") == 1).alias("a").join(medians.where(F.col("arm") == 0).alias("b"), "rep")
             .select((F.col("a.median") - F.col("b.median")).alias("g")))
-    bounds = gaps.agg(F.percentile("g", 0.025).alias("lo"), F.percentile("g", 0.975).alias("hi"))
-    return diff.crossJoin(bounds)
+    bounds = gaps.agg(F.struct(F.percentile("g", 0.025).alias("lo"), F.percentile("g", 0.975).alias("hi"))).scalar()
+    return diff.select("diff", bounds["lo"].alias("lo"), bounds["hi"].alias("hi"))
 
 
 # Jobs over a folder of raw tables ---------------------------------------------------------------

@@ -21,6 +21,8 @@ from tidemark.sources.tables import ALLOYS, FINAL_ELEMENTS, LADLE_ELEMENTS, SCHE
 
 # Defect rate above which a melt is high risk.
 RISK_CUT = 0.15
+# Largest number of group values attached as a literal list to a histogram grid.
+MAX_GRID_GROUPS = 10_000
 # Tukey fence multiplier.
 FENCE_K = 1.5
 # Elements whose recovery from ferro-alloys is measured.
@@ -110,11 +112,15 @@ def histogram_table(melts: DataFrame, columns: list[str] = FINAL_ELEMENTS, by: s
         F.least(F.floor((F.col("value") - F.col("_lo")) / w) + 1, F.lit(bins))).cast("int")
     counts = long.join(F.broadcast(ranges), "column").groupBy("column", by, b.alias("bin")).agg(
         F.count("*").alias("count"))
-    groups = melts.select(by).distinct()
-    spark = melts.sparkSession
-    bin_ids = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    # The grid is columns x groups x bins: dimension-sized.
-    grid = ranges.crossJoin(groups).crossJoin(F.broadcast(bin_ids))
+    # The grid is columns x groups x bins. Every group of the table is listed
+    # for every column; the group values (a checked, bounded list) are
+    # attached as a literal array and expanded with the bin numbers.
+    found = [r[0] for r in melts.select(by).distinct().limit(MAX_GRID_GROUPS + 1).collect()]
+    if len(found) <= MAX_GRID_GROUPS:
+        grid = ranges.withColumn(by, F.explode(F.array(*[F.lit(v) for v in found])))
+    else:
+        grid = ranges.join(melts.select(by).distinct(), how="cross")
+    grid = grid.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     out = grid.join(counts, ["column", by, "bin"], "left")
     return out.select("column", by, "bin", (F.col("_lo") + (F.col("bin") - 1) * w).alias("bin_lo"),
                       (F.col("_lo") + F.col("bin") * w).alias("bin_hi"),
@@ -127,15 +133,19 @@ def density_table(melts: DataFrame, column: str = "S", by: str = "furnace", poin
     once with a weight, so the grid meets distinct values, not rows."""
     vals = melts.select(by, F.col(column).alias("v")).where(F.col("v").isNotNull())
     stats = vals.groupBy(by).agg(F.count("*").alias("_n"), F.stddev_samp("v").alias("_s")).where(F.col("_n") >= 2)
-    bounds = vals.agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"))
-    spark = melts.sparkSession
-    grid = spark.range(points).select(F.col("id").cast("int").alias("grid_index")).crossJoin(bounds).select(
-        "grid_index", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("grid_index") / (points - 1)).alias("x"))
+    bounds = vals.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).first()
+    lo, hi = bounds[0]["lo"], bounds[0]["hi"]
+    if lo is None:
+        lo = hi = 0.0
+    grid_x = F.array(*[F.struct(F.lit(i).alias("grid_index"),
+                                F.lit(float(lo + (hi - lo) * i / (points - 1))).alias("x")) for i in range(points)])
     levels = vals.groupBy(by, "v").agg(F.count("*").alias("_c")).join(
         F.broadcast(stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n"), -0.2))), by)
     z = (F.col("x") - F.col("v")) / F.col("_h")
     kern = F.col("_c") * F.exp(-z * z / 2) / (F.col("_h") * math.sqrt(2 * math.pi))
-    dens = levels.crossJoin(F.broadcast(grid)).groupBy(by, "grid_index", "x").agg(
+    # Each distinct value meets every grid point: the kernel sum needs all of them.
+    dens = levels.withColumn("_g", F.explode(grid_x)).select("*", "_g.grid_index", "_g.x").groupBy(
+        by, "grid_index", "x").agg(
         (F.sum(kern) / F.first("_n")).alias("density"))
     return dens.select(by, "grid_index", "x", "density")
 
@@ -163,9 +173,8 @@ def group_mean_interval(melts: DataFrame, by: str = "furnace", reps: int = 1000,
     """
     rates = melts.select("melt_id", by, defect_rate(melts).alias("v")).where(F.col("v").isNotNull())
     exact = rates.groupBy(by).agg(F.count("*").alias("n"), F.avg("v").alias("mean"))
-    spark = melts.sparkSession
-    rep_ids = spark.range(reps).select(F.col("id").alias("rep"))
-    weighted = rates.crossJoin(F.broadcast(rep_ids)).withColumn("_w", poisson1(uniform(seed, "melt_id", "rep")))
+    reps_of = F.explode(F.sequence(F.lit(0), F.lit(reps - 1)).cast("array<bigint>")).alias("rep")
+    weighted = rates.select("*", reps_of).withColumn("_w", poisson1(uniform(seed, "melt_id", "rep")))
     means = weighted.where(F.col("_w") > 0).groupBy(by, "rep").agg(
         (F.sum(F.col("_w") * F.col("v")) / F.sum("_w")).alias("_m"))
     bounds = means.groupBy(by).agg(F.percentile("_m", [0.025, 0.975]).alias("_b"))
