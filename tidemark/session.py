@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -41,9 +42,35 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) in (None, ""):
             spark.conf.set(key, value)
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers, as ``--py-files``
+    would: its modules are zipped once per Spark application and added with
+    ``addPyFile``, which copies the archive to every executor. Pandas UDFs
+    and ``applyInPandas`` functions defined here then run on executors where
+    the package is not installed."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(here)
+    archive = os.path.join(tempfile.mkdtemp(prefix="tidemark-pkg-"), "tidemark.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for dirpath, _, files in os.walk(here):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a local one only when
     the session names none (single-machine runs and tests)."""
