@@ -132,6 +132,8 @@ def helmert_arrays(train: DataFrame, df: DataFrame, text: list[str]) -> tuple[Da
     """Helmert codes of each text column as an array column ``<c>_helmert``
     (levels fitted on ``train``, null as 'missing', unseen levels all zero)
     and the feature names in order."""
+    if not text:
+        return df, []
     idx = churn.level_index(train, text).cache()
     sizes = {r["column"]: r["K"] for r in idx.select("column", "K").distinct().collect()}
     names, out = [], df
@@ -162,6 +164,8 @@ def select_by_l1(spark: SparkSession, root: str, strength: float = L1_STRENGTH)
     rows, helmert_names = helmert_arrays(data.train, rows, data.text)
     parts = [F.array(*[F.col(c).cast("double") for c in num_names])] if num_names else []
     parts += [F.col(f"{c}_helmert") for c in data.text if f"{c}_helmert" in rows.columns]
+    if not parts:
+        return spark.createDataFrame([], "feature string, coefficient double")
     vec = array_to_vector(F.concat(*parts)) if len(parts) > 1 else array_to_vector(parts[0])
     train = right_size(rows.select("label", vec.alias("features")))
     model = LogisticRegression(labelCol="label", regParam=strength, elasticNetParam=1.0, maxIter=200,
