@@ -89,18 +89,17 @@ def _literal_struct(row, struct_type: T.StructType) -> Column:
     ])
 
 
-def bucketize(df: DataFrame, order: Sequence[OrderSpec], rows_per_bucket: int = 1_000_000,
-              seed: int = 17) -> DataFrame:
-    """Add the packed sort key and a range bucket; buckets follow the order."""
+def _bucketize(df: DataFrame, order: Sequence[OrderSpec], rows_per_bucket: int = 1_000_000,
+               seed: int = 17) -> tuple[DataFrame, int]:
     keyed = df.withColumn(_KEY, sort_key(df, order))
     n = keyed.count()
     n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
     if n_buckets == 1:
-        return keyed.withColumn(_BUCKET, F.lit(0))
+        return keyed.withColumn(_BUCKET, F.lit(0)), 1
     fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / max(1, n))
     sample = keyed.select(_KEY).sample(False, fraction, seed=seed).orderBy(_KEY).collect()
     if not sample:
-        return keyed.withColumn(_BUCKET, F.lit(0))
+        return keyed.withColumn(_BUCKET, F.lit(0)), 1
     struct_type = keyed.schema[_KEY].dataType
     picks = []
     for i in range(1, n_buckets):
@@ -108,7 +107,13 @@ def bucketize(df: DataFrame, order: Sequence[OrderSpec], rows_per_bucket: int =
         if not picks or tuple(row) != tuple(picks[-1]):
             picks.append(row)
     bounds = [_literal_struct(r, struct_type) for r in picks]
-    return keyed.withColumn(_BUCKET, _bucket_expr(F.col(_KEY), bounds))
+    return keyed.withColumn(_BUCKET, _bucket_expr(F.col(_KEY), bounds)), len(picks) + 1
+
+
+def bucketize(df: DataFrame, order: Sequence[OrderSpec], rows_per_bucket: int = 1_000_000,
+              seed: int = 17) -> DataFrame:
+    """Add the packed sort key and a range bucket; buckets follow the order."""
+    return _bucketize(df, order, rows_per_bucket, seed)[0]
 
 
 def global_ordinal(df: DataFrame, order: Sequence[OrderSpec], name: str = "ordinal",
@@ -120,7 +125,7 @@ def global_ordinal(df: DataFrame, order: Sequence[OrderSpec], name: str = "ordin
     ``sums`` maps output names to the expressions to accumulate.
     """
     sums = {k: (F.col(v) if isinstance(v, str) else v) for k, v in (sums or {}).items()}
-    keyed = bucketize(df, order, rows_per_bucket)
+    keyed, n_buckets = _bucketize(df, order, rows_per_bucket)
     for out, expr in sums.items():
         keyed = keyed.withColumn(f"_tm_v_{out}", expr)
     w = Window.partitionBy(_BUCKET).orderBy(_KEY)
@@ -128,6 +133,13 @@ def global_ordinal(df: DataFrame, order: Sequence[OrderSpec], name: str = "ordin
     local = keyed.withColumn(_LOCAL, F.row_number().over(w))
     for out in sums:
         local = local.withColumn(f"_tm_r_{out}", F.sum(f"_tm_v_{out}").over(w_run))
+    if n_buckets == 1:
+        # One bucket holds every row: the local numbers are the global ones.
+        out_df = local.withColumn(name, F.col(_LOCAL).cast("long"))
+        for out in sums:
+            out_df = out_df.withColumn(out, F.col(f"_tm_r_{out}"))
+        keep = {_KEY, _BUCKET, name, *sums}
+        return out_df.drop(*[c for c in out_df.columns if c.startswith("_tm_") and c not in keep])
     stats = local.groupBy(_BUCKET).agg(
         F.max(_LOCAL).alias("_tm_cnt"),
         *[F.sum(f"_tm_v_{out}").alias(f"_tm_t_{out}") for out in sums],
@@ -155,11 +167,14 @@ def with_previous(df: DataFrame, order: Sequence[OrderSpec], cols: Sequence[str]
                   prefix: str = "prev_", rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add the previous row's ``cols`` in the whole-table ``order`` (null on
     the first row), as ``lag`` over an unpartitioned window would."""
-    keyed = bucketize(df, order, rows_per_bucket)
+    keyed, n_buckets = _bucketize(df, order, rows_per_bucket)
     w = Window.partitionBy(_BUCKET).orderBy(_KEY)
     local = keyed
     for c in cols:
         local = local.withColumn(f"{prefix}{c}", F.lag(c).over(w))
+    if n_buckets == 1:
+        # One bucket holds every row: there is no earlier bucket to carry from.
+        return drop_internal(local)
     local = local.withColumn(_LOCAL, F.row_number().over(w))
     # Last row of each non-empty bucket, carried to the next non-empty bucket.
     last = local.groupBy(_BUCKET).agg(
