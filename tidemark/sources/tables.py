@@ -87,7 +87,12 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; declared tables use their schema."""
+    """Read ``<root>/<name>.parquet``; declared tables use their schema.
+
+    Every job reads through here, so this is also where the package is made
+    available to the Python workers (once per application)."""
+    from tidemark.session import ship_package
+    ship_package(spark)
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = SCHEMAS.get(name)
     reader = spark.read
