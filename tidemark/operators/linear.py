@@ -157,11 +157,15 @@ def logit(df: DataFrame, terms: Sequence[str], target: str, weight: Column | Non
     """Maximum-likelihood logistic regression of a 0/1 target by IRLS."""
     x = design(terms)
     y = F.col(target).cast("double")
-    beta = np.zeros(len(x))
     data = df.select(*[c.alias(f"_x{i}") for i, c in enumerate(x)], y.alias("_y"),
                      (weight if weight is not None else F.lit(1.0)).alias("_w"))
     data = right_size(data)
     xs, ys, ws = [F.col(f"_x{i}") for i in range(len(x))], F.col("_y"), F.col("_w")
+    # Start from the intercept-only fit: the log-odds of the weighted mean outcome.
+    sy, sw = data.agg(F.sum(ws * ys), F.sum(ws)).first()
+    ybar = min(max((sy or 0.0) / (sw or 1.0), 1e-6), 1 - 1e-6)
+    beta = np.zeros(len(x))
+    beta[0] = math.log(ybar / (1 - ybar))
     converged, it = False, 0
     for it in range(1, max_iter + 1):
         w, z = _irls_columns(xs, ys, beta, ws)
