@@ -234,3 +234,15 @@ def test_complete_sets_left(spark):
     utv2 = spark.createDataFrame([(1, "r"), (2, "g"), (3, "b"), (5, "r"), (6, "g")], "v_id long, v_color string")
     utb2 = spark.createDataFrame([(3, 0)], "b_v_id long, b_vol int")
     assert painting.complete_sets_left(utv2, utb2).first().Qty == 1
+
+
+def test_mirrored_prefix_across_buckets(spark):
+    rows = [(1, i) for i in range(1, 40)] + [(2, i) for i in (100, 7, 55)] + [(1, 5)]
+    df = spark.createDataFrame(rows, "id_comp long, trip_no long")
+    got = {(r.id_comp, r.trip_no): r.hill for r in itineraries.mirrored_prefix(df, rows_per_bucket=4).collect()}
+    for comp in (1, 2):
+        ids = sorted({t for c, t in rows if c == comp})
+        for k, t in enumerate(ids):
+            up = "".join(str(x) for x in ids[:k + 1])
+            down = "".join(str(x) for x in reversed(ids[:k]))
+            assert got[(comp, t)] == up + down

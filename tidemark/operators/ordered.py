@@ -33,6 +33,8 @@ OrderSpec = str | tuple[str, bool]
 _KEY = "_tm_key"
 _BUCKET = "_tm_bucket"
 _LOCAL = "_tm_local"
+# Name of the range-bucket column that ``bucketize`` and ``global_ordinal`` add.
+BUCKET = _BUCKET
 
 # Upper bound on buckets: the broadcast offset table and the CASE tree stay small.
 MAX_BUCKETS = 2048
