@@ -445,3 +445,19 @@ def grid_search_job(spark, root):
 
 def random_search_job(spark, root):
     return random_search(spark, root)
+
+
+def feature_store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the prepared churn training matrix (vector plus slot names) to
+    the checkpoint folder, read it back and return its non-zero slots by
+    name: the feature store other jobs read instead of re-preparing."""
+    from tidemark.sources.features import named_slots, read_feature_matrix, write_feature_matrix
+    x = prepared_churn_features(spark, root)
+    path = model_path(spark, "churn_features")
+    write_feature_matrix(x.select("record_id", "label", "features"), path)
+    x.unpersist()
+    return named_slots(read_feature_matrix(spark, path), "record_id")
+
+
+def feature_store_roundtrip_job(spark, root):
+    return feature_store_roundtrip(spark, root)
