@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.distributions import norm_ppf_udf, norm_sf_udf, t_sf2_udf
 from tidemark.functions.random import poisson1, uniform
 from tidemark.operators.ordered import global_ordinal, ordinal_within
+from tidemark.session import materialize
 from tidemark.sources.tables import ALLOYS, FINAL_ELEMENTS, LADLE_ELEMENTS, SCHEMAS, STAGE_ELEMENTS, read_table
 
 # Defect rate above which a melt is high risk.
@@ -366,7 +367,8 @@ def furnace_sample_comparison(melts: DataFrame, elements: list[str] = LADLE_ELEM
                                 F.when(both, F.col(f"{e}_3")).alias("value")))
         structs.append(F.struct(F.lit(e).alias("feature"), F.lit(0).alias("arm"),
                                 F.when(both, F.col(e)).alias("value")))
-    long = melts.select("melt_id", "furnace", F.inline(F.array(*structs))).where(F.col("value").isNotNull())
+    # Every test below reads this long table: it is written once, not rebuilt per test.
+    long = materialize(melts.select("melt_id", "furnace", F.inline(F.array(*structs))).where(F.col("value").isNotNull()))
     grp = ["furnace", "feature"]
     f = fences(long, [*grp, "arm"])
     outl = long.join(F.broadcast(f), [*grp, "arm"]).groupBy(*grp).agg(
