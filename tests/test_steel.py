@@ -54,7 +54,7 @@ def test_fdr_small_case(spark):
     assert got == pytest.approx({"a": 0.03, "b": 0.04, "c": 0.04})
 
 
-def _shapiro_reference(x):
+def _shapiro_numpy(x):
     """Same Royston approximation, computed directly with NumPy for a check of the Spark plan."""
     from statistics import NormalDist
     x = np.sort(x)
@@ -76,7 +76,7 @@ def test_shapiro_wilk_normal_and_skewed(spark):
     rows = [("n", float(v)) for v in normal] + [("s", float(v)) for v in skewed]
     df = spark.createDataFrame(rows, "g string, value double")
     res = {r.g: r for r in steel.shapiro_wilk(df, ["g"]).collect()}
-    assert res["n"].W == pytest.approx(_shapiro_reference(normal), rel=1e-9)
+    assert res["n"].W == pytest.approx(_shapiro_numpy(normal), rel=1e-9)
     assert res["n"].p_value > 0.05 and res["s"].p_value < 1e-6
 
 
