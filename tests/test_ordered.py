@@ -48,3 +48,17 @@ def test_previous_row(spark):
     want = df.select("id", F.lag("score").over(w).alias("prev_score"), F.lag("g").over(w).alias("prev_g"))
     assert {r.id: (r.prev_score, r.prev_g) for r in got.select("id", "prev_score", "prev_g").collect()} == \
         {r.id: (r.prev_score, r.prev_g) for r in want.collect()}
+
+
+def test_single_and_many_buckets_agree(spark):
+    from tidemark.operators.ordered import drop_internal, global_ordinal, with_previous
+    rows = [(i % 7, i, float(i % 3)) for i in range(60)] + [(None, 99, 1.0)]
+    df = spark.createDataFrame(rows, "g long, o long, v double")
+
+    def run(per_bucket):
+        ranked = drop_internal(global_ordinal(df, ["g", "o"], name="n", sums={"s": "v"}, rows_per_bucket=per_bucket))
+        prev = with_previous(df, ["g", "o"], ["o"], rows_per_bucket=per_bucket)
+        return (sorted((r.g, r.o, r.n, r.s) for r in ranked.collect()),
+                sorted((r.o, r.prev_o) for r in prev.collect()))
+
+    assert run(1_000_000) == run(5)
