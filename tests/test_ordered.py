@@ -58,7 +58,9 @@ def test_single_and_many_buckets_agree(spark):
     def run(per_bucket):
         ranked = drop_internal(global_ordinal(df, ["g", "o"], name="n", sums={"s": "v"}, rows_per_bucket=per_bucket))
         prev = with_previous(df, ["g", "o"], ["o"], rows_per_bucket=per_bucket)
-        return (sorted((r.g, r.o, r.n, r.s) for r in ranked.collect()),
-                sorted((r.o, r.prev_o) for r in prev.collect()))
+        def key(t):
+            return tuple((x is None, x if x is not None else 0) for x in t)
+        return (sorted(((r.g, r.o, r.n, r.s) for r in ranked.collect()), key=key),
+                sorted(((r.o, r.prev_o) for r in prev.collect()), key=key))
 
     assert run(1_000_000) == run(5)
