@@ -114,14 +114,16 @@ def churn_model(spark: SparkSession, root: str, folds: int = churn.FOLDS) -> Dat
     return scored.select("record_id", proba.alias("proba"), (proba > 0.5).cast("int").alias("predicted"))
 
 
-def boosted_trees_fit(spark: SparkSession, root: str, max_iter: int = 100) -> DataFrame:
+def boosted_trees_fit(spark: SparkSession, root: str, max_iter: int = 200, max_depth: int = 2) -> DataFrame:
     """Class-weighted gradient-boosted trees with early stopping on training
-    fold 0; scores the test rows."""
+    fold 0; scores the test rows. Shallow trees: with deeper ones the small
+    validation fold stops boosting after a tree or two."""
     data = ChurnData(spark, root)
     stages = churn_preparation(data.numeric, data.text, one_hot=False)
     train = right_size(_fill_text(data.train, data.text).withColumn("is_val", F.col("fold") == 0))
     gbt = GBTClassifier(labelCol="label", weightCol="weight", validationIndicatorCol="is_val",
-                        maxIter=max_iter, maxDepth=4, stepSize=0.1, validationTol=0.001, maxBins=64, seed=SEED)
+                        maxIter=max_iter, maxDepth=max_depth, stepSize=0.1, validationTol=0.001, maxBins=64,
+                        seed=SEED)
     model = Pipeline(stages=stages + [gbt]).fit(train)
     train.unpersist()
     scored = model.transform(_fill_text(data.test, data.text))
