@@ -29,6 +29,8 @@ from tidemark.sources.tables import read_table
 
 SEED = 42
 L1_STRENGTH = 0.005
+# Solver iterations tried for the embedding classifier.
+ITERATION_CHOICES = (10, 30, 100)
 TRAIN_SHARE = 0.8
 
 
@@ -194,10 +196,23 @@ def embedding_classifier(embeddings: DataFrame, hidden: tuple[int, ...] = (256,
         "vec_id", array_to_vector(F.col("embedding").cast("array<double>")).alias("features"),
         (F.col("label") == positive_label).cast("double").alias("target"),
         ((uniform(seed, "vec_id") < train_share) & F.col("label").isNotNull()).alias("is_train"))
-    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="target", layers=[dim, *hidden, 2],
-                                         maxIter=200, seed=seed, blockSize=128)
-    model = mlp.fit(right_size(usable.where("is_train")))
+    train = right_size(usable.where("is_train").withColumn("_val", uniform(seed + 1, "vec_id") < 0.2))
     proba = churn_1()
+
+    def fit(rows: DataFrame, iters: int):
+        return MultilayerPerceptronClassifier(featuresCol="features", labelCol="target", layers=[dim, *hidden, 2],
+                                              maxIter=iters, seed=seed, blockSize=128).fit(rows)
+
+    # Spark's perceptron has no weight penalty, so the number of solver
+    # iterations is chosen by accuracy on a seeded validation share of the
+    # training rows (ties to fewer iterations), then refitted on all of them.
+    def val_accuracy(iters: int) -> float:
+        scored = fit(train.where(~F.col("_val")), iters).transform(train.where("_val"))
+        return scored.agg(F.avg(((proba > 0.5).cast("double") == F.col("target")).cast("double"))).first()[0] or 0.0
+
+    best_iters = max(ITERATION_CHOICES, key=lambda it: (val_accuracy(it), -it))
+    model = fit(train, best_iters)
+    train.unpersist()
     scored = model.transform(usable).select("vec_id", proba.alias("proba"),
                                             (proba > 0.5).cast("int").alias("predicted"))
     missing = rows.where(~F.col("_ok")).select("vec_id", F.lit(None).cast("double").alias("proba"),
