@@ -41,3 +41,18 @@ def map_arrow(df: DataFrame, rows: Callable[[Iterator[pa.RecordBatch]], Iterator
 def bucket_of(doc_id: Column, buckets: int) -> Column:
     """Fold of a row: the CRC-32 of its id as text, modulo ``buckets`` (null ids: fold of the empty text)."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % buckets
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column, limit: int,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Texts and 0/1 labels of at most ``limit`` labelled documents: ``text``, ``label``.
+
+    The rows with the smallest hash of their id are taken, so a rerun takes the
+    same. Their ids are broadcast, which ``limit`` bounds, and the texts are
+    picked in the scan. An id labelled twice counts once, with its higher label.
+    """
+    picked = labels.where(learn_from & F.col(label).isNotNull() & F.col("doc_id").isNotNull()) \
+        .groupBy("doc_id").agg(F.max(label).alias("_label")) \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).withColumnRenamed("doc_id", "_id")
+    return docs.join(F.broadcast(picked), F.col(id_col) == F.col("_id")) \
+        .select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col("_label").cast("int").alias("label"))
