@@ -227,6 +227,16 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The document with the smallest id of each group, with all its columns.
+
+    Documents without words stay. Rows that repeat an id share its fate.
+    """
+    groups = group_near_duplicates(docs)
+    gone = written(groups.where("NOT kept AND n_shingles > 0").select(F.col("doc_id").alias("_id")).distinct())
+    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+
+
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near duplicates over all ``documents``."""
     return group_near_duplicates(read_parquet(spark, root, "documents"))
