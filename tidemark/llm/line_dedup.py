@@ -1,15 +1,15 @@
 """Lines that repeat across a corpus, exactly or with small changes.
 
 Lines are compared in lower case with white-space runs as one space, as sets
-of eight-character shingles. Equal lines are counted first, and only distinct
-lines go on. A line's signature is its five smallest shingle hashes; every two
-of them form a band. Lines at the limit of 80 % similarity share a band with a
-chance of over 99 %.
+of eight-character shingles. Equal lines are counted first, by digest, and only
+distinct lines go on. A line's signature is its smallest shingle hashes; every
+two of the first four form a band. Two lines at the limit of 80 % similarity
+share a band with a chance of 97 %, at 90 % with one of 99.6 %.
 
-Lines of a band are compared with the band's first lines on their full shingle
-sets. What is then still in different components of a band is compared too,
-so a component's lines never meet each other pair by pair. Of every component
-of similar lines the first one in the corpus stays.
+The lines of a band are compared with three of them, its heads, never with
+each other pair by pair. Pairs with similar signatures are verified on their
+full shingle sets; only their texts are fetched for it. Of every connected
+component of similar lines the first one in the corpus stays.
 
 All steps are DataFrame operations on JVM functions.
 """
@@ -25,7 +25,8 @@ from tidemark.llm.common import SPACE_RUN, read_parquet, written
 from tidemark.llm.components import connected
 
 SHINGLE_CHARS = 8
-SIGNATURE = 5
+# Smallest hashes kept of a line, how many of them form bands, and how many two similar lines share at least.
+SIGNATURE, BANDED, SHARED = 8, 4, 4
 SIMILARITY = 0.8
 # Shorter lines are ordinary phrases, headings or list marks, whose repetition says nothing.
 MIN_CHARS = 30
@@ -38,56 +39,51 @@ def shingle_hashes(line: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
 
 
+def _normal(line: Column) -> Column:
+    return F.lower(F.trim(F.regexp_replace(line, SPACE_RUN, " ")))
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Long lines with their place: doc_id, text_hash, line (from 0), norm, key."""
+    """Long lines: norm, key (digest of norm), place (null ids last, doc_id, text_hash, line from 0)."""
     found = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
                         F.posexplode(F.split(F.coalesce(text_col, F.lit("")), "\n")).alias("line", "norm"))
-    return found.withColumn("norm", F.lower(F.trim(F.regexp_replace("norm", SPACE_RUN, " ")))) \
-        .where(F.length("norm") >= MIN_CHARS).withColumn("key", F.md5("norm"))
-
-
-def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
-    side = lambda c: lines.select(F.col("id").alias(c), F.col("norm").alias(f"{c}_norm"))
-    common = F.size(F.array_intersect(shingle_hashes(F.col("a_norm")), shingle_hashes(F.col("b_norm"))))
-    return pairs.join(side("a"), "a").join(side("b"), "b").join(
-        lines.select(F.col("id").alias("a"), F.col("n").alias("n_a")), "a").join(
-        lines.select(F.col("id").alias("b"), F.col("n").alias("n_b")), "b") \
-        .where(common >= SIMILARITY * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
-
+    return found.withColumn("norm", _normal(F.col("norm"))).where(F.length("norm") >= MIN_CHARS).select(
+        "norm", F.unhex(F.md5("norm")).alias("key"),
+        F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "line").alias("place"))
 
-def _alike(a: str, b: str) -> Column:
-    """Whether two set sizes allow the similarity."""
-    return F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
-
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Components (``node``, ``component``) of similar lines. ``lines``: id, norm, n, low (signature)."""
-    low = [F.get("low", F.lit(i)) for i in range(SIGNATURE)]
-    bands = lines.select("id", "n", F.explode(F.array(*[
-        F.when(low[j].isNotNull(), F.xxhash64(low[i], low[j])) for i, j in combinations(range(SIGNATURE), 2)])).alias("band")) \
+def _candidates(lines: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of a band's line and one of its heads."""
+    low = [F.get("low", F.lit(i)) for i in range(BANDED)]
+    bands = lines.select("id", F.explode(F.array(*[
+        F.when(low[j].isNotNull(), F.xxhash64(low[i], low[j])) for i, j in combinations(range(BANDED), 2)])).alias("band")) \
         .where("band IS NOT NULL")
-    # Two heads for every band: its first line, and the first by a hash that differs from band to band.
-    heads = bands.groupBy("band").agg(
-        F.min(F.struct("id", "n")).alias("h0"), F.min(F.struct(F.xxhash64("id", "band"), "id", "n")).alias("h1"),
-        F.count("*").alias("size")).where("size > 1").drop("size")
-    met = written(bands.join(written(heads), "band"))
-    star = met.select("id", "n", F.explode(F.array(F.struct("h0.id", "h0.n"), F.struct("h1.id", "h1.n"))).alias("h")) \
-        .where((F.col("id") != F.col("h.id")) & _alike("n", "h.n")) \
-        .select(F.greatest("id", "h.id").alias("a"), F.least("id", "h.id").alias("b")).distinct()
-    links = written(_verified(star, lines))
-    found = connected(links)
-    # Bands that still hold lines of several components: those lines meet once more, across components only.
-    placed = written(met.select("id", "n", "band").join(found, F.col("id") == F.col("node"), "left")
-                     .select("band", "id", "n", F.coalesce("component", "id").alias("component")))
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
-        .where("x != y").select("band")
-    rest = written(placed.join(written(open_bands), "band"))
-    other = rest.select("band", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    crossed = rest.join(other, "band").where((F.col("component") > F.col("other")) & _alike("n", "m")) \
-        .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct() \
-        .join(star, ["a", "b"], "left_anti")
-    return connected(links.unionByName(_verified(written(crossed), lines)))
+    mixed = F.struct(F.xxhash64("id", "band"), "id")
+    heads = bands.groupBy("band").agg(F.min("id").alias("h0"), F.max("id").alias("h1"), F.min(mixed)["id"].alias("h2")) \
+        .where("h0 != h1")
+    return bands.join(written(heads), "band").select("id", F.explode(F.array("h0", "h1", "h2")).alias("head")) \
+        .where("id != head").select(F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b")).distinct()
+
+
+def similar_lines(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Components (``node``, ``component``) of similar lines. ``lines``: id, place, n (set size), low (signature)."""
+    pairs = written(_candidates(lines))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    known = written(lines.select("id", "place", "n", "low").join(ends, "id"))
+    side = lambda c, *columns: known.select(F.col("id").alias(c), *[F.col(x).alias(f"{c}_{x}") for x in columns])
+    likely = written(pairs.join(side("a", "n", "low"), "a").join(side("b", "n", "low"), "b").where(
+        (F.least("a_n", "b_n") >= SIMILARITY * F.greatest("a_n", "b_n"))
+        & (F.size(F.array_intersect("a_low", "b_low")) >= F.least(F.lit(SHARED), F.size("a_low") - 1))).select("a", "b", "a_n", "b_n"))
+    wanted = written(known.join(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id")
+                     .select("id", F.col("place.doc_id").alias("_id"), F.col("place.text_hash").alias("_hash"), "place.line"))
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("_own"))
+    # Rows that repeat an id and its text hold the same line.
+    found = written(texts.join(wanted, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash")))
+                    .select("id", _normal(F.get(F.split("_text", "\n"), F.col("line"))).alias("norm")).dropDuplicates(["id"]))
+    text = lambda c: found.select(F.col("id").alias(c), F.col("norm").alias(f"{c}_norm"))
+    common = F.size(F.array_intersect(shingle_hashes(F.col("a_norm")), shingle_hashes(F.col("b_norm"))))
+    return connected(likely.join(text("a"), "a").join(text("b"), "b").withColumn("common", common)
+                     .where(F.col("common") >= SIMILARITY * (F.col("a_n") + F.col("b_n") - F.col("common"))))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -98,15 +94,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     never reported. Null and empty texts have none. Rows that repeat an id and
     its text count as one document. Other columns are ignored.
     """
-    places = _lines(docs, id_col, text_col).withColumn(
-        "place", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "line"))
-    distinct = places.groupBy("key").agg(
-        F.first("norm").alias("norm"), F.min("place").alias("place"), F.count("*").alias("uses")) \
-        .withColumn("low", shingle_hashes(F.col("norm")))
-    lines = written(distinct.select(
-        F.monotonically_increasing_id().alias("id"), "key", "norm", "place", "uses", F.size("low").alias("n"),
-        F.slice("low", 1, SIGNATURE).alias("low")))
-    found = similar_lines(lines)
+    places = _lines(docs, id_col, text_col)
+    hashes = places.select("key", "place", shingle_hashes(F.col("norm")).alias("hashes")) \
+        .select("key", "place", F.size("hashes").alias("n"), F.slice("hashes", 1, SIGNATURE).alias("low"))
+    distinct = hashes.groupBy("key").agg(
+        F.min("place").alias("place"), F.count("*").alias("uses"), F.first("n").alias("n"), F.first("low").alias("low"))
+    lines = written(distinct.withColumn("id", F.monotonically_increasing_id()))
+    found = similar_lines(lines, docs, id_col, text_col)
     known = lines.select("id", "key", "place", "uses").join(found, F.col("id") == F.col("node"), "left") \
         .withColumn("component", F.coalesce("component", "id"))
     groups = known.groupBy("component").agg(F.min("place").alias("keep"), F.sum("uses").alias("total")).where("total > 1")
