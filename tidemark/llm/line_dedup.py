@@ -2,8 +2,10 @@
 
 Lines are compared in lower case with white-space runs as one space, as sets
 of eight-character shingles. Equal lines are counted first, by digest, and only
-distinct lines go on. A line's signature is its smallest shingle hashes; every
-two of the first four form a band. Two lines at the limit of 80 % similarity
+distinct lines go on. A line's signature is its smallest shingle hashes, taken
+over the shingles that start a word or follow a character other than a to z:
+similar lines agree on these as they do on all. Every two of the first four
+form a band. Two lines at the limit of 80 % similarity
 share a band with a chance of 97 %, at 90 % with one of 99.6 %.
 
 The lines of a band are compared with three of them, its heads, never with
@@ -21,26 +23,32 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import SPACE_RUN, read_parquet, written
+from tidemark.llm.common import read_parquet, written
 from tidemark.llm.components import connected
 
 SHINGLE_CHARS = 8
 # Smallest hashes kept of a line, how many of them form bands, and how many two similar lines share at least.
 SIGNATURE, BANDED, SHARED = 8, 4, 4
 SIMILARITY = 0.8
+# Places whose shingles make up the signature.
+SIGNED = "(?<![a-z])"
 # Shorter lines are ordinary phrases, headings or list marks, whose repetition says nothing.
 MIN_CHARS = 30
 
 
-def shingle_hashes(line: Column) -> Column:
-    """Sorted hashes of the distinct shingles of a line."""
+# White space other than single spaces.
+_RUNS = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+
+
+def shingle_hashes(line: Column, after: str = "") -> Column:
+    """Sorted hashes of the distinct shingles of a line; ``after`` limits them to places behind a pattern."""
     # The look-ahead takes no characters, so that matches overlap.
-    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
+    found = F.regexp_extract_all(line, F.lit(f"(?s){after}(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
     return F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
 
 
 def _normal(line: Column) -> Column:
-    return F.lower(F.trim(F.regexp_replace(line, SPACE_RUN, " ")))
+    return F.lower(F.trim(F.regexp_replace(line, _RUNS, " ")))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -66,14 +74,14 @@ def _candidates(lines: DataFrame) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Components (``node``, ``component``) of similar lines. ``lines``: id, place, n (set size), low (signature)."""
+    """Components (``node``, ``component``) of similar lines. ``lines``: id, place, low (signature)."""
     pairs = written(_candidates(lines))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    known = written(lines.select("id", "place", "n", "low").join(ends, "id"))
+    known = written(lines.select("id", "place", "low").join(ends, "id"))
     side = lambda c, *columns: known.select(F.col("id").alias(c), *[F.col(x).alias(f"{c}_{x}") for x in columns])
-    likely = written(pairs.join(side("a", "n", "low"), "a").join(side("b", "n", "low"), "b").where(
-        (F.least("a_n", "b_n") >= SIMILARITY * F.greatest("a_n", "b_n"))
-        & (F.size(F.array_intersect("a_low", "b_low")) >= F.least(F.lit(SHARED), F.size("a_low") - 1))).select("a", "b", "a_n", "b_n"))
+    likely = written(pairs.join(side("a", "low"), "a").join(side("b", "low"), "b").where(
+        F.size(F.array_intersect("a_low", "b_low")) >= F.least(F.lit(SHARED), F.size("a_low") - 1, F.size("b_low") - 1))
+        .select("a", "b"))
     wanted = written(known.join(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id")
                      .select("id", F.col("place.doc_id").alias("_id"), F.col("place.text_hash").alias("_hash"), "place.line"))
     texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("_own"))
@@ -81,9 +89,11 @@ def similar_lines(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str)
     found = written(texts.join(wanted, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash")))
                     .select("id", _normal(F.get(F.split("_text", "\n"), F.col("line"))).alias("norm")).dropDuplicates(["id"]))
     text = lambda c: found.select(F.col("id").alias(c), F.col("norm").alias(f"{c}_norm"))
-    common = F.size(F.array_intersect(shingle_hashes(F.col("a_norm")), shingle_hashes(F.col("b_norm"))))
-    return connected(likely.join(text("a"), "a").join(text("b"), "b").withColumn("common", common)
-                     .where(F.col("common") >= SIMILARITY * (F.col("a_n") + F.col("b_n") - F.col("common"))))
+    sized = likely.join(text("a"), "a").join(text("b"), "b").select(
+        "a", "b", shingle_hashes(F.col("a_norm")).alias("x"), shingle_hashes(F.col("b_norm")).alias("y"))
+    common = F.size(F.array_intersect("x", "y"))
+    return connected(sized.select("a", "b", common.alias("common"), (F.size("x") + F.size("y")).alias("both"))
+                     .where(F.col("common") >= SIMILARITY * (F.col("both") - F.col("common"))))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -94,11 +104,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     never reported. Null and empty texts have none. Rows that repeat an id and
     its text count as one document. Other columns are ignored.
     """
-    places = _lines(docs, id_col, text_col)
-    hashes = places.select("key", "place", shingle_hashes(F.col("norm")).alias("hashes")) \
-        .select("key", "place", F.size("hashes").alias("n"), F.slice("hashes", 1, SIGNATURE).alias("low"))
-    distinct = hashes.groupBy("key").agg(
-        F.min("place").alias("place"), F.count("*").alias("uses"), F.first("n").alias("n"), F.first("low").alias("low"))
+    places = written(_lines(docs, id_col, text_col).select(
+        "key", "place", F.slice(shingle_hashes(F.col("norm"), SIGNED), 1, SIGNATURE).alias("low")))
+    distinct = places.groupBy("key").agg(
+        F.min("place").alias("place"), F.count("*").alias("uses"), F.first("low").alias("low"))
     lines = written(distinct.withColumn("id", F.monotonically_increasing_id()))
     found = similar_lines(lines, docs, id_col, text_col)
     known = lines.select("id", "key", "place", "uses").join(found, F.col("id") == F.col("node"), "left") \
