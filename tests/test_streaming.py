@@ -18,3 +18,8 @@ def test_ingest_dedups_across_files(spark, tmp_path):
     q.awaitTermination(120)
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [(1, t, 5), (2, t, 6), (3, t, 7)]
+    # A line years older than the newest one arrives later and is kept; a repeated one is not.
+    old = dt.datetime(2015, 3, 1, 9)
+    spark.createDataFrame([(9, old, 1), (2, t, 6)], schema).write.mode("append").parquet(os.path.join(src, "a"))
+    start_ingest(spark, os.path.join(src, "a"), out, ckpt, once=True).awaitTermination(120)
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [*got, (9, old, 1)]

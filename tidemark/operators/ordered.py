@@ -7,11 +7,11 @@ spread over many tasks:
 
 1. The sort key is packed into one struct whose ascending order is the
    requested order.
-2. Range boundaries are fixed once from a bounded sample of that key (the
-   sample size depends on the bucket count, not on the table size).
-3. Each row gets its bucket from a binary search written as nested ``CASE``
-   expressions, so equal keys always share a bucket and re-evaluation after a
-   lost executor gives the same bucket.
+2. Range boundaries are keys picked by their hash, so their number follows the
+   table and a rerun picks the same.
+3. Each row gets its bucket from a binary search over the array of boundaries,
+   so equal keys always share a bucket and re-evaluation after a lost executor
+   gives the same bucket.
 4. Windows run inside each bucket; the per-bucket totals (one row per bucket)
    are turned into offsets and broadcast back.
 
@@ -21,7 +21,6 @@ so a group holding a large share of the rows is still split over buckets.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,10 +35,8 @@ _LOCAL = "_tm_local"
 # Name of the range-bucket column that ``bucketize`` and ``global_ordinal`` add.
 BUCKET = _BUCKET
 
-# Upper bound on buckets: the broadcast offset table and the CASE tree stay small.
-MAX_BUCKETS = 2048
-# Sampled keys per bucket when fixing boundaries.
-SAMPLES_PER_BUCKET = 40
+# Mean distinct keys of a bucket; the largest bucket of many is about ten times the mean.
+ROWS_PER_BUCKET = 200_000
 
 
 def _normalise(order: Sequence[OrderSpec]) -> list[tuple[str, bool]]:
@@ -73,61 +70,50 @@ def sort_key(df: DataFrame, order: Sequence[OrderSpec]) -> Column:
     return F.struct(*fields)
 
 
-def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
-    """Number of boundaries <= key, by binary search over sorted ``bounds``."""
+def _bucket_expr(key: Column, bounds: list[str]) -> Column:
+    """Number of boundaries <= key, by binary search over one array of sorted ``bounds`` (SQL literals)."""
+    if not bounds:
+        return F.lit(0)
+    steps = F.expr(f"array({', '.join(str(1 << i) for i in reversed(range(len(bounds).bit_length())))})")
+    # One expression for the whole array: building it column by column would take seconds per thousand.
+    places = F.expr(f"array({', '.join(bounds)})")
+    # A step beyond the array reads null, which is no boundary below the key.
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(places, at + step - 1) <= key, at + step).otherwise(at))
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key >= bounds[mid], build(mid + 1, hi)).otherwise(build(lo, mid))
 
-    return build(0, len(bounds))
+def _literal(row, fields: list[T.StructField]) -> str:
+    """A key struct as SQL, from its fields' text."""
+    def text(value: str | None) -> str:
+        return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "named_struct(" + ", ".join(
+        f"'{f.name}', CAST({text(v)} AS {f.dataType.simpleString()})" for f, v in zip(fields, row, strict=True)) + ")"
 
 
-def _literal_struct(row, struct_type: T.StructType) -> Column:
-    return F.struct(*[
-        F.lit(row[i]).cast(field.dataType).alias(field.name) for i, field in enumerate(struct_type.fields)
-    ])
+def bucketize(df: DataFrame, order: Sequence[OrderSpec], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add the packed sort key and a range bucket; buckets follow the order.
 
-
-def _bucketize(df: DataFrame, order: Sequence[OrderSpec], rows_per_bucket: int = 1_000_000,
-               seed: int = 17) -> tuple[DataFrame, int]:
+    One in ``rows_per_bucket`` distinct keys, picked by hash, is a boundary, so
+    the number of buckets follows the table without a bound.
+    """
     keyed = df.withColumn(_KEY, sort_key(df, order))
-    n = keyed.count()
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
-    if n_buckets == 1:
-        return keyed.withColumn(_BUCKET, F.lit(0)), 1
-    fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / max(1, n))
-    sample = keyed.select(_KEY).sample(False, fraction, seed=seed).orderBy(_KEY).collect()
-    if not sample:
-        return keyed.withColumn(_BUCKET, F.lit(0)), 1
-    struct_type = keyed.schema[_KEY].dataType
-    picks = []
-    for i in range(1, n_buckets):
-        row = sample[min(len(sample) - 1, (i * len(sample)) // n_buckets)][0]
-        if not picks or tuple(row) != tuple(picks[-1]):
-            picks.append(row)
-    bounds = [_literal_struct(r, struct_type) for r in picks]
-    return keyed.withColumn(_BUCKET, _bucket_expr(F.col(_KEY), bounds)), len(picks) + 1
-
-
-def bucketize(df: DataFrame, order: Sequence[OrderSpec], rows_per_bucket: int = 1_000_000,
-              seed: int = 17) -> DataFrame:
-    """Add the packed sort key and a range bucket; buckets follow the order."""
-    return _bucketize(df, order, rows_per_bucket, seed)[0]
+    fields = keyed.schema[_KEY].dataType.fields
+    picked = keyed.where(F.pmod(F.xxhash64(_KEY), F.lit(rows_per_bucket)) == 0).select(_KEY).distinct().orderBy(_KEY) \
+        .select([F.col(_KEY)[f.name].cast("string") for f in fields]).collect()
+    bounds = [_literal(row, fields) for row in picked]
+    return keyed.withColumn(_BUCKET, _bucket_expr(F.col(_KEY), bounds))
 
 
 def global_ordinal(df: DataFrame, order: Sequence[OrderSpec], name: str = "ordinal",
                    sums: dict[str, Column | str] | None = None,
-                   rows_per_bucket: int = 1_000_000) -> DataFrame:
+                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Row number 1..N in ``order`` (ties broken arbitrarily unless the order
     is total) plus inclusive running sums in the same order.
 
     ``sums`` maps output names to the expressions to accumulate.
     """
     sums = {k: (F.col(v) if isinstance(v, str) else v) for k, v in (sums or {}).items()}
-    keyed, n_buckets = _bucketize(df, order, rows_per_bucket)
+    keyed = bucketize(df, order, rows_per_bucket)
     for out, expr in sums.items():
         keyed = keyed.withColumn(f"_tm_v_{out}", expr)
     w = Window.partitionBy(_BUCKET).orderBy(_KEY)
@@ -135,13 +121,6 @@ def global_ordinal(df: DataFrame, order: Sequence[OrderSpec], name: str = "ordin
     local = keyed.withColumn(_LOCAL, F.row_number().over(w))
     for out in sums:
         local = local.withColumn(f"_tm_r_{out}", F.sum(f"_tm_v_{out}").over(w_run))
-    if n_buckets == 1:
-        # One bucket holds every row: the local numbers are the global ones.
-        out_df = local.withColumn(name, F.col(_LOCAL).cast("long"))
-        for out in sums:
-            out_df = out_df.withColumn(out, F.col(f"_tm_r_{out}"))
-        keep = {_KEY, _BUCKET, name, *sums}
-        return out_df.drop(*[c for c in out_df.columns if c.startswith("_tm_") and c not in keep])
     stats = local.groupBy(_BUCKET).agg(
         F.max(_LOCAL).alias("_tm_cnt"),
         *[F.sum(f"_tm_v_{out}").alias(f"_tm_t_{out}") for out in sums],
@@ -166,17 +145,14 @@ def drop_internal(df: DataFrame) -> DataFrame:
 
 
 def with_previous(df: DataFrame, order: Sequence[OrderSpec], cols: Sequence[str],
-                  prefix: str = "prev_", rows_per_bucket: int = 1_000_000) -> DataFrame:
+                  prefix: str = "prev_", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add the previous row's ``cols`` in the whole-table ``order`` (null on
     the first row), as ``lag`` over an unpartitioned window would."""
-    keyed, n_buckets = _bucketize(df, order, rows_per_bucket)
+    keyed = bucketize(df, order, rows_per_bucket)
     w = Window.partitionBy(_BUCKET).orderBy(_KEY)
     local = keyed
     for c in cols:
         local = local.withColumn(f"{prefix}{c}", F.lag(c).over(w))
-    if n_buckets == 1:
-        # One bucket holds every row: there is no earlier bucket to carry from.
-        return drop_internal(local)
     local = local.withColumn(_LOCAL, F.row_number().over(w))
     # Last row of each non-empty bucket, carried to the next non-empty bucket.
     last = local.groupBy(_BUCKET).agg(
@@ -192,7 +168,7 @@ def with_previous(df: DataFrame, order: Sequence[OrderSpec], cols: Sequence[str]
 
 
 def ordinal_within(df: DataFrame, group: Sequence[str], order: Sequence[OrderSpec], name: str = "ordinal",
-                   dense_of: Sequence[str] | None = None, rows_per_bucket: int = 1_000_000) -> DataFrame:
+                   dense_of: Sequence[str] | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Row number within each group, computed without a per-group window.
 
     The global ordinal over (group, order) minus the group's first ordinal:
@@ -221,7 +197,7 @@ def ordinal_within(df: DataFrame, group: Sequence[str], order: Sequence[OrderSpe
 
 
 def running_sum_within(df: DataFrame, group: Sequence[str], order: Sequence[OrderSpec], value: Column | str,
-                       name: str = "running", rows_per_bucket: int = 1_000_000) -> DataFrame:
+                       name: str = "running", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Inclusive running sum of ``value`` within each group in ``order``.
 
     Computed as the whole-table running sum over (group, order) minus the sum

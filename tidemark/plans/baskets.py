@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.times import seconds_between
 from tidemark.operators.ordered import ordinal_within
 from tidemark.session import ensure_checkpoint_dir, materialize
 from tidemark.sources.tables import read_table
 
 USER, TS, ITEM = "user_id", "order_completed_at", "cart"
 PAIR = [USER, ITEM]
+# Parts that each buyer's lines are dealt into, by item, when they meet the buyer's facts.
+BUYER_PARTS = 32
 WEEKDAYS = ["Mo", "Tu", "We", "Th", "Fr", "Sa", "Su"]
 
 
@@ -76,7 +79,10 @@ class Holdout:
         lines = clean_log(log)
         stats = lines.groupBy(USER).agg(F.max(TS).alias("_last"), F.count_distinct(TS).alias("_orders"))
         stats = stats.where(F.col("_orders") >= 2)
-        tagged = lines.join(stats, USER).withColumn("_is_last", F.col(TS) == F.col("_last"))
+        # Facts are repeated per part, so that the busiest buyer's lines spread over many tasks.
+        stats = stats.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(BUYER_PARTS - 1))))
+        lines = lines.withColumn("_part", F.pmod(F.xxhash64(ITEM), F.lit(BUYER_PARTS)).cast("int"))
+        tagged = lines.join(stats, [USER, "_part"]).withColumn("_is_last", F.col(TS) == F.col("_last"))
         self.history = tagged.where(~F.col("_is_last")).select(USER, TS, ITEM)
         self.last_order = tagged.where(F.col("_is_last")).select(USER, ITEM)
 
@@ -179,8 +185,7 @@ def item_recency(history: DataFrame) -> DataFrame:
     """Whole days from the pair's last purchase to the latest history time."""
     latest = history.agg(F.max(TS)).scalar()
     last = history.groupBy(*PAIR).agg(F.max(TS).alias("_l"))
-    secs = F.unix_timestamp(latest.cast("timestamp")) - F.unix_timestamp(F.col("_l").cast("timestamp"))
-    return last.select(*PAIR, F.floor(secs / 86400).cast("bigint").alias("days_since"))
+    return last.select(*PAIR, F.floor(seconds_between(latest, F.col("_l")) / 86400).cast("bigint").alias("days_since"))
 
 
 def _profile(history: DataFrame, bucket, labels: list[str]) -> DataFrame:

@@ -105,7 +105,7 @@ def churn_model(spark: SparkSession, root: str, folds: int = churn.FOLDS) -> Dat
     lr = LogisticRegression(labelCol="label", weightCol="weight", maxIter=100)
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.01, 0.1]).build()
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid,
-                        evaluator=BinaryClassificationEvaluator(labelCol="label"), foldCol="fold",
+                        evaluator=BinaryClassificationEvaluator(numBins=0, labelCol="label"), foldCol="fold",
                         numFolds=folds, seed=SEED, parallelism=4)
     best = cv.fit(train).bestModel
     train.unpersist()
@@ -356,7 +356,7 @@ def cross_validate_samplers(spark: SparkSession, root: str, strategies: tuple[st
     train_rows = right_size(_fill_text(data.train, data.text))
     prep = Pipeline(stages=churn_preparation(data.numeric, data.text, one_hot=True)).fit(train_rows)
     x = right_size(prep.transform(train_rows).select("record_id", "features", "label", "fold"))
-    evaluator = BinaryClassificationEvaluator(labelCol="label")
+    evaluator = BinaryClassificationEvaluator(numBins=0, labelCol="label")
     out = []
     for strategy in strategies:
         aucs = []
@@ -409,7 +409,7 @@ def grid_search(spark: SparkSession, root: str, strengths: tuple[float, ...] = S
     grid = ParamGridBuilder().addGrid(svm.regParam, list(strengths)).addGrid(
         svm.weightCol, [f"w{i}" for i in range(len(class_weights))]).build()
     cv = CrossValidator(estimator=svm, estimatorParamMaps=grid, foldCol="fold", numFolds=folds,
-                        evaluator=BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction"),
+                        evaluator=BinaryClassificationEvaluator(numBins=0, labelCol="label", rawPredictionCol="rawPrediction"),
                         parallelism=8, seed=SEED)
     fitted = cv.fit(x)
     x.unpersist()
@@ -439,7 +439,7 @@ def random_search(spark: SparkSession, root: str, draws: int = 8, folds: int = 3
     if metric == "recall":
         evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="recallByLabel", metricLabel=1.0)
     else:
-        evaluator = BinaryClassificationEvaluator(labelCol="label", metricName=metric)
+        evaluator = BinaryClassificationEvaluator(numBins=0, labelCol="label", metricName=metric)
     rows = []
     for i, (depth, rounds, step, subsample) in enumerate(settings):
         scores = []

@@ -142,8 +142,9 @@ def density_table(melts: DataFrame, column: str = "S", by: str = "furnace", poin
                                 F.lit(float(lo + (hi - lo) * i / (points - 1))).alias("x")) for i in range(points)])
     levels = vals.groupBy(by, "v").agg(F.count("*").alias("_c")).join(
         F.broadcast(stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n"), -0.2))), by)
-    z = (F.col("x") - F.col("v")) / F.col("_h")
-    kern = F.col("_c") * F.exp(-z * z / 2) / (F.col("_h") * math.sqrt(2 * math.pi))
+    # A group whose values are all equal has no bandwidth and so a null density.
+    z = F.try_divide(F.col("x") - F.col("v"), F.col("_h"))
+    kern = F.try_divide(F.col("_c") * F.exp(-z * z / 2), F.col("_h") * math.sqrt(2 * math.pi))
     # Each distinct value meets every grid point: the kernel sum needs all of them.
     dens = levels.withColumn("_g", F.explode(grid_x)).select("*", "_g.grid_index", "_g.x").groupBy(
         by, "grid_index", "x").agg(
@@ -290,7 +291,8 @@ def shapiro_wilk(long: DataFrame, group: list[str]) -> DataFrame:
     w_df = r.join(F.broadcast(coefs.drop("_n")), group).groupBy(*group).agg(
         F.first("_n").alias("n"), F.sum(weight * F.col("value")).alias("_num"),
         F.sum((F.col("value") - F.col("_mean")) ** 2).alias("_ssq"))
-    w = F.least(F.lit(1.0), F.col("_num") * F.col("_num") / F.col("_ssq"))
+    # Equal values have no spread to judge: W and p are null.
+    w = F.when(F.col("_ssq") > 0, F.least(F.lit(1.0), F.try_divide(F.col("_num") * F.col("_num"), F.col("_ssq"))))
     out = w_df.withColumn("W", w)
     y = F.ln(1 - F.col("W"))
     ln_n = F.ln(F.col("n").cast("double"))
@@ -324,8 +326,9 @@ def mann_whitney(long: DataFrame, group: list[str], arm: str = "arm") -> DataFra
     nt = n1 + n2
     u1 = F.col("_r1") - n1 * (n1 + 1) / 2
     u = F.greatest(u1, n1 * n2 - u1)
-    sigma = F.sqrt(n1 * n2 / 12 * ((nt + 1) - F.col("_ties") / (nt * (nt - 1))))
-    z = (u - n1 * n2 / 2 - 0.5) / sigma
+    sigma = F.sqrt(n1 * n2 / 12 * ((nt + 1) - F.try_divide(F.col("_ties"), nt * (nt - 1))))
+    # Without spread the arms cannot differ: p is 1.
+    z = F.try_divide(u - n1 * n2 / 2 - 0.5, sigma)
     return agg.select(*group, u1.alias("stat"), F.least(F.lit(1.0), 2 * norm_sf_udf(z)).alias("p_value"))
 
 
@@ -338,8 +341,12 @@ def t_test(long: DataFrame, group: list[str], arm: str = "arm") -> DataFrame:
         F.var_samp(F.when(F.col(arm) == 1, F.col("value"))).alias("_v1"),
         F.var_samp(F.when(F.col(arm) == 0, F.col("value"))).alias("_v2"))
     df = F.col("_n1") + F.col("_n2") - 2
-    sp = ((F.col("_n1") - 1) * F.col("_v1") + (F.col("_n2") - 1) * F.col("_v2")) / df
-    t = (F.col("_m1") - F.col("_m2")) / F.sqrt(sp * (1 / F.col("_n1") + 1 / F.col("_n2")))
+    sp = ((F.col("_n1") - 1) * F.col("_v1") + (F.col("_n2") - 1) * F.col("_v2"))
+    sp = F.try_divide(sp, df)
+    # Null where neither arm has any spread.
+    one = F.lit(1)
+    t = F.try_divide(F.col("_m1") - F.col("_m2"),
+                     F.sqrt(sp * (F.try_divide(one, F.col("_n1")) + F.try_divide(one, F.col("_n2")))))
     return a.select(*group, t.alias("stat"), t_sf2_udf(t, df.cast("double")).alias("p_value"))
 
 

@@ -15,14 +15,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import seconds_between
 from tidemark.operators.ordered import drop_internal, global_ordinal, running_sum_within, with_previous
 
 CAN = 255
 WHITE = 3 * CAN
-# Largest number of distinct colours handled; the colour list is attached to
-# every square as a literal array, so it must stay small.
-MAX_COLOURS = 1000
-
 
 def time_islands(utb: DataFrame, ts: str = "b_datetime", gap_seconds: int = 1, min_instants: int = 2
                  ) -> DataFrame:
@@ -30,8 +27,8 @@ def time_islands(utb: DataFrame, ts: str = "b_datetime", gap_seconds: int = 1, m
     ``gap_seconds`` apart; runs with fewer than ``min_instants`` are dropped."""
     instants = utb.select(F.col(ts).alias("t")).where(F.col("t").isNotNull()).distinct()
     prev = with_previous(instants, ["t"], ["t"])
-    gap = F.unix_micros(F.col("t").cast("timestamp")) - F.unix_micros(F.col("prev_t").cast("timestamp"))
-    starts = F.when(F.col("prev_t").isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
+    gap = seconds_between(F.col("t"), F.col("prev_t"))
+    starts = F.when(F.col("prev_t").isNull() | (gap > gap_seconds), 1).otherwise(0)
     runs = drop_internal(global_ordinal(prev, ["t"], name="_rn", sums={"run": starts}))
     out = runs.groupBy("run").agg(F.min("t").alias("date_start"), F.max("t").alias("date_finish"),
                                   F.count("*").alias("_n"))
@@ -118,9 +115,14 @@ def full_or_empty(utq: DataFrame, utb: DataFrame, full: int = WHITE) -> DataFram
     return picked.select("q_name", whites.alias("whites"), blacks.alias("blacks"))
 
 
+def _cans(utv: DataFrame) -> DataFrame:
+    """One row per can; a can listed twice holds its paint once."""
+    return utv.groupBy("v_id").agg(F.min("v_color").alias("v_color"))
+
+
 def _colour_paint(utv: DataFrame, utb: DataFrame) -> DataFrame:
     """Paint per (square, colour)."""
-    return utb.join(utv, utb["b_v_id"] == utv["v_id"]).groupBy(
+    return utb.join(_cans(utv), F.col("b_v_id") == F.col("v_id")).groupBy(
         F.col("b_q_id").alias("q_id"), "v_color").agg(F.sum("b_vol").alias("vol"))
 
 
@@ -155,16 +157,13 @@ def greedy_allocation(utq: DataFrame, utv: DataFrame, utb: DataFrame, can: int =
     q_id); a square is short when the running need exceeds the paint left in
     all cans of that colour. A colour with no paint left counts as 0 stock.
     """
-    colours = [r[0] for r in utv.select("v_color").where(F.col("v_color").isNotNull()).distinct()
-               .limit(MAX_COLOURS + 1).collect()]
-    if len(colours) > MAX_COLOURS:
-        raise ValueError(f"more than {MAX_COLOURS} colours")
-    grid = utq.select("q_id", F.explode(F.array(*[F.lit(c) for c in sorted(colours)])).alias("v_color"))
+    colours = utv.agg(F.sort_array(F.collect_set("v_color")).alias("colours")).scalar()
+    grid = utq.select("q_id", F.explode(colours).alias("v_color"))
     need = grid.join(_colour_paint(utv, utb), ["q_id", "v_color"], "left").select(
         "q_id", "v_color", (F.lit(can) - F.coalesce("vol", F.lit(0))).alias("need"))
     running = running_sum_within(need, ["v_color"], ["need", "q_id"], "need", name="vol_need")
-    per_can = utv.join(utb.groupBy("b_v_id").agg(F.sum("b_vol").alias("used")),
-                       utv["v_id"] == F.col("b_v_id"), "left").select(
+    per_can = _cans(utv).join(utb.groupBy("b_v_id").agg(F.sum("b_vol").alias("used")),
+                              F.col("v_id") == F.col("b_v_id"), "left").select(
         "v_color", (F.lit(can) - F.coalesce("used", F.lit(0))).alias("left"))
     stock = per_can.where(F.col("left") > 0).groupBy("v_color").agg(F.sum("left").alias("vol_left"))
     short = running.join(stock, "v_color", "left").where(
@@ -188,7 +187,7 @@ def complete_sets_left(utv: DataFrame, utb: DataFrame, can: int = CAN,
     the floor of the scarcest colour's remainder over ``can``, or 0 when a
     colour has nothing left."""
     used = utb.groupBy("b_v_id").agg(F.sum("b_vol").alias("used"))
-    left = utv.join(used, utv["v_id"] == used["b_v_id"], "left").select(
+    left = _cans(utv).join(used, F.col("v_id") == F.col("b_v_id"), "left").select(
         "v_color", (F.lit(can) - F.coalesce("used", F.lit(0))).alias("left")).where(F.col("left") > 0)
     per_colour = left.where(F.col("v_color").isin(*colours)).groupBy("v_color").agg(
         (F.sum("left") / can).alias("sets"))

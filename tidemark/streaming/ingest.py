@@ -1,12 +1,10 @@
 """Incremental ingest of order-log files.
 
 New Parquet files dropped into a folder are read as a stream with the
-declared order-log schema. Exact repeated lines (a line per unit, re-sent
-lines) are collapsed with ``dropDuplicatesWithinWatermark``: state for a line
-is kept until the event-time watermark passes it, so late rows inside the
-allowed delay are still de-duplicated and the state stays bounded. The
-output is appended to a Parquet table; progress and state live in the
-checkpoint folder, so a restarted query resumes where it stopped.
+declared order-log schema. Every batch appends the lines that the written
+table does not hold yet, so repeated and re-sent lines count once and late
+lines are kept, however old. Progress lives in the checkpoint folder, so a
+restarted query resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -25,18 +23,22 @@ def order_log_stream(spark: SparkSession, in_dir: str, max_files_per_trigger: in
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(in_dir))
 
 
-def deduplicated(lines: DataFrame, delay: str = "180 days") -> DataFrame:
-    """Collapse repeated lines arriving within ``delay`` of event time. The
-    watermark needs a zoned timestamp, so the naive order time is read as UTC
-    for it and dropped afterwards."""
-    timed = lines.withColumn("_event_time", F.to_utc_timestamp(F.col("order_completed_at").cast("timestamp"), "UTC"))
-    return timed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(LINE).drop("_event_time")
+def append_new(lines: DataFrame, out_dir: str) -> None:
+    """Append the distinct lines that the table in ``out_dir`` does not hold yet, however late they are."""
+    fresh = lines.select(*LINE).distinct()
+    held = lines.sparkSession.read.schema(SCHEMAS["basket_log"]).parquet(out_dir).withColumnsRenamed({c: f"_{c}" for c in LINE})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LINE]
+    fresh.join(held, same, "left_anti").write.mode("append").parquet(out_dir)
 
 
 def start_ingest(spark: SparkSession, in_dir: str, out_dir: str, checkpoint_dir: str,
-                 delay: str = "180 days", once: bool = False) -> StreamingQuery:
-    """Start the ingest; with ``once`` it processes what is there and stops."""
-    writer = (deduplicated(order_log_stream(spark, in_dir), delay).writeStream.format("parquet")
-              .option("path", out_dir).option("checkpointLocation", checkpoint_dir).outputMode("append"))
+                 once: bool = False) -> StreamingQuery:
+    """Start the ingest; with ``once`` it processes what is there and stops.
+
+    A batch that is repeated after a failure adds nothing twice.
+    """
+    spark.createDataFrame([], SCHEMAS["basket_log"]).write.mode("append").parquet(out_dir)
+    writer = order_log_stream(spark, in_dir).writeStream.option("checkpointLocation", checkpoint_dir) \
+        .foreachBatch(lambda lines, _: append_new(lines, out_dir))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
