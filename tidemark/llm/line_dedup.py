@@ -29,15 +29,16 @@ from tidemark.llm.components import connected
 SHINGLE_CHARS = 8
 # Smallest hashes kept of a line, how many of them form bands, and how many two similar lines share at least.
 SIGNATURE, BANDED, SHARED = 8, 4, 4
-SIMILARITY = 0.8
-# Places whose shingles make up the signature.
-SIGNED = "(?<![a-z])"
+# Percent of the shingles of two lines that both must have.
+SIMILARITY = 80
+# What stands before the shingles that make up the signature.
+SIGNED = "[^a-z]"
 # Shorter lines are ordinary phrases, headings or list marks, whose repetition says nothing.
 MIN_CHARS = 30
 
 
-# White space other than single spaces.
-_RUNS = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+# White space inside a line, other than single spaces: its first character is no space, or one more follows.
+_RUNS = r"[\x20\x09\x0B-\x0D](?:(?<!\x20)|[\x20\x09\x0B-\x0D])[\x20\x09\x0B-\x0D]*"
 
 
 def shingle_hashes(line: Column, after: str = "") -> Column:
@@ -47,15 +48,19 @@ def shingle_hashes(line: Column, after: str = "") -> Column:
     return F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
 
 
-def _normal(line: Column) -> Column:
-    return F.lower(F.trim(F.regexp_replace(line, _RUNS, " ")))
+def _lines_of(text: Column) -> Column:
+    """Array of a text's lines, in lower case and with white-space runs as one space."""
+    return F.split(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), _RUNS, " ")), "\n")
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Long lines: norm, key (digest of norm), place (null ids last, doc_id, text_hash, line from 0)."""
-    found = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
-                        F.posexplode(F.split(F.coalesce(text_col, F.lit("")), "\n")).alias("line", "norm"))
-    return found.withColumn("norm", _normal(F.col("norm"))).where(F.length("norm") >= MIN_CHARS).select(
+    # The text is hashed and split before its lines become rows, or it would be copied and hashed for each of them.
+    split = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
+                        _lines_of(F.col(text_col)).alias("lines"))
+    # No split array is empty; the outer form spares a filter that would split each text once more to see that.
+    found = split.select("doc_id", "text_hash", F.posexplode_outer("lines").alias("line", "norm"))
+    return found.withColumn("norm", F.trim("norm")).where(F.length("norm") >= MIN_CHARS).select(
         "norm", F.unhex(F.md5("norm")).alias("key"),
         F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "line").alias("place"))
 
@@ -83,17 +88,25 @@ def similar_lines(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str)
         F.size(F.array_intersect("a_low", "b_low")) >= F.least(F.lit(SHARED), F.size("a_low") - 1, F.size("b_low") - 1))
         .select("a", "b"))
     wanted = written(known.join(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id")
-                     .select("id", F.col("place.doc_id").alias("_id"), F.col("place.text_hash").alias("_hash"), "place.line"))
+                     .groupBy(F.col("place.doc_id").alias("_id"), F.col("place.text_hash").alias("_hash"))
+                     .agg(F.collect_list(F.struct("id", "place.line")).alias("wanted")))
     texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("_own"))
     # Rows that repeat an id and its text hold the same line.
+    # Exploding an array of one element computes it once, however often later columns use it.
     found = written(texts.join(wanted, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash")))
-                    .select("id", _normal(F.get(F.split("_text", "\n"), F.col("line"))).alias("norm")).dropDuplicates(["id"]))
+                    .select("wanted", F.explode_outer(F.array(_lines_of(F.col("_text")))).alias("lines"))
+                    .select(F.explode(F.transform("wanted", lambda w: F.struct(
+                        w["id"].alias("id"), F.trim(F.get("lines", w["line"])).alias("norm")))).alias("x"))
+                    .select("x.*").dropDuplicates(["id"]))
     text = lambda c: found.select(F.col("id").alias(c), F.col("norm").alias(f"{c}_norm"))
-    sized = likely.join(text("a"), "a").join(text("b"), "b").select(
-        "a", "b", shingle_hashes(F.col("a_norm")).alias("x"), shingle_hashes(F.col("b_norm")).alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return connected(sized.select("a", "b", common.alias("common"), (F.size("x") + F.size("y")).alias("both"))
-                     .where(F.col("common") >= SIMILARITY * (F.col("both") - F.col("common"))))
+    sets = F.array(F.struct(shingle_hashes(F.col("a_norm")).alias("x"), shingle_hashes(F.col("b_norm")).alias("y")))
+    # Common shingles / (all of both - common ones) >= limit, solved for the common ones, so that they are found once.
+    alike = F.transform(sets, lambda s: (100 + SIMILARITY) * F.size(F.array_intersect(s["x"], s["y"]))
+                        >= SIMILARITY * (F.size(s["x"]) + F.size(s["y"])))
+    # The pairs are few bytes but much work, so they are dealt to as many tasks as a shuffle has.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return connected(likely.repartition(tasks, "a", "b").join(text("a"), "a").join(text("b"), "b")
+                     .where(F.get(alike, F.lit(0))).select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -105,7 +118,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     its text count as one document. Other columns are ignored.
     """
     places = written(_lines(docs, id_col, text_col).select(
-        "key", "place", F.slice(shingle_hashes(F.col("norm"), SIGNED), 1, SIGNATURE).alias("low")))
+        "key", "place", F.slice(shingle_hashes(F.concat(F.lit(" "), "norm"), SIGNED), 1, SIGNATURE).alias("low")))
     distinct = places.groupBy("key").agg(
         F.min("place").alias("place"), F.count("*").alias("uses"), F.first("low").alias("low"))
     lines = written(distinct.withColumn("id", F.monotonically_increasing_id()))
