@@ -12,6 +12,7 @@ CHECKED = [
     ("iqr_outliers", steel.iqr_outliers_job),
     ("histogram_table", steel.histogram_table_job),
     ("pairwise_trends", steel.pairwise_trends_job),
+    ("high_risk_trends", steel.high_risk_trends_job),
     ("stack_stages", steel.stack_stages_job),
     ("stage_deviation", steel.stage_deviation_job),
     ("material_recovery", steel.material_recovery_job),

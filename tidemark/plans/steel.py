@@ -26,6 +26,8 @@ RISK_CUT = 0.15
 MAX_GRID_GROUPS = 10_000
 # Tukey fence multiplier.
 FENCE_K = 1.5
+# Differences of readings up to this size are rounding.
+TOLERANCE = 1e-9
 # Elements whose recovery from ferro-alloys is measured.
 RECOVERY_ELEMENTS = ["Mn", "Si", "Ti", "Al"]
 # Stand-in for a missing stage reading of Mn or Si when measuring recovery.
@@ -166,6 +168,33 @@ def pairwise_trends(melts: DataFrame, x: str = "melt_volume", columns: list[str]
                       r2.alias("r2"))
 
 
+def high_risk_trends(melts: DataFrame, by: str = "furnace", cut: float = RISK_CUT) -> DataFrame:
+    """Least-squares line of the defect rate on carbon and on sulphur removal
+    per group, over melts with a defect rate above ``cut``.
+
+    Melts whose rate or removal lies outside the group's fences are trimmed
+    first; a missing removal is never outside. Each removal trims for itself."""
+    removed = lambda element: F.nullif(F.col(f"{element}_0") - F.col(f"{element}_1"), F.lit(float("nan")))
+    long = melts.withColumn("_rate", defect_rate(melts)).where(F.col("_rate") > cut).select(
+        F.col(by).alias("_by"), "_rate", F.inline(F.array(
+            F.struct(F.lit("deoxid").alias("measure"), removed("C").alias("_x")),
+            F.struct(F.lit("desulf").alias("measure"), removed("S").alias("_x")))))
+    quartiles = long.groupBy(F.col("_by").alias(by), F.col("measure").alias("_m")).agg(
+        F.percentile("_x", [0.25, 0.75]).alias("_qx"), F.percentile("_rate", [0.25, 0.75]).alias("_qr"))
+
+    def outside(value: str, q: str) -> Column:
+        reach = FENCE_K * (F.col(q)[1] - F.col(q)[0]) + TOLERANCE
+        return F.coalesce((F.col(value) < F.col(q)[0] - reach) | (F.col(value) > F.col(q)[1] + reach), F.lit(False))
+
+    marked = long.join(quartiles, F.col("_by").eqNullSafe(F.col(by)) & (F.col("measure") == F.col("_m"))) \
+        .withColumn("_out", outside("_x", "_qx") | outside("_rate", "_qr")).withColumn("_x", F.when(~F.col("_out"), F.col("_x")))
+    varied = F.max("_x") - F.min("_x") > TOLERANCE
+    return marked.groupBy(by, "measure").agg(
+        F.count_if("_out").alias("trimmed"), F.count("_x").alias("n"),
+        F.when(varied, F.regr_slope("_rate", "_x")).alias("slope"),
+        F.when(varied, F.regr_intercept("_rate", "_x")).alias("intercept"))
+
+
 def group_mean_interval(melts: DataFrame, by: str = "furnace", reps: int = 1000, seed: int = 42) -> DataFrame:
     """Mean defect rate per group with a 95% bootstrap interval.
 
@@ -426,6 +455,10 @@ def pairwise_trends_job(spark, root):
     return pairwise_trends(_melts(spark, root))
 
 
+def high_risk_trends_job(spark, root):
+    return high_risk_trends(_melts(spark, root))
+
+
 def group_mean_interval_job(spark, root):
     return group_mean_interval(_melts(spark, root))
 
