@@ -3,10 +3,9 @@
 Lines are compared in lower case with white-space runs as one space, as sets
 of eight-character shingles. Equal lines are counted first, by digest, and only
 distinct lines go on. A line's signature is its smallest shingle hashes, taken
-over the shingles that start a word or follow a character other than a to z:
-similar lines agree on these as they do on all. Every two of the first four
-form a band. Two lines at the limit of 80 % similarity
-share a band with a chance of 97 %, at 90 % with one of 99.6 %.
+over the shingles that start a word: similar lines agree on these as they do on
+all. Every two of the first four form a band. Two lines at the limit of 80 %
+similarity share a band with a chance of 97 %, at 90 % with one of 99.6 %.
 
 The lines of a band are compared with three of them, its heads, never with
 each other pair by pair. Pairs with similar signatures are verified on their
@@ -18,6 +17,7 @@ All steps are DataFrame operations on JVM functions.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,35 +29,52 @@ from tidemark.llm.components import connected
 SHINGLE_CHARS = 8
 # Smallest hashes kept of a line, how many of them form bands, and how many two similar lines share at least.
 SIGNATURE, BANDED, SHARED = 8, 4, 4
+# Longer words, as in scripts without spaces, are signed by all their shingles.
+LONG_WORD = 24
 # Percent of the shingles of two lines that both must have.
 SIMILARITY = 80
-# What stands before the shingles that make up the signature.
-SIGNED = "[^a-z]"
 # Shorter lines are ordinary phrases, headings or list marks, whose repetition says nothing.
 MIN_CHARS = 30
 
 
-# White space inside a line, other than single spaces: its first character is no space, or one more follows.
-_RUNS = r"[\x20\x09\x0B-\x0D](?:(?<!\x20)|[\x20\x09\x0B-\x0D])[\x20\x09\x0B-\x0D]*"
+def shingle_hashes(line: Column) -> Column:
+    """Hashes of all shingles of a line, in their order; a line shorter than a shingle is one itself.
 
+    In UTF-32 a character takes four bytes, so each place is found at once.
+    """
+    size = 4 * SHINGLE_CHARS
+    # The one-element array has the line encoded once, not once per shingle.
+    return F.get(F.transform(F.array(F.encode(line, "UTF-32")), lambda data: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(data) - size + 1, F.lit(1)), F.lit(4)),
+        lambda at: F.xxhash64(F.substring(data, at, F.lit(size))))), F.lit(0))
+
+
+def signature(line: Column) -> Column:
+    """The smallest distinct hashes of the shingles that start a word, and of all those inside very long words."""
+    def hashes(words: Column) -> Column:
+        starts = F.transform(words, lambda word, i: F.xxhash64(
+            F.substring(F.concat(word, F.lit(" "), F.get(words, i + 1)), 1, SHINGLE_CHARS)))
+        inside = F.flatten(F.transform(F.filter(words, lambda word: F.length(word) > LONG_WORD), shingle_hashes))
+        # The last word has no successor and so the hash of null.
+        return F.concat(F.array_remove(starts, F.xxhash64(F.lit(None).cast("string"))), inside)
 
-def shingle_hashes(line: Column, after: str = "") -> Column:
-    """Sorted hashes of the distinct shingles of a line; ``after`` limits them to places behind a pattern."""
-    # The look-ahead takes no characters, so that matches overlap.
-    found = F.regexp_extract_all(line, F.lit(f"(?s){after}(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
-    return F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
+    found = F.get(F.transform(F.array(F.split(line, " ")), hashes), F.lit(0))
+    return F.slice(F.sort_array(F.array_distinct(found)), 1, SIGNATURE)
 
 
-def _lines_of(text: Column) -> Column:
-    """Array of a text's lines, in lower case and with white-space runs as one space."""
-    return F.split(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), _RUNS, " ")), "\n")
+def _plain(text: Column) -> Column:
+    """Lower case, with white-space runs inside lines as one space; null counts as empty."""
+    text = F.coalesce(text, F.lit(""))
+    # Most texts have single spaces only, which a plain search tells much faster than a pattern.
+    runs = reduce(Column.__or__, [text.contains(x) for x in ("  ", "\t", "\x0b", "\x0c", "\r")])
+    return F.lower(F.when(runs, F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")).otherwise(text))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Long lines: norm, key (digest of norm), place (null ids last, doc_id, text_hash, line from 0)."""
     # The text is hashed and split before its lines become rows, or it would be copied and hashed for each of them.
     split = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
-                        _lines_of(F.col(text_col)).alias("lines"))
+                        F.split(_plain(F.col(text_col)), "\n").alias("lines"))
     # No split array is empty; the outer form spares a filter that would split each text once more to see that.
     found = split.select("doc_id", "text_hash", F.posexplode_outer("lines").alias("line", "norm"))
     return found.withColumn("norm", F.trim("norm")).where(F.length("norm") >= MIN_CHARS).select(
@@ -94,19 +111,19 @@ def similar_lines(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str)
     # Rows that repeat an id and its text hold the same line.
     # Exploding an array of one element computes it once, however often later columns use it.
     found = written(texts.join(wanted, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash")))
-                    .select("wanted", F.explode_outer(F.array(_lines_of(F.col("_text")))).alias("lines"))
+                    .select("wanted", F.explode_outer(F.array(F.split("_text", "\n"))).alias("lines"))
                     .select(F.explode(F.transform("wanted", lambda w: F.struct(
-                        w["id"].alias("id"), F.trim(F.get("lines", w["line"])).alias("norm")))).alias("x"))
+                        w["id"].alias("id"), F.trim(_plain(F.get("lines", w["line"]))).alias("norm")))).alias("x"))
                     .select("x.*").dropDuplicates(["id"]))
     text = lambda c: found.select(F.col("id").alias(c), F.col("norm").alias(f"{c}_norm"))
-    sets = F.array(F.struct(shingle_hashes(F.col("a_norm")).alias("x"), shingle_hashes(F.col("b_norm")).alias("y")))
-    # Common shingles / (all of both - common ones) >= limit, solved for the common ones, so that they are found once.
-    alike = F.transform(sets, lambda s: (100 + SIMILARITY) * F.size(F.array_intersect(s["x"], s["y"]))
-                        >= SIMILARITY * (F.size(s["x"]) + F.size(s["y"])))
     # The pairs are few bytes but much work, so they are dealt to as many tasks as a shuffle has.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return connected(likely.repartition(tasks, "a", "b").join(text("a"), "a").join(text("b"), "b")
-                     .where(F.get(alike, F.lit(0))).select("a", "b"))
+    sets = likely.repartition(tasks, "a", "b").join(text("a"), "a").join(text("b"), "b").select("a", "b", F.explode(F.array(
+        F.struct(*[F.array_distinct(shingle_hashes(F.col(f"{c}_norm"))).alias(c) for c in "ab"]))).alias("sets"))
+    # Common shingles / (all of both - common ones) >= limit, solved for the common ones, so that they are found once.
+    alike = (100 + SIMILARITY) * F.size(F.array_intersect("sets.a", "sets.b")) \
+        >= SIMILARITY * (F.size("sets.a") + F.size("sets.b"))
+    return connected(sets.where(alike).select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -118,7 +135,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     its text count as one document. Other columns are ignored.
     """
     places = written(_lines(docs, id_col, text_col).select(
-        "key", "place", F.slice(shingle_hashes(F.concat(F.lit(" "), "norm"), SIGNED), 1, SIGNATURE).alias("low")))
+        "key", "place", signature(F.col("norm")).alias("low")))
     distinct = places.groupBy("key").agg(
         F.min("place").alias("place"), F.count("*").alias("uses"), F.first("low").alias("low"))
     lines = written(distinct.withColumn("id", F.monotonically_increasing_id()))
