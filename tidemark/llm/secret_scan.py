@@ -21,8 +21,8 @@ from tidemark.llm.common import read_parquet, written
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
 CONTEXT_CHARS = 40
-# Most labelled findings that the forest learns from.
-SAMPLE_ROWS = 20_000
+# Most labelled findings of each class that the forest learns from.
+SAMPLE_ROWS = 10_000
 MASK = "[secret]"
 
 # Names that credentials are assigned to.
@@ -61,16 +61,20 @@ def _described(found: DataFrame) -> DataFrame:
 
 
 def labelled_findings(found: DataFrame, limit: int = SAMPLE_ROWS) -> DataFrame:
-    """Clear cases among the candidates, with ``label``: at most ``limit`` rows, those with the smallest hash.
+    """Clear cases among the candidates: ``value``, ``before``, ``label``; of each label at most ``limit`` distinct values.
 
     Values in a published key format or assigned to a credential's name are
     secrets. Plain numbers, parts of paths and addresses, and values with no
     assignment before them are not. Everything else has no label.
+    The values with the smallest hash are taken, so a rerun takes the same.
     """
     secret = F.col("value").rlike(FORMATS) | F.col("before").rlike(NAMES + r"\s*[=:]\s*[\"']?$")
     harmless = F.col("value").rlike(r"^[0-9_-]+$") | F.col("before").rlike(r"[/.@]$") | ~F.col("before").rlike(r"[=:]\s*[\"']?$")
-    return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label IS NOT NULL") \
-        .select("value", "before", "label").orderBy(F.xxhash64("value", "before"), "value", "before").limit(limit)
+    distinct = written(found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
+                       .groupBy("value", "label").agg(F.min("before").alias("before")).select("value", "before", "label"))
+    # Each label has its own share, or rare secrets would be missing among very many harmless values.
+    one, other = [distinct.where(F.col("label") == x).orderBy(F.xxhash64("value"), "value").limit(limit) for x in (1.0, 0.0)]
+    return one.unionByName(other)
 
 
 def secret_scores(found: DataFrame, labelled: DataFrame) -> DataFrame:
