@@ -36,15 +36,18 @@ FEATURES = ["size", "changes", "digits", "uppers", "common", "path", "assigned",
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Distinct candidates of each text: doc_id, text_hash, value, before (the characters in front of it)."""
+    """Every place of a candidate: row (a number of the input row), doc_id, text_hash, value, before (what stands in front)."""
+    text = F.coalesce(text_col, F.lit(""))
     found = docs.select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"),
-        F.explode(F.array_distinct(F.filter(
-            F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(CANDIDATE), F.lit(0)),
-            lambda c: c.rlike("[0-9]")))).alias("value"))
-    at = F.instr(F.col("text"), F.col("value"))
-    start = F.greatest(at - CONTEXT_CHARS, F.lit(1))
-    return found.select("doc_id", "text_hash", "value", F.substring("text", start, at - start).alias("before"))
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
+        F.col(text_col).alias("text"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("matches")) \
+        .where(F.size("matches") > 0)
+    # The text between the matches: the piece with a match's number stands right before it.
+    return found.select("row", "doc_id", "text_hash", "matches", F.split("text", CANDIDATE, -1).alias("between")) \
+        .select("row", "doc_id", "text_hash", F.explode(F.transform("matches", lambda m, i: F.struct(
+            m.alias("value"), F.concat(F.when(i > 0, F.get("matches", i - 1)).otherwise(""), F.get("between", i)).alias("front")))).alias("x")) \
+        .select("row", "doc_id", "text_hash", "x.*").where("value RLIKE '[0-9]'") \
+        .select("row", "doc_id", "text_hash", "value", F.right("front", F.lit(CONTEXT_CHARS)).alias("before"))
 
 
 def _described(found: DataFrame) -> DataFrame:
@@ -93,13 +96,13 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
                  text_col: str = "text") -> DataFrame:
     """Secrets of all whole texts: ``doc_id``, ``text_hash``, ``value``, ``score``.
 
-    A value is reported once for each row that holds it. ``labelled`` (value,
-    before, label) defaults to the clear cases of the same texts. Null and
+    A value is reported once for each row that holds it, if it is a secret at
+    any of its places there. ``labelled`` (value, before, label) defaults to the clear cases of the same texts. Null and
     empty texts hold none. Other columns are ignored.
     """
     found = written(candidates(docs, id_col, text_col))
     scored = secret_scores(found, labelled_findings(found) if labelled is None else labelled)
-    return scored.where("score >= 0.5").select("doc_id", "text_hash", "value", "score")
+    return scored.where("score >= 0.5").groupBy("row", "doc_id", "text_hash", "value").agg(F.max("score").alias("score")).drop("row")
 
 
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
