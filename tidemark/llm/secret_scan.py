@@ -1,10 +1,11 @@
 """Passwords, tokens and keys left in texts.
 
-Long strings of letters, digits and key characters that hold a digit are
-candidates. A random forest tells real secrets from order numbers, addresses
-and identifiers. It sees the candidate's length, changes between kinds of
-characters, share covered by common words, whether it is part of a path, and
-the words before it. It learns from labelled findings.
+Candidates are long strings of letters, digits and key characters that hold a
+digit, and whatever is assigned to a credential's name. A random forest tells
+real secrets from order numbers, addresses, identifiers and plain words. It
+sees the candidate's length, kinds of characters, share covered by common
+words, whether it is part of a path, and the words before it. It learns from
+labelled findings.
 
 All steps are DataFrame operations on JVM functions.
 """
@@ -19,20 +20,30 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import read_parquet, written
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
+# Names that credentials are assigned to, and such an assignment up to its value.
+NAMES = r"(?i:(?:token|passw(?:or)?d|pwd|secret|api[_-]?key|access[_-]?key|auth|credential)s?)"
+ASSIGNMENT = NAMES + r"[\"']?\s{0,9}[=:]{1,2}\s{0,9}"
+# An assigned value ends at its closing quote; without quotes at white space, a further URL parameter or a closing tag.
+# A long string that ends in a credential's name and is assigned to is no value, but holds the name of one.
+# Possessive loops need no stack, however long a value is.
+CANDIDATE = (ASSIGNMENT + r"""(?:"(?:[^"\\\n]|\\.)++"|'(?:[^'\\\n]|\\.)++'|["']?(?:(?!&[\w-]{1,40}=|</)[^\s"'])++)"""
+             r"|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?!(?<=" + NAMES + r")[\"']?\s{0,9}[=:])")
 CONTEXT_CHARS = 40
 # Most labelled findings of each class that the forest learns from.
 SAMPLE_ROWS = 10_000
 MASK = "[secret]"
+# Shorter secrets are masked only where they stand by themselves, not inside other words.
+LONG_SECRET = 16
 
-# Names that credentials are assigned to.
-NAMES = r"(?i)(?:token|passw(?:or)?d|pwd|secret|api[_-]?key|access[_-]?key|auth|credential)s?"
 # Published formats of keys: cloud access key, code-host token, chat token, payment key.
 FORMATS = r"^(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|xox[abpr]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{16,})$"
 # Common words of three letters or more in English, German, French and Spanish.
 COMMON_WORDS = ("the", "and", "for", "with", "that", "this", "from", "have", "was", "are", "und", "der", "die", "das",
                 "mit", "ein", "nicht", "les", "des", "une", "est", "dans", "pour", "que", "los", "las", "del", "una", "para", "por")
-FEATURES = ["size", "changes", "digits", "uppers", "common", "path", "assigned", "named", "quoted"]
+# Placeholders, variables, calls and constants of programs, which stand for a secret but are none.
+REFERENCE = r"^(?:<.*>|\$?\{.*\}|\$[A-Z_]+|(?i:none|null|nil|true|false|undefined|str|string))$|^[\w.]+[(\[]"
+FEATURES = ["size", "changes", "digits", "uppers", "marks", "spaces", "common", "path", "assigned", "named", "quoted",
+            "tight", "reference"]
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -43,11 +54,16 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.col(text_col).alias("text"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("matches")) \
         .where(F.size("matches") > 0)
     # The text between the matches: the piece with a match's number stands right before it.
-    return found.select("row", "doc_id", "text_hash", "matches", F.split("text", CANDIDATE, -1).alias("between")) \
+    places = found.select("row", "doc_id", "text_hash", "matches", F.split("text", CANDIDATE, -1).alias("between")) \
         .select("row", "doc_id", "text_hash", F.explode(F.transform("matches", lambda m, i: F.struct(
-            m.alias("value"), F.concat(F.when(i > 0, F.get("matches", i - 1)).otherwise(""), F.get("between", i)).alias("front")))).alias("x")) \
-        .select("row", "doc_id", "text_hash", "x.*").where("value RLIKE '[0-9]'") \
-        .select("row", "doc_id", "text_hash", "value", F.right("front", F.lit(CONTEXT_CHARS)).alias("before"))
+            m.alias("match"), F.concat(F.when(i > 0, F.get("matches", i - 1)).otherwise(""), F.get("between", i)).alias("front")))).alias("x")) \
+        .select("row", "doc_id", "text_hash", "x.*") \
+        .withColumn("name", F.regexp_extract("match", f"^{ASSIGNMENT}[\"']?", 0))
+    rest = F.substring("match", F.length("name") + 1, F.length("match"))
+    value = F.when(F.col("name") == "", F.col("match")).when(F.col("name").rlike("[\"']$"), F.regexp_replace(rest, "[\"']$", "")) \
+        .otherwise(F.regexp_replace(rest, "[,;.)]+$", ""))
+    return places.withColumn("value", value).where("value != '' AND (name != '' OR value RLIKE '[0-9]')").select(
+        "row", "doc_id", "text_hash", "value", F.concat(F.right("front", F.lit(CONTEXT_CHARS)), "name").alias("before"))
 
 
 def _described(found: DataFrame) -> DataFrame:
@@ -58,9 +74,11 @@ def _described(found: DataFrame) -> DataFrame:
     flag = lambda column: column.cast("double")
     return found.withColumns({
         "size": flag(size), "changes": F.length(kinds) / size, "digits": 1 - without("[0-9]") / size,
-        "uppers": 1 - without("[A-Z]") / size, "common": 1 - without(f"(?i)(?:{'|'.join(COMMON_WORDS)})") / size,
+        "uppers": 1 - without("[A-Z]") / size, "marks": without("[A-Za-z0-9]") / size, "spaces": 1 - without(" ") / size,
+        "common": 1 - without(f"(?i)(?:{'|'.join(COMMON_WORDS)})") / size,
         "path": flag(value.contains("/") | before.rlike(r"[/.@]$")), "assigned": flag(before.rlike(r"[=:]\s*[\"']?$")),
-        "named": flag(before.rlike(NAMES + r"\W*$")), "quoted": flag(before.rlike("[\"']$"))})
+        "named": flag(before.rlike(NAMES + r"\W*$")), "quoted": flag(before.rlike("[\"']$")),
+        "tight": flag(before.rlike("[=:][\"']?$")), "reference": flag(value.rlike(REFERENCE))})
 
 
 def labelled_findings(found: DataFrame, limit: int = SAMPLE_ROWS) -> DataFrame:
@@ -68,11 +86,15 @@ def labelled_findings(found: DataFrame, limit: int = SAMPLE_ROWS) -> DataFrame:
 
     Values in a published key format or assigned to a credential's name are
     secrets. Plain numbers, parts of paths and addresses, and values with no
-    assignment before them are not. Everything else has no label.
+    assignment before them are not, nor are references and plain words that
+    follow a credential's name in a sentence. Everything else has no label.
     The values with the smallest hash are taken, so a rerun takes the same.
     """
-    secret = F.col("value").rlike(FORMATS) | F.col("before").rlike(NAMES + r"\s*[=:]\s*[\"']?$")
-    harmless = F.col("value").rlike(r"^[0-9_-]+$") | F.col("before").rlike(r"[/.@]$") | ~F.col("before").rlike(r"[=:]\s*[\"']?$")
+    value, before = F.col("value"), F.col("before")
+    named = before.rlike(ASSIGNMENT + "[\"']?$")
+    word = named & value.rlike(r"^\p{L}+$") & before.rlike(r"\s$")
+    secret = value.rlike(FORMATS) | (named & ~word & ~value.rlike(REFERENCE))
+    harmless = value.rlike(r"^[0-9_-]+$") | before.rlike(r"[/.@]$") | ~before.rlike(r"[=:]\s*[\"']?$") | word | value.rlike(REFERENCE)
     distinct = written(found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
                        .groupBy("value", "label").agg(F.min("before").alias("before")).select("value", "before", "label"))
     # Each label has its own share, or rare secrets would be missing among very many harmless values.
@@ -112,7 +134,9 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     joined = docs.join(written(found), docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left")
     # Longer values first, so that a value inside another leaves no rest of it.
     ordered = F.transform(F.sort_array(F.transform("_values", lambda v: F.struct(-F.length(v), v.alias("v")))), lambda x: x["v"])
-    masked = F.aggregate(ordered, F.col(text_col), lambda text, v: F.replace(text, v, F.lit(MASK)))
+    alone = lambda v: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+    masked = F.aggregate(ordered, F.col(text_col), lambda text, v: F.when(
+        F.length(v) >= LONG_SECRET, F.replace(text, v, F.lit(MASK))).otherwise(F.regexp_replace(text, alone(v), F.lit(MASK))))
     return joined.withColumn(text_col, F.when(F.col("_values").isNull(), F.col(text_col)).otherwise(masked)) \
         .select(*docs.columns)
 
