@@ -7,10 +7,12 @@ over the shingles that start a word: similar lines agree on these as they do on
 all. Every two of the first four form a band. Two lines at the limit of 80 %
 similarity share a band with a chance of 97 %, at 90 % with one of 99.6 %.
 
-The lines of a band are compared with three of them, its heads, never with
-each other pair by pair. Pairs with similar signatures are verified on their
-full shingle sets; only their texts are fetched for it. Of every connected
-component of similar lines the first one in the corpus stays.
+The lines of a small band are all compared with each other, those of a large one
+with three of them, its heads. Pairs with similar signatures are verified on
+their full shingle sets; only their texts are fetched for it. Large bands come
+from common wording. Where one still holds lines of different components, its
+lines meet again by their rarest hashes, of which similar lines share some. Of
+every connected component of similar lines the first one in the corpus stays.
 
 All steps are DataFrame operations on JVM functions.
 """
@@ -33,6 +35,10 @@ SIGNATURE, BANDED, SHARED = 8, 4, 4
 LONG_WORD = 24
 # Percent of the shingles of two lines that both must have.
 SIMILARITY = 80
+# Lines of a band up to which all are compared with each other, and pairs that one group of rare hashes may have.
+SMALL_BAND, GROUP_PAIRS = 16, 2_000
+# Percent of the word-start hashes that similar lines share at least, with a margin for chance.
+SHARED_STARTS = 70
 # Shorter lines are ordinary phrases, headings or list marks, whose repetition says nothing.
 MIN_CHARS = 30
 
@@ -49,8 +55,8 @@ def shingle_hashes(line: Column) -> Column:
         lambda at: F.xxhash64(F.substring(data, at, F.lit(size))))), F.lit(0))
 
 
-def signature(line: Column) -> Column:
-    """The smallest distinct hashes of the shingles that start a word, and of all those inside very long words."""
+def start_hashes(line: Column) -> Column:
+    """Distinct hashes, in order, of the shingles that start a word, and of all those inside very long words."""
     def hashes(words: Column) -> Column:
         starts = F.transform(words, lambda word, i: F.xxhash64(
             F.substring(F.concat(word, F.lit(" "), F.get(words, i + 1)), 1, SHINGLE_CHARS)))
@@ -59,7 +65,12 @@ def signature(line: Column) -> Column:
         return F.concat(F.array_remove(starts, F.xxhash64(F.lit(None).cast("string"))), inside)
 
     found = F.get(F.transform(F.array(F.split(line, " ")), hashes), F.lit(0))
-    return F.slice(F.sort_array(F.array_distinct(found)), 1, SIGNATURE)
+    return F.sort_array(F.array_distinct(found))
+
+
+def signature(line: Column) -> Column:
+    """The smallest of the line's start hashes."""
+    return F.slice(start_hashes(line), 1, SIGNATURE)
 
 
 def _plain(text: Column) -> Column:
@@ -82,48 +93,116 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "line").alias("place"))
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of a band's line and one of its heads."""
+def _bands(lines: DataFrame) -> DataFrame:
+    """``id`` and ``band`` of every line that shares a band, with the band's count of lines ``n`` and its heads."""
     low = [F.get("low", F.lit(i)) for i in range(BANDED)]
     bands = lines.select("id", F.explode(F.array(*[
         F.when(low[j].isNotNull(), F.xxhash64(low[i], low[j])) for i, j in combinations(range(BANDED), 2)])).alias("band")) \
         .where("band IS NOT NULL")
     mixed = F.struct(F.xxhash64("id", "band"), "id")
-    heads = bands.groupBy("band").agg(F.min("id").alias("h0"), F.max("id").alias("h1"), F.min(mixed)["id"].alias("h2")) \
-        .where("h0 != h1")
-    return bands.join(written(heads), "band").select("id", F.explode(F.array("h0", "h1", "h2")).alias("head")) \
-        .where("id != head").select(F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b")).distinct()
+    heads = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("h0"), F.max("id").alias("h1"),
+                                      F.min(mixed)["id"].alias("h2")).where("h0 != h1")
+    return bands.join(written(heads), "band")
 
 
-def similar_lines(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Components (``node``, ``component``) of similar lines. ``lines``: id, place, low (signature)."""
-    pairs = written(_candidates(lines))
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    known = written(lines.select("id", "place", "low").join(ends, "id"))
-    side = lambda c, *columns: known.select(F.col("id").alias(c), *[F.col(x).alias(f"{c}_{x}") for x in columns])
-    likely = written(pairs.join(side("a", "low"), "a").join(side("b", "low"), "b").where(
-        F.size(F.array_intersect("a_low", "b_low")) >= F.least(F.lit(SHARED), F.size("a_low") - 1, F.size("b_low") - 1))
-        .select("a", "b"))
-    wanted = written(known.join(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id")
-                     .groupBy(F.col("place.doc_id").alias("_id"), F.col("place.text_hash").alias("_hash"))
+def _candidates(bands: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b``: all of a small band, and each line of a large one with the band's heads."""
+    small = bands.where(F.col("n") <= SMALL_BAND).groupBy("band").agg(F.collect_list("id").alias("ids")) \
+        .select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).where("a > b")
+    large = bands.where(F.col("n") > SMALL_BAND).select("id", F.explode(F.array("h0", "h1", "h2")).alias("head")) \
+        .where("id != head").select(F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b"))
+    return small.unionByName(large).distinct()
+
+
+def _alike_signatures(a: str, b: str) -> Column:
+    return F.size(F.array_intersect(a, b)) >= F.least(F.lit(SHARED), F.size(a) - 1, F.size(b) - 1)
+
+
+def _rare_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of different components that share enough start hashes. ``lines``: id, component, low, starts.
+
+    With a line's hashes ordered from rare to common, the first one that two
+    similar lines share is near the front of both, the second one soon after it,
+    and so on. Lines are grouped by their first shared hash; a group with too
+    many pairs is divided by the next shared one, until all groups are small.
+    """
+    each = lines.select("id", F.explode("starts").alias("hash"))
+    counts = written(each.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"))
+    ordered = each.join(counts, "hash").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "hash")))["hash"].alias("hashes"))
+    # Hashes of one line only are never shared, but count among those that may differ.
+    spare = F.size("starts") - F.ceil(F.size("starts") * SHARED_STARTS / 100).cast("int") - (F.size("starts") - F.size("hashes"))
+    ordered = written(lines.join(ordered, "id").select("id", "component", "low", "hashes", spare.alias("spare")).where("spare >= 0"))
+    state, depth, found = ordered.select("id", F.lit(0).cast("long").alias("path"), F.lit(-1).alias("at")), 0, []
+    while True:
+        last = F.least(F.col("spare") + depth, F.size("hashes") - 1)
+        members = written(state.join(ordered, "id").where(last > F.col("at")).select(
+            "id", "component", "low", "path", "hashes", F.explode(F.sequence(F.col("at") + 1, last)).alias("at"))
+            .select("id", "component", "low", F.xxhash64("path", F.get("hashes", F.col("at"))).alias("path"), "at"))
+        # Lines of a group's largest component need no comparison with each other.
+        groups = written(members.groupBy("path", "component").agg(F.count("*").alias("n")).groupBy("path").agg(
+            F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
+            .select("path", F.col("main.component").alias("main"), (F.col("n") * (F.col("n") - F.col("main.n"))).alias("pairs"))
+            .where("pairs > 0"))
+        small = groups.where(F.col("pairs") <= GROUP_PAIRS)
+        one = members.join(small, "path").where("component != main").select(
+            "path", "main", F.col("id").alias("a"), F.col("component").alias("a_component"), F.col("low").alias("a_low"))
+        other = members.select("path", F.col("id").alias("b"), F.col("component").alias("b_component"), F.col("low").alias("b_low"))
+        found.append(written(one.join(other, "path").where(
+            (F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("main")) | (F.col("a") > F.col("b")))
+            & _alike_signatures("a_low", "b_low")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()))
+        state = written(members.join(groups.where(F.col("pairs") > GROUP_PAIRS).select("path"), "path").select("id", "path", "at"))
+        if state.isEmpty():
+            return reduce(DataFrame.unionByName, found).distinct()
+        depth += 1
+
+
+def _texts(places: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id`` and ``norm`` of the lines at the given places (id, place)."""
+    wanted = written(places.groupBy(F.col("place.doc_id").alias("_id"), F.col("place.text_hash").alias("_hash"))
                      .agg(F.collect_list(F.struct("id", "place.line")).alias("wanted")))
     texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("_own"))
     # Rows that repeat an id and its text hold the same line.
     # Exploding an array of one element computes it once, however often later columns use it.
-    found = written(texts.join(wanted, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash")))
-                    .select("wanted", F.explode_outer(F.array(F.split("_text", "\n"))).alias("lines"))
-                    .select(F.explode(F.transform("wanted", lambda w: F.struct(
-                        w["id"].alias("id"), F.trim(_plain(F.get("lines", w["line"]))).alias("norm")))).alias("x"))
-                    .select("x.*").dropDuplicates(["id"]))
-    text = lambda c: found.select(F.col("id").alias(c), F.col("norm").alias(f"{c}_norm"))
+    return written(texts.join(wanted, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash")))
+                   .select("wanted", F.explode_outer(F.array(F.split("_text", "\n"))).alias("lines"))
+                   .select(F.explode(F.transform("wanted", lambda w: F.struct(
+                       w["id"].alias("id"), F.trim(_plain(F.get("lines", w["line"]))).alias("norm")))).alias("x"))
+                   .select("x.*").dropDuplicates(["id"]))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full shingle sets are similar."""
+    text = lambda c: texts.select(F.col("id").alias(c), F.col("norm").alias(f"{c}_norm"))
     # The pairs are few bytes but much work, so they are dealt to as many tasks as a shuffle has.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = likely.repartition(tasks, "a", "b").join(text("a"), "a").join(text("b"), "b").select("a", "b", F.explode(F.array(
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = pairs.repartition(tasks, "a", "b").join(text("a"), "a").join(text("b"), "b").select("a", "b", F.explode(F.array(
         F.struct(*[F.array_distinct(shingle_hashes(F.col(f"{c}_norm"))).alias(c) for c in "ab"]))).alias("sets"))
     # Common shingles / (all of both - common ones) >= limit, solved for the common ones, so that they are found once.
     alike = (100 + SIMILARITY) * F.size(F.array_intersect("sets.a", "sets.b")) \
         >= SIMILARITY * (F.size("sets.a") + F.size("sets.b"))
-    return connected(sets.where(alike).select("a", "b"))
+    return written(sets.where(alike).select("a", "b"))
+
+
+def similar_lines(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Components (``node``, ``component``) of similar lines. ``lines``: id, place, low (signature)."""
+    bands = written(_bands(lines))
+    pairs = written(_candidates(bands))
+    known = written(lines.select("id", "place", "low").join(bands.select("id").distinct(), "id"))
+    side = lambda c: known.select(F.col("id").alias(c), F.col("low").alias(f"{c}_low"))
+    likely = written(pairs.join(side("a"), "a").join(side("b"), "b").where(_alike_signatures("a_low", "b_low")).select("a", "b"))
+    ends = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    links = _verified(likely, _texts(known.join(ends, "id"), docs, id_col, text_col))
+    found = written(connected(links))
+    large = written(bands.where(F.col("n") > SMALL_BAND).select("id", "band").join(found, F.col("id") == F.col("node"), "left")
+                    .select("id", "band", F.coalesce("component", "id").alias("component")))
+    mixed = large.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("band")
+    apart = written(large.join(mixed, "band").select("id", "component").distinct())
+    if apart.isEmpty():
+        return found
+    texts = _texts(known.join(apart, "id"), docs, id_col, text_col)
+    more = written(_rare_pairs(written(apart.join(known.select("id", "low"), "id").join(
+        texts.select("id", start_hashes(F.col("norm")).alias("starts")), "id"))))
+    return connected(links.unionByName(_verified(more, texts)))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
