@@ -2,7 +2,7 @@ import random
 import re
 
 from tidemark.llm.components import connected
-from tidemark.llm.near_dedup import group_near_duplicates, near_duplicates_job
+from tidemark.llm.near_dedup import drop_near_duplicates, group_near_duplicates, near_duplicates_job
 
 
 def sets_of(rows):
@@ -52,6 +52,15 @@ def test_chains_and_odd_rows(spark):
     assert group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_looser_copies_are_dropped(spark):
+    # Texts made up for this test: 104 words each, of which the second has another in the middle twice, so 90 of 110 shingles are common.
+    words = [f"w{i}" for i in range(104)]
+    other = ["x" if i in (30, 70) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other)), (3, "a text of its own")], "doc_id long, text string")
+    assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == {1, 3}
+    assert group_near_duplicates(docs).where("kept").count() == 3
+
+
 def test_whole_table(spark, medium):
     rows = [tuple(r) for r in spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text").collect()]
     assert sorted(map(tuple, near_duplicates_job(spark, medium).collect()), key=str) == brute_force(rows)

@@ -29,6 +29,8 @@ from tidemark.llm.components import connected
 SHINGLE_WORDS = 5
 # Links need 100 * (size of intersection) >= LIMIT * (size of union).
 LIMIT = 85
+# Of near copies above this similarity a corpus keeps one.
+DROP_LIMIT = 80
 # A pair at the limit misses all bands with a chance of (1 - 0.85 ** 6) ** 36, about 4 in 100 million.
 BANDS, ROWS = 36, 6
 MANTISSA_BITS = 10
@@ -232,7 +234,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents without words stay. Rows that repeat an id share its fate.
     """
-    groups = group_near_duplicates(docs)
+    groups = group_near_duplicates(docs, limit=DROP_LIMIT)
     gone = written(groups.where("NOT kept AND n_shingles > 0").select(F.col("doc_id").alias("_id")).distinct())
     return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
 
