@@ -39,7 +39,7 @@ SIMILARITY = 80
 SMALL_BAND, GROUP_PAIRS = 16, 2_000
 # Percent of the word-start hashes that similar lines share at least, with a margin for chance.
 SHARED_STARTS = 70
-# Shorter lines are ordinary phrases, headings or list marks, whose repetition says nothing.
+# Shorter lines are often ordinary phrases, headings or list marks: they are reported, but stay in texts.
 MIN_CHARS = 30
 
 
@@ -82,13 +82,13 @@ def _plain(text: Column) -> Column:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Long lines: norm, key (digest of norm), place (null ids last, doc_id, text_hash, line from 0)."""
+    """Lines that are not blank: norm, key (digest of norm), place (null ids last, doc_id, text_hash, line from 0)."""
     # The text is hashed and split before its lines become rows, or it would be copied and hashed for each of them.
     split = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
                         F.split(_plain(F.col(text_col)), "\n").alias("lines"))
     # No split array is empty; the outer form spares a filter that would split each text once more to see that.
     found = split.select("doc_id", "text_hash", F.posexplode_outer("lines").alias("line", "norm"))
-    return found.withColumn("norm", F.trim("norm")).where(F.length("norm") >= MIN_CHARS).select(
+    return found.withColumn("norm", F.trim("norm")).where("norm != ''").select(
         "norm", F.unhex(F.md5("norm")).alias("key"),
         F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "line").alias("place"))
 
@@ -96,7 +96,8 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _bands(lines: DataFrame) -> DataFrame:
     """``id`` and ``band`` of every line that shares a band, with the band's count of lines ``n`` and its heads."""
     low = [F.get("low", F.lit(i)) for i in range(BANDED)]
-    bands = lines.select("id", F.explode(F.array(*[
+    # A line with a single hash has it as its band.
+    bands = lines.select("id", F.explode(F.array(F.when(F.size("low") == 1, low[0]), *[
         F.when(low[j].isNotNull(), F.xxhash64(low[i], low[j])) for i, j in combinations(range(BANDED), 2)])).alias("band")) \
         .where("band IS NOT NULL")
     mixed = F.struct(F.xxhash64("id", "band"), "id")
@@ -209,8 +210,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Every line that repeats an earlier one: ``doc_id``, ``text_hash``, ``line``, ``keep_id``, ``keep_line``.
 
     ``line`` counts from 0. The line that stays is the first of its component
-    by document id and line; null ids come last. Lines under 30 characters are
-    never reported. Null and empty texts have none. Rows that repeat an id and
+    by document id and line; null ids come last. Lines of every length count but
+    blank ones. Null and empty texts have none. Rows that repeat an id and
     its text count as one document. Other columns are ignored.
     """
     places = written(_lines(docs, id_col, text_col).select(
@@ -229,7 +230,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without their repeated lines, with all their columns.
+    """The documents without their repeated lines of 30 characters or more, with all their columns.
 
     A document that keeps no line but white space, though it had text, is
     dropped; one that was null or empty before stays as it is.
@@ -237,7 +238,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     gone = repeated_lines(docs, id_col, text_col).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")) \
         .agg(F.collect_set("line").alias("_gone"))
     joined = docs.join(written(gone), docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left")
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
+    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i)
+                                 | (F.length(F.trim(_plain(line))) < MIN_CHARS)), "\n")
     return joined.withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(left)) \
         .where(F.col("_gone").isNull() | F.col(text_col).rlike(r"\S")).select(*docs.columns)
 
