@@ -36,7 +36,7 @@ LONG_WORD = 24
 # Percent of the shingles of two lines that both must have.
 SIMILARITY = 80
 # Lines of a band up to which all are compared with each other, and pairs that one group of rare hashes may have.
-SMALL_BAND, GROUP_PAIRS = 16, 2_000
+SMALL_BAND, GROUP_PAIRS = 16, 50_000
 # Percent of the word-start hashes that similar lines share at least, with a margin for chance.
 SHARED_STARTS = 70
 # Shorter lines are often ordinary phrases, headings or list marks: they are reported, but stay in texts.
