@@ -389,81 +389,6 @@ def prepared_churn_features(spark: SparkSession, root: str) -> DataFrame:
     return x
 
 
-STRENGTHS = (1e-4, 3e-4, 1e-3, 3e-3, 1e-2, 3e-2, 0.1, 0.3, 1.0)
-CLASS_WEIGHTS = (1.0, 2.0, 3.0, 5.0, 7.0)
-
-
-def grid_search(spark: SparkSession, root: str, strengths: tuple[float, ...] = STRENGTHS,
-                class_weights: tuple[float, ...] = CLASS_WEIGHTS, folds: int = 3, max_iter: int = 25
-                ) -> DataFrame:
-    """Linear SVM strength by positive-class weight (9 x 5 = 45 points),
-    each scored by mean ROC-AUC over ``folds`` folds (the stratified folds
-    taken modulo ``folds``, so class shares hold). Spark's linear SVM is
-    L2-penalised; the class weight is a choice among weight columns."""
-    from pyspark.ml.classification import LinearSVC
-    x = prepared_churn_features(spark, root).withColumn("fold", F.col("fold") % folds)
-    for i, w in enumerate(class_weights):
-        x = x.withColumn(f"w{i}", F.when(F.col("label") == 1, F.lit(w)).otherwise(F.lit(1.0)))
-    x = right_size(x)
-    svm = LinearSVC(labelCol="label", maxIter=max_iter)
-    grid = ParamGridBuilder().addGrid(svm.regParam, list(strengths)).addGrid(
-        svm.weightCol, [f"w{i}" for i in range(len(class_weights))]).build()
-    cv = CrossValidator(estimator=svm, estimatorParamMaps=grid, foldCol="fold", numFolds=folds,
-                        evaluator=BinaryClassificationEvaluator(numBins=0, labelCol="label", rawPredictionCol="rawPrediction"),
-                        parallelism=8, seed=SEED)
-    fitted = cv.fit(x)
-    x.unpersist()
-    rows = []
-    for params, mean, std in zip(grid, fitted.avgMetrics, fitted.stdMetrics):
-        values = {p.name: v for p, v in params.items()}
-        rows.append((float(values["regParam"]), class_weights[int(values["weightCol"][1:])], float(mean), float(std)))
-    best = max(range(len(rows)), key=lambda i: (rows[i][2], -i))
-    return spark.createDataFrame([(*r, i == best) for i, r in enumerate(rows)],
-                                 "reg_param double, class_weight double, mean_auc double, std_auc double, "
-                                 "is_best boolean")
-
-
-def random_search(spark: SparkSession, root: str, draws: int = 8, folds: int = 3, metric: str = "areaUnderROC",
-                  seed: int = SEED) -> DataFrame:
-    """Boosted-tree settings drawn at random with a fixed seed (depth,
-    rounds, step size, row subsampling), each scored by the mean
-    cross-validated ``metric``: 'areaUnderROC' or 'recall' of the churn class
-    at probability 0.5. Folds are the stratified folds taken modulo ``folds``."""
-    import numpy as np
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    rng = np.random.default_rng(seed)
-    settings = [(int(rng.integers(2, 7)), int(rng.integers(10, 41)), float(np.round(rng.uniform(0.03, 0.3), 3)),
-                 float(np.round(rng.uniform(0.5, 1.0), 3))) for _ in range(draws)]
-    x = prepared_churn_features(spark, root).withColumn("_cv", F.col("fold") % folds)
-    x = right_size(x)
-    if metric == "recall":
-        evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="recallByLabel", metricLabel=1.0)
-    else:
-        evaluator = BinaryClassificationEvaluator(numBins=0, labelCol="label", metricName=metric)
-    rows = []
-    for i, (depth, rounds, step, subsample) in enumerate(settings):
-        scores = []
-        for k in range(folds):
-            gbt = GBTClassifier(labelCol="label", maxDepth=depth, maxIter=rounds, stepSize=step,
-                                subsamplingRate=subsample, seed=seed)
-            model = gbt.fit(x.where(F.col("_cv") != k))
-            scores.append(evaluator.evaluate(model.transform(x.where(F.col("_cv") == k))))
-        rows.append((i + 1, depth, rounds, step, subsample, float(np.mean(scores)), float(np.std(scores, ddof=1))))
-    x.unpersist()
-    best = max(range(len(rows)), key=lambda i: (rows[i][5], -i))
-    return spark.createDataFrame([(*r, i == best) for i, r in enumerate(rows)],
-                                 "draw int, max_depth int, rounds int, step_size double, subsampling double, "
-                                 "mean_metric double, std_metric double, is_best boolean")
-
-
-def grid_search_job(spark, root):
-    return grid_search(spark, root)
-
-
-def random_search_job(spark, root):
-    return random_search(spark, root)
-
-
 def feature_store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the prepared churn training matrix (vector plus slot names) to
     the checkpoint folder, read it back and return its non-zero slots by
