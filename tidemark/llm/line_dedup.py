@@ -2,159 +2,121 @@
 
 Lines are compared in lower case with white-space runs as one space, as sets
 of eight-character shingles. Equal lines are counted first, by digest, and only
-distinct lines go on. A line's signature is its smallest shingle hashes, taken
-over the shingles that start a word: similar lines agree on these as they do on
-all. Every two of the first four form a band. Two lines at the limit of 80 %
-similarity share a band with a chance of 97 %, at 90 % with one of 99.6 %.
-
-The lines of a small band are all compared with each other, those of a large one
-with three of them, its heads. Pairs with similar signatures are verified on
-their full shingle sets; only their texts are fetched for it. Large bands come
-from common wording. Where one still holds lines of different components, its
-lines meet again by their rarest hashes, of which similar lines share some. Of
-every connected component of similar lines the first one in the corpus stays.
-
-All steps are DataFrame operations on JVM functions.
+distinct lines go on. A line's signature is its smallest shingle hash under
+each of 36 hash functions; every four of them form a band. Two lines at the
+limit of 80 % similarity share a band with a chance of 99.1 %, at 90 % with one
+of nearly 100 %.
+
+Each line of a band is first verified against the band's first line, on full
+shingle sets. That links the copies of one line, however many there are. Bands
+that still hold lines of different components come from common wording. Their
+lines are gathered into clusters and dealt into blocks, any two of which meet
+once. There an index of each line's rarest shingles finds the pairs that can be
+similar: lines at the limit share at least one of the rarest fifth. Blocks
+return the links that join components, never all pairs. Of every connected
+component of similar lines the first one in the corpus stays.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from tidemark.llm.common import read_parquet, written
+from tidemark.llm.common import map_arrow, read_parquet, written
 from tidemark.llm.components import connected
+from tidemark.session import ship_package
 
 SHINGLE_CHARS = 8
-# Smallest hashes kept of a line, how many of them form bands, and how many two similar lines share at least.
-SIGNATURE, BANDED, SHARED = 8, 4, 4
-# Longer words, as in scripts without spaces, are signed by all their shingles.
-LONG_WORD = 24
+BANDS, ROWS = 9, 4
 # Percent of the shingles of two lines that both must have.
 SIMILARITY = 80
-# Lines of a band up to which all are compared with each other, and pairs that one group of rare hashes may have.
-SMALL_BAND, GROUP_PAIRS = 16, 50_000
-# Percent of the word-start hashes that similar lines share at least, with a margin for chance.
-SHARED_STARTS = 70
+# Lines and characters of a block. Lines of larger clusters meet in pairs of blocks.
+BLOCK_LINES, BLOCK_CHARS = 2_000, 2_000_000
+# Characters that are hashed at once.
+CHUNK_CHARS = 2_000_000
 # Shorter lines are often ordinary phrases, headings or list marks: they are reported, but stay in texts.
 MIN_CHARS = 30
 
-
-def shingle_hashes(line: Column) -> Column:
-    """Hashes of all shingles of a line, in their order; a line shorter than a shingle is one itself.
-
-    In UTF-32 a character takes four bytes, so each place is found at once.
-    """
-    size = 4 * SHINGLE_CHARS
-    # The one-element array has the line encoded once, not once per shingle.
-    return F.get(F.transform(F.array(F.encode(line, "UTF-32")), lambda data: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(data) - size + 1, F.lit(1)), F.lit(4)),
-        lambda at: F.xxhash64(F.substring(data, at, F.lit(size))))), F.lit(0))
-
-
-def start_hashes(line: Column) -> Column:
-    """Distinct hashes, in order, of the shingles that start a word, and of all those inside very long words."""
-    def hashes(words: Column) -> Column:
-        starts = F.transform(words, lambda word, i: F.xxhash64(
-            F.substring(F.concat(word, F.lit(" "), F.get(words, i + 1)), 1, SHINGLE_CHARS)))
-        inside = F.flatten(F.transform(F.filter(words, lambda word: F.length(word) > LONG_WORD), shingle_hashes))
-        # The last word has no successor and so the hash of null.
-        return F.concat(F.array_remove(starts, F.xxhash64(F.lit(None).cast("string"))), inside)
-
-    found = F.get(F.transform(F.array(F.split(line, " ")), hashes), F.lit(0))
-    return F.sort_array(F.array_distinct(found))
-
-
-def signature(line: Column) -> Column:
-    """The smallest of the line's start hashes."""
-    return F.slice(start_hashes(line), 1, SIGNATURE)
-
-
-def _plain(text: Column) -> Column:
-    """Lower case, with white-space runs inside lines as one space; null counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    # Most texts have single spaces only, which a plain search tells much faster than a pattern.
-    runs = reduce(Column.__or__, [text.contains(x) for x in ("  ", "\t", "\x0b", "\x0c", "\r")])
-    return F.lower(F.when(runs, F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")).otherwise(text))
-
-
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines that are not blank: norm, key (digest of norm), place (null ids last, doc_id, text_hash, line from 0)."""
-    # The text is hashed and split before its lines become rows, or it would be copied and hashed for each of them.
-    split = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
-                        F.split(_plain(F.col(text_col)), "\n").alias("lines"))
-    # No split array is empty; the outer form spares a filter that would split each text once more to see that.
-    found = split.select("doc_id", "text_hash", F.posexplode_outer("lines").alias("line", "norm"))
-    return found.withColumn("norm", F.trim("norm")).where("norm != ''").select(
-        "norm", F.unhex(F.md5("norm")).alias("key"),
-        F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "line").alias("place"))
-
-
-def _bands(lines: DataFrame) -> DataFrame:
-    """``id`` and ``band`` of every line that shares a band, with the band's count of lines ``n`` and its heads."""
-    low = [F.get("low", F.lit(i)) for i in range(BANDED)]
-    # A line with a single hash has it as its band.
-    bands = lines.select("id", F.explode(F.array(F.when(F.size("low") == 1, low[0]), *[
-        F.when(low[j].isNotNull(), F.xxhash64(low[i], low[j])) for i, j in combinations(range(BANDED), 2)])).alias("band")) \
-        .where("band IS NOT NULL")
-    mixed = F.struct(F.xxhash64("id", "band"), "id")
-    heads = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("h0"), F.max("id").alias("h1"),
-                                      F.min(mixed)["id"].alias("h2")).where("h0 != h1")
-    return bands.join(written(heads), "band")
-
-
-def _candidates(bands: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b``: all of a small band, and each line of a large one with the band's heads."""
-    small = bands.where(F.col("n") <= SMALL_BAND).groupBy("band").agg(F.collect_list("id").alias("ids")) \
-        .select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).where("a > b")
-    large = bands.where(F.col("n") > SMALL_BAND).select("id", F.explode(F.array("h0", "h1", "h2")).alias("head")) \
-        .where("id != head").select(F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b"))
-    return small.unionByName(large).distinct()
-
-
-def _alike_signatures(a: str, b: str) -> Column:
-    return F.size(F.array_intersect(a, b)) >= F.least(F.lit(SHARED), F.size(a) - 1, F.size(b) - 1)
-
-
-def _rare_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of different components that share enough start hashes. ``lines``: id, component, low, starts.
-
-    With a line's hashes ordered from rare to common, the first one that two
-    similar lines share is near the front of both, the second one soon after it,
-    and so on. Lines are grouped by their first shared hash; a group with too
-    many pairs is divided by the next shared one, until all groups are small.
-    """
-    each = lines.select("id", F.explode("starts").alias("hash"))
-    counts = written(each.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"))
-    ordered = each.join(counts, "hash").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "hash")))["hash"].alias("hashes"))
-    # Hashes of one line only are never shared, but count among those that may differ.
-    spare = F.size("starts") - F.ceil(F.size("starts") * SHARED_STARTS / 100).cast("int") - (F.size("starts") - F.size("hashes"))
-    ordered = written(lines.join(ordered, "id").select("id", "component", "low", "hashes", spare.alias("spare")).where("spare >= 0"))
-    state, depth, found = ordered.select("id", F.lit(0).cast("long").alias("path"), F.lit(-1).alias("at")), 0, []
-    while True:
-        last = F.least(F.col("spare") + depth, F.size("hashes") - 1)
-        members = written(state.join(ordered, "id").where(last > F.col("at")).select(
-            "id", "component", "low", "path", "hashes", F.explode(F.sequence(F.col("at") + 1, last)).alias("at"))
-            .select("id", "component", "low", F.xxhash64("path", F.get("hashes", F.col("at"))).alias("path"), "at"))
-        # Lines of a group's largest component need no comparison with each other.
-        groups = written(members.groupBy("path", "component").agg(F.count("*").alias("n")).groupBy("path").agg(
-            F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
-            .select("path", F.col("main.component").alias("main"), (F.col("n") * (F.col("n") - F.col("main.n"))).alias("pairs"))
-            .where("pairs > 0"))
-        small = groups.where(F.col("pairs") <= GROUP_PAIRS)
-        one = members.join(small, "path").where("component != main").select(
-            "path", "main", F.col("id").alias("a"), F.col("component").alias("a_component"), F.col("low").alias("a_low"))
-        other = members.select("path", F.col("id").alias("b"), F.col("component").alias("b_component"), F.col("low").alias("b_low"))
-        found.append(written(one.join(other, "path").where(
-            (F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("main")) | (F.col("a") > F.col("b")))
-            & _alike_signatures("a_low", "b_low")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()))
-        state = written(members.join(groups.where(F.col("pairs") > GROUP_PAIRS).select("path"), "path").select("id", "path", "at"))
-        if state.isEmpty():
-            return reduce(DataFrame.unionByName, found).distinct()
-        depth += 1
+_SPACES = re.compile(r"[\x20\x09\x0B-\x0D]+")
+_FACTORS = np.random.default_rng(7).integers(0, 1 << 31, (2, BANDS * ROWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def plain_lines(text: str | None) -> list[str]:
+    """The lines of a text as they are compared; null counts as empty."""
+    return [line.strip(" ") for line in _SPACES.sub(" ", (text or "").lower()).split("\n")]
+
+
+def shingles(line: str) -> set[str]:
+    """All shingles of a line; a line shorter than a shingle is one itself."""
+    return {line[i:i + SHINGLE_CHARS] for i in range(max(1, len(line) - SHINGLE_CHARS + 1))}
+
+
+def signatures(lines: list[str]) -> np.ndarray:
+    """A number for each band (column) of each line (row)."""
+    # Short lines are filled up with a character that no line has; the same character keeps lines apart.
+    lines = [line.ljust(SHINGLE_CHARS, "\n") for line in lines]
+    chars = np.frombuffer(("\n".join(lines) + "\n" * SHINGLE_CHARS).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    for width in (1, 2, 4):
+        chars = chars[:-width] * np.uint64(0x9E3779B97F4A7C15) + (chars[width:] ^ (chars[width:] >> np.uint64(31)))
+    sizes = np.array([len(line) for line in lines])
+    counts = sizes - SHINGLE_CHARS + 1
+    firsts = np.cumsum(counts) - counts
+    # Shingles that reach into the next line are left out.
+    own = np.repeat(np.cumsum(sizes + 1) - sizes - 1 - firsts, counts) + np.arange(int(counts.sum()))
+    hashes = chars[own]
+    hashes = ((hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)).astype(np.uint32)
+    bands = np.zeros((BANDS, len(lines)), np.uint64)
+    for i, (factor, addend) in enumerate(_FACTORS.T):
+        low = np.minimum.reduceat(hashes * factor + addend, firsts)
+        bands[i // ROWS] = (bands[i // ROWS] ^ (bands[i // ROWS] >> np.uint64(29))) * np.uint64(0x94D049BB133111EB) + low + np.uint64(1)
+    return (bands * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32).view(np.int32).T
+
+
+def _marks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Lines that are not blank: key (digest), place (null ids last, doc_id, text_hash, line from 0), size, bands."""
+    def marked(places: list[tuple], lines: list[str]) -> pa.RecordBatch:
+        number: dict[str, int] = {}
+        which = [number.setdefault(line, len(number)) for line in lines]
+        found = signatures(list(number))[which]
+        keys = [xxhash.xxh3_128_digest(line.encode()) for line in number]
+        ids, hashes, at = zip(*places, strict=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([keys[i] for i in which], pa.binary()), pa.array(ids, kind), pa.array(hashes, pa.int64()), pa.array(at, pa.int32()),
+             pa.array([len(line) for line in lines], pa.int32()),
+             pa.ListArray.from_arrays(pa.array(np.arange(len(lines) + 1) * BANDS, pa.int32()), pa.array(found.ravel()))],
+            ["key", "doc_id", "text_hash", "line", "size", "bands"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, lines, size = [], [], 0
+            for doc_id, text, text_hash in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                for at, line in enumerate(plain_lines(text)):
+                    if line:
+                        places.append((doc_id, text_hash, at))
+                        lines.append(line)
+                        size += len(line)
+                if size > CHUNK_CHARS:
+                    yield marked(places, lines)
+                    places, lines, size = [], [], 0
+            if lines:
+                yield marked(places, lines)
+
+    picked = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    kind = to_arrow_type(picked.schema["doc_id"].dataType)
+    name = picked.schema["doc_id"].dataType.simpleString()
+    return map_arrow(picked, rows, f"key binary, doc_id {name}, text_hash long, line int, size int, bands array<int>").select(
+        "key", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "line").alias("place"), "size", "bands")
 
 
 def _texts(places: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -162,48 +124,113 @@ def _texts(places: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> Da
     wanted = written(places.groupBy(F.col("place.doc_id").alias("_id"), F.col("place.text_hash").alias("_hash"))
                      .agg(F.collect_list(F.struct("id", "place.line")).alias("wanted")))
     texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("_own"))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, lines in zip(batch.column(0), batch.column(1), strict=True):
+                plain, picked = plain_lines(text.as_py()), lines.as_py()
+                yield pa.RecordBatch.from_arrays([pa.array([x["id"] for x in picked], pa.int64()),
+                                                  pa.array([plain[x["line"]] for x in picked])], ["id", "norm"])
+
     # Rows that repeat an id and its text hold the same line.
-    # Exploding an array of one element computes it once, however often later columns use it.
-    return written(texts.join(wanted, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash")))
-                   .select("wanted", F.explode_outer(F.array(F.split("_text", "\n"))).alias("lines"))
-                   .select(F.explode(F.transform("wanted", lambda w: F.struct(
-                       w["id"].alias("id"), F.trim(_plain(F.get("lines", w["line"]))).alias("norm")))).alias("x"))
-                   .select("x.*").dropDuplicates(["id"]))
+    found = texts.join(wanted, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash"))).select("_text", "wanted")
+    return written(map_arrow(found, rows, "id long, norm string").dropDuplicates(["id"]))
+
+
+def _alike(a: set[str], b: set[str]) -> bool:
+    common = len(a & b)
+    return 100 * common >= SIMILARITY * (len(a) + len(b) - common)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets are similar."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [_alike(shingles(a), shingles(b)) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
     text = lambda c: texts.select(F.col("id").alias(c), F.col("norm").alias(f"{c}_norm"))
-    # The pairs are few bytes but much work, so they are dealt to as many tasks as a shuffle has.
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = pairs.repartition(tasks, "a", "b").join(text("a"), "a").join(text("b"), "b").select("a", "b", F.explode(F.array(
-        F.struct(*[F.array_distinct(shingle_hashes(F.col(f"{c}_norm"))).alias(c) for c in "ab"]))).alias("sets"))
-    # Common shingles / (all of both - common ones) >= limit, solved for the common ones, so that they are found once.
-    alike = (100 + SIMILARITY) * F.size(F.array_intersect("sets.a", "sets.b")) \
-        >= SIMILARITY * (F.size("sets.a") + F.size("sets.b"))
-    return written(sets.where(alike).select("a", "b"))
+    both = pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "a_norm", "b_norm")
+    return map_arrow(both, rows, "a long, b long")
+
+
+def joining_links(ids: list[int], components: list[int], lines: list[str]) -> list[tuple[int, int]]:
+    """Links between similar lines of different components, as many as join them."""
+    sets = [shingles(line) for line in lines]
+    uses = Counter(chain.from_iterable(sets))
+    parent = {c: c for c in components}
+
+    def root(c: int) -> int:
+        while parent[c] != c:
+            parent[c] = parent[parent[c]]
+            c = parent[c]
+        return c
+
+    index: defaultdict[str, defaultdict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+    found = []
+    for i, own in enumerate(sets):
+        # Similar lines share one of these at least: of n shingles, all but the share that must agree, and one more.
+        rare = sorted(own, key=lambda s: (uses[s], s))[:len(own) - math.ceil(len(own) * SIMILARITY / 100) + 1]
+        rare = [s for s in rare if uses[s] > 1]
+        tried = set()
+        for shingle in rare:
+            for component, others in index[shingle].items():
+                for j in others:
+                    if root(component) == root(components[i]):
+                        break
+                    if j not in tried:
+                        tried.add(j)
+                        if _alike(own, sets[j]):
+                            found.append((ids[i], ids[j]))
+                            parent[root(component)] = root(components[i])
+        for shingle in rare:
+            index[shingle][components[i]].append(i)
+    return found
+
+
+def _joined(open_lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join components inside clusters. ``open_lines``: id, cluster, component, size."""
+    ship_package(texts.sparkSession)
+    parts = written(open_lines.groupBy("cluster").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_LINES, F.sum("size") / BLOCK_CHARS)).cast("int").alias("parts")))
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    # A line of part p meets part q in the block (smaller, larger).
+    met = open_lines.join(parts, "cluster").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
+        .select("id", "cluster", "component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+    def rows(table: pa.Table) -> pa.Table:
+        found = joining_links(*(table.column(c).to_pylist() for c in ("id", "component", "norm")))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return met.join(texts, "id").groupBy("cluster", "low", "high").applyInArrow(rows, "a long, b long")
 
 
 def similar_lines(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Components (``node``, ``component``) of similar lines. ``lines``: id, place, low (signature)."""
-    bands = written(_bands(lines))
-    pairs = written(_candidates(bands))
-    known = written(lines.select("id", "place", "low").join(bands.select("id").distinct(), "id"))
-    side = lambda c: known.select(F.col("id").alias(c), F.col("low").alias(f"{c}_low"))
-    likely = written(pairs.join(side("a"), "a").join(side("b"), "b").where(_alike_signatures("a_low", "b_low")).select("a", "b"))
-    ends = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    links = _verified(likely, _texts(known.join(ends, "id"), docs, id_col, text_col))
+    """Components (``node``, ``component``) of similar lines. ``lines``: id, place, size, bands."""
+    band = F.posexplode("bands").alias("at", "value")
+    # Both uses of the bands share this one exchange.
+    banded = lines.select("id", band).select("id", (F.col("at") * F.lit(1 << 32) + F.col("value")).alias("band")).repartition("band")
+    heads = banded.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
+    members = written(banded.join(heads, "band").where("id != head"))
+    pairs = written(members.select(F.col("id").alias("a"), F.col("head").alias("b")).distinct())
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = _texts(lines.select("id", "place").join(ends, "id"), docs, id_col, text_col)
+    links = written(_verified(pairs, texts))
     found = written(connected(links))
-    large = written(bands.where(F.col("n") > SMALL_BAND).select("id", "band").join(found, F.col("id") == F.col("node"), "left")
-                    .select("id", "band", F.coalesce("component", "id").alias("component")))
-    mixed = large.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("band")
-    apart = written(large.join(mixed, "band").select("id", "component").distinct())
-    if apart.isEmpty():
+    # In a band of two lines their one pair was verified. In a larger one, lines apart from the head may still be similar.
+    component = lambda c: F.coalesce(F.col("component"), F.col(c))
+    larger = members.where("n > 2").join(found, F.col("id") == F.col("node"), "left").select("id", "head", "band", component("id").alias("own")) \
+        .join(found, F.col("head") == F.col("node"), "left").select("id", "head", "band", "own", component("head").alias("main"))
+    apart = larger.where("own != main").select("band").distinct()
+    hanging = written(larger.join(apart, "band").select("id", "head").distinct())
+    if hanging.isEmpty():
         return found
-    texts = _texts(known.join(apart, "id"), docs, id_col, text_col)
-    more = written(_rare_pairs(written(apart.join(known.select("id", "low"), "id").join(
-        texts.select("id", start_hashes(F.col("norm")).alias("starts")), "id"))))
-    return connected(links.unionByName(_verified(more, texts)))
+    clusters = written(connected(hanging, "id", "head"))
+    clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct()) \
+        .select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    open_lines = written(clusters.join(lines.select("id", "size"), "id").join(found, F.col("id") == F.col("node"), "left")
+                         .select("id", "cluster", "size", component("id").alias("component")))
+    return connected(links.unionByName(_joined(open_lines, texts)))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -214,21 +241,32 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     blank ones. Null and empty texts have none. Rows that repeat an id and
     its text count as one document. Other columns are ignored.
     """
-    places = written(_lines(docs, id_col, text_col).select(
-        "key", "place", signature(F.col("norm")).alias("low")))
-    distinct = places.groupBy("key").agg(
-        F.min("place").alias("place"), F.count("*").alias("uses"), F.first("low").alias("low"))
+    places = written(_marks(docs, id_col, text_col))
+    distinct = places.groupBy("key").agg(F.min("place").alias("place"), F.count("*").alias("uses"),
+                                         F.first("size").alias("size"), F.first("bands").alias("bands"))
     lines = written(distinct.withColumn("id", F.monotonically_increasing_id()))
     found = similar_lines(lines, docs, id_col, text_col)
     known = lines.select("id", "key", "place", "uses").join(found, F.col("id") == F.col("node"), "left") \
         .withColumn("component", F.coalesce("component", "id"))
-    groups = known.groupBy("component").agg(F.min("place").alias("keep"), F.sum("uses").alias("total")).where("total > 1")
+    # Lines that occur once and resemble no other have no group.
+    known = written(known.where("uses > 1 OR node IS NOT NULL").select("id", "key", "place", "component").unionByName(
+        lines.join(found.select(F.col("component").alias("id")).distinct(), "id").where("uses = 1")
+        .select("id", "key", "place", F.col("id").alias("component"))))
+    groups = known.groupBy("component").agg(F.min("place").alias("keep"))
     kept = written(known.select("key", "component").join(written(groups), "component").select("key", "keep"))
     return places.select("key", "place").join(kept, "key").where(F.col("place") != F.col("keep")).select(
         "place.doc_id", "place.text_hash", "place.line", F.col("keep.doc_id").alias("keep_id"),
         F.col("keep.line").alias("keep_line"))
 
 
+def _plain(text: Column) -> Column:
+    """Lower case, with white-space runs inside lines as one space; null counts as empty."""
+    text = F.coalesce(text, F.lit(""))
+    # Most texts have single spaces only, which a plain search tells much faster than a pattern.
+    runs = reduce(Column.__or__, [text.contains(x) for x in ("  ", "\t", "\x0b", "\x0c", "\r")])
+    return F.lower(F.when(runs, F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")).otherwise(text))
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without their repeated lines of 30 characters or more, with all their columns.
 
