@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import _BUCKET, global_ordinal
+from tidemark.operators.sampling import random_groups
 from tidemark.plans.metrics import score_levels
 from tidemark.sources.tables import read_table
 
@@ -254,3 +255,15 @@ def classification_metrics_job(spark, root):
     from tidemark.plans.metrics import classification_metrics
     return classification_metrics(_scores(spark, root))
 
+
+def retention_test_groups(scores: DataFrame, size: int = 4_000, seed: int = 42) -> DataFrame:
+    """Two separate random groups for a retention test, ``id`` and ``arm``: one gets the campaign, one is left alone.
+
+    Both have ``size`` users, or half of all users each if there are fewer.
+    """
+    each = min(size, scores.count() // 2)
+    return random_groups(scores.select("id"), {"campaign": each, "control": each}, seed)
+
+
+def retention_test_groups_job(spark, root):
+    return retention_test_groups(read_table(spark, root, "campaign_scores"))
