@@ -54,5 +54,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from:
     picked = labels.where(learn_from & F.col(label).isNotNull() & F.col("doc_id").isNotNull()) \
         .groupBy("doc_id").agg(F.max(label).alias("_label")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).withColumnRenamed("doc_id", "_id")
-    return docs.join(F.broadcast(picked), F.col(id_col) == F.col("_id")) \
-        .select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col("_label").cast("int").alias("label"))
+    texts = docs.select(F.col(id_col).alias("_own"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return texts.join(F.broadcast(picked), F.col("_own") == F.col("_id")).select("text", F.col("_label").cast("int").alias("label"))
+
+
+def matched_rows(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every row of ``docs``, packed as ``row`` so that no name clashes, with what ``found`` has for its id and text.
+
+    ``found`` has ``doc_id``, ``text_hash`` and further columns, which are null for rows that it does not name.
+    """
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("row")[id_col].eqNullSafe(F.col("doc_id")) & (F.xxhash64(F.col("row")[text_col]) == F.col("text_hash"))
+    return rows.join(found, same, "left")
+
+
+def with_text(rows: DataFrame, docs: DataFrame, text_col: str, text: Column) -> DataFrame:
+    """The packed rows with the columns of ``docs`` again, and another text."""
+    return rows.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tidemark.llm.common import map_arrow, read_parquet, written
+from tidemark.llm.common import map_arrow, matched_rows, read_parquet, with_text, written
 from tidemark.llm.components import connected
 from tidemark.session import ship_package
 
@@ -273,13 +273,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     A document that keeps no line but white space, though it had text, is
     dropped; one that was null or empty before stays as it is.
     """
-    gone = repeated_lines(docs, id_col, text_col).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")) \
-        .agg(F.collect_set("line").alias("_gone"))
-    joined = docs.join(written(gone), docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left")
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i)
+    gone = repeated_lines(docs, id_col, text_col).groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("gone"))
+    rows, text = matched_rows(docs, written(gone), id_col, text_col), F.col("row")[text_col]
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("gone", i)
                                  | (F.length(F.trim(_plain(line))) < MIN_CHARS)), "\n")
-    return joined.withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(left)) \
-        .where(F.col("_gone").isNull() | F.col(text_col).rlike(r"\S")).select(*docs.columns)
+    rows = rows.withColumn("left", F.when(F.col("gone").isNull(), text).otherwise(left))
+    return with_text(rows.where(F.col("gone").isNull() | F.col("left").rlike(r"\S")), docs, text_col, F.col("left"))
 
 
 def repeated_lines_job(spark: SparkSession, root: str) -> DataFrame:

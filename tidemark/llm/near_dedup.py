@@ -236,7 +236,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     groups = group_near_duplicates(docs, limit=DROP_LIMIT)
     gone = written(groups.where("NOT kept AND n_shingles > 0").select(F.col("doc_id").alias("_id")).distinct())
-    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_id"]), "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_parquet, written
+from tidemark.llm.common import matched_rows, read_parquet, with_text, written
 
 # Names that credentials are assigned to, and such an assignment up to its value.
 NAMES = r"(?i:(?:token|passw(?:or)?d|pwd|secret|api[_-]?key|access[_-]?key|auth|credential)s?)"
@@ -129,16 +129,14 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
 
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with every secret replaced by ``[secret]``, with all their columns and rows."""
-    found = find_secrets(docs, None, id_col, text_col).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")) \
-        .agg(F.collect_set("value").alias("_values"))
-    joined = docs.join(written(found), docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left")
+    found = find_secrets(docs, None, id_col, text_col).groupBy("doc_id", "text_hash").agg(F.collect_set("value").alias("values"))
+    rows, text = matched_rows(docs, written(found), id_col, text_col), F.col("row")[text_col]
     # Longer values first, so that a value inside another leaves no rest of it.
-    ordered = F.transform(F.sort_array(F.transform("_values", lambda v: F.struct(-F.length(v), v.alias("v")))), lambda x: x["v"])
+    ordered = F.transform(F.sort_array(F.transform("values", lambda v: F.struct(-F.length(v), v.alias("v")))), lambda x: x["v"])
     alone = lambda v: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
-    masked = F.aggregate(ordered, F.col(text_col), lambda text, v: F.when(
+    masked = F.aggregate(ordered, text, lambda text, v: F.when(
         F.length(v) >= LONG_SECRET, F.replace(text, v, F.lit(MASK))).otherwise(F.regexp_replace(text, alone(v), F.lit(MASK))))
-    return joined.withColumn(text_col, F.when(F.col("_values").isNull(), F.col(text_col)).otherwise(masked)) \
-        .select(*docs.columns)
+    return with_text(rows, docs, text_col, F.when(F.col("values").isNull(), text).otherwise(masked))
 
 
 def secrets_job(spark: SparkSession, root: str) -> DataFrame:
