@@ -64,3 +64,9 @@ def test_single_and_many_buckets_agree(spark):
                 sorted(((r.o, r.prev_o) for r in prev.collect()), key=key))
 
     assert run(1_000_000) == run(5)
+
+
+def test_few_values_with_many_rows_spread_over_buckets(spark):
+    from tidemark.operators.ordered import _BUCKET, bucketize
+    sizes = bucketize(spark.range(60_000).select((F.col("id") % 50).alias("v")), ["v"], 3_000).groupBy(_BUCKET).count().collect()
+    assert len(sizes) > 10 and max(r["count"] for r in sizes) < 15_000

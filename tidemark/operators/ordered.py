@@ -36,6 +36,8 @@ _LOCAL = "_tm_local"
 BUCKET = _BUCKET
 
 # Mean distinct keys of a bucket; the largest bucket of many is about ten times the mean.
+# Rows are drawn as boundaries with this seed. Where buckets end does not change a result.
+BOUNDARY_SEED = 5
 ROWS_PER_BUCKET = 200_000
 
 
@@ -93,12 +95,13 @@ def _literal(row, fields: list[T.StructField]) -> str:
 def bucketize(df: DataFrame, order: Sequence[OrderSpec], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add the packed sort key and a range bucket; buckets follow the order.
 
-    One in ``rows_per_bucket`` distinct keys, picked by hash, is a boundary, so
-    the number of buckets follows the table without a bound.
+    The key of one in ``rows_per_bucket`` rows is a boundary, so the number of
+    buckets follows the table without a bound, and so it does where few keys
+    have many rows each.
     """
     keyed = df.withColumn(_KEY, sort_key(df, order))
     fields = keyed.schema[_KEY].dataType.fields
-    picked = keyed.where(F.pmod(F.xxhash64(_KEY), F.lit(rows_per_bucket)) == 0).select(_KEY).distinct().orderBy(_KEY) \
+    picked = keyed.where(F.rand(BOUNDARY_SEED) * rows_per_bucket < 1).select(_KEY).distinct().orderBy(_KEY) \
         .select([F.col(_KEY)[f.name].cast("string") for f in fields]).collect()
     bounds = [_literal(row, fields) for row in picked]
     return keyed.withColumn(_BUCKET, _bucket_expr(F.col(_KEY), bounds))
