@@ -180,7 +180,9 @@ def joining_links(ids: list[int], components: list[int], lines: list[str]) -> li
                         break
                     if j not in tried:
                         tried.add(j)
-                        if _alike(own, sets[j]):
+                        # Sets that differ more in size cannot be similar.
+                        sizes = sorted((len(own), len(sets[j])))
+                        if 100 * sizes[0] >= SIMILARITY * sizes[1] and _alike(own, sets[j]):
                             found.append((ids[i], ids[j]))
                             parent[root(component)] = root(components[i])
         for shingle in rare:
@@ -202,7 +204,9 @@ def _joined(open_lines: DataFrame, texts: DataFrame) -> DataFrame:
         found = joining_links(*(table.column(c).to_pylist() for c in ("id", "component", "norm")))
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return met.join(texts, "id").groupBy("cluster", "low", "high").applyInArrow(rows, "a long, b long")
+    # Blocks are few bytes but much work, so they are dealt to as many tasks as a shuffle has.
+    tasks, block = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["cluster", "low", "high"]
+    return met.join(texts, "id").repartition(tasks, *block).groupBy(*block).applyInArrow(rows, "a long, b long")
 
 
 def similar_lines(lines: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
