@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import models
+from tidemark.plans import models, next_basket
 
 
 def test_embedding_classifier_beats_majority(spark):
@@ -33,7 +33,7 @@ def test_best_threshold_matches_brute_force(spark):
     p = rng.uniform(size=300)
     y = (rng.uniform(size=300) < p).astype(int)
     df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(p, y)], "_p double, target int")
-    got = models.best_threshold(df, grid=19)
+    got = next_basket.best_threshold(df, grid=19)
 
     def f1(t):
         pred = p > t

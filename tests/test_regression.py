@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators.linear import logit, ols
 from tidemark.plans import regression
@@ -95,3 +96,34 @@ def test_anova_type2_matches_numpy(spark):
     assert got["furnace"].sum_sq == pytest.approx(rss(d) - rss(d, f), rel=1e-6)
     assert got["deoxid:furnace"].sum_sq == pytest.approx(rss(d, f) - rss(d, f, d * f), rel=1e-5, abs=1e-12)
     assert got["Residual"].df == len(y) - 4
+
+
+def _forecast_rows(spark, rng, n):
+    x = rng.normal(1, 0.1, (n, 6))
+    y = 2 + x[:, :5] @ np.array([1.0, -2.0, 0.5, 3.0, 0.0]) + rng.normal(0, 0.01, n)
+    return x, y, "C double, Si double, P double, Ni double, Cu double, Al double, castability double"
+
+
+def test_forecast_leaves_out_outlying_trials(spark):
+    x, y, schema = _forecast_rows(spark, np.random.default_rng(5), 80)
+    x[3, 4], y[3] = 9.0, 500.0  # outlying in copper, which is no term of the fit
+    trials = spark.createDataFrame([(*map(float, row), float(v)) for row, v in zip(x, y)], schema)
+    melts = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x[:10])] + [(10, None, 1.0, 1.0, 1.0, 1.0, 1.0),
+                                  (11, 50.0, 1.0, 1.0, 1.0, 1.0, 1.0)], "melt_id long, " + schema.rsplit(",", 1)[0])
+    found = {r.melt_id: r for r in regression.castability_forecast(trials, melts).collect()}
+    lo, hi = np.percentile(x, [25, 75], axis=0)
+    keep = ((x >= lo - 1.5 * (hi - lo)) & (x <= hi + 1.5 * (hi - lo))).all(axis=1)
+    design = np.column_stack([np.ones(80), x[:, [0, 1, 2, 3, 5]]])
+    beta = np.linalg.lstsq(design[keep], y[keep], rcond=None)[0]
+    assert [found[i].predicted for i in range(10)] == pytest.approx(list(design[:10] @ beta))
+    assert (found[10].predicted, found[10].in_range) == (None, None)
+    assert found[11].predicted is not None and found[11].in_range is False
+
+
+def test_forecast_needs_trials_that_determine_it(spark):
+    x, y, schema = _forecast_rows(spark, np.random.default_rng(6), 40)
+    x[:, 1] = 2 * x[:, 0]
+    trials = spark.createDataFrame([(*map(float, row), float(v)) for row, v in zip(x, y)], schema)
+    melts = trials.drop("castability").withColumn("melt_id", F.lit(1).cast("long"))
+    for rows in (trials, trials.limit(0)):
+        assert {tuple(r)[1:] for r in regression.castability_forecast(rows, melts).collect()} == {(None, None)}

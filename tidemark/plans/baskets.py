@@ -17,9 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -274,6 +272,24 @@ def column_roles(table: DataFrame, features: list[str]) -> DataFrame:
     return stats.select("column", role.alias("role"))
 
 
+def items_bought_together(log: DataFrame) -> DataFrame:
+    """Pairs of items found in one order, and how much more often than chance (``lift``).
+
+    An order is a distinct buyer and time. Rare pairs are kept; repeated lines
+    count once. Pairs are counted before they are shuffled.
+    """
+    lines = materialize(clean_log(log))
+    total = F.lit(lines.select(USER, TS).distinct().count())
+    other = lines.withColumnRenamed(ITEM, "item_b")
+    pairs = lines.withColumnRenamed(ITEM, "item_a").join(other, [USER, TS]).where("item_a < item_b") \
+        .groupBy("item_a", "item_b").agg(F.count("*").alias("orders"))
+    uses = lambda item, n: lines.groupBy(F.col(ITEM).alias(item)).agg(F.count("*").alias(n))
+    n, a, b = F.col("orders"), F.col("_a"), F.col("_b")
+    return pairs.join(uses("item_a", "_a"), "item_a").join(uses("item_b", "_b"), "item_b").select(
+        "item_a", "item_b", "orders", (n / total).alias("support"), (n / a).alias("confidence_ab"),
+        (n / b).alias("confidence_ba"), (n.cast("double") * total / (a.cast("double") * b)).alias("lift"))
+
+
 # Selection and transforms ---------------------------------------------------------------------
 
 def mutual_information(table: DataFrame, features: list[str], label: str = "target", bins: int = 10) -> DataFrame:
@@ -305,11 +321,12 @@ MI_FEATURES = ["orders", "orders_rank", "reorders", "reorders_rank", "days_since
 
 def select_by_mutual_info(log: DataFrame, threshold: float = 0.001) -> DataFrame:
     holdout = Holdout(log)
+    holdout.history = materialize(holdout.history)
     blocks = feature_blocks(holdout.history)
     table = holdout.labels()
     for name in FEATURE_BLOCKS:
         table = table.join(blocks[name], PAIR)
-    mi = mutual_information(table, MI_FEATURES)
+    mi = mutual_information(materialize(table), MI_FEATURES)
     return mi.select("feature", "mi", (F.col("mi") > threshold).alias("keep"))
 
 
@@ -322,51 +339,84 @@ def _yeo_johnson(x, lam):
     return F.when(x >= 0, pos).otherwise(neg)
 
 
-def yeo_johnson_lambdas(long: DataFrame, lo: float = -5.0, hi: float = 5.0, rounds: int = 3,
-                        points: int = 41) -> DataFrame:
-    """Maximum-likelihood lambda per feature of a long (feature, x) table.
+def value_counts(table: DataFrame, features: list[str]) -> DataFrame:
+    """How often each feature has each value: ``feature``, ``x``, ``n``; nulls are left out."""
+    return table.select(F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])).alias("_f")
+    ).select("_f.*").where(F.col("x").isNotNull()).groupBy("feature", "x").agg(F.count("*").alias("n"))
+
 
-    Each round evaluates the profile log-likelihood on a grid in one pass
-    (rows times grid points, combined map-side), then narrows the grid around
-    the best point: three rounds of 41 points reach about 1e-4.
+def yeo_johnson_lambdas(values: DataFrame, points: int = 41, precision: float = 1e-3) -> DataFrame:
+    """Maximum-likelihood lambda per feature of a table of counted values.
+
+    Each pass evaluates the profile log-likelihood on a grid around the best
+    lambda so far, [-5, 5] at first. The grid moves and widens while its best
+    point lies on its edge and narrows otherwise. Lambdas whose values double
+    precision cannot tell apart take no part. A constant feature gets 1.
     """
-    spark = long.sparkSession
-    features = [r[0] for r in long.select("feature").distinct().collect()]
-    centre = {f: (lo + hi) / 2 for f in features}
-    half = {f: (hi - lo) / 2 for f in features}
-    const = long.groupBy("feature").agg(F.count("*").alias("_n"),
-                                        F.sum(F.signum("x") * F.log1p(F.abs("x"))).alias("_s"))
-    for _ in range(rounds):
+    spark = values.sparkSession
+    totals = values.groupBy("feature").agg(
+        F.sum("n").alias("_n"), F.sum(F.col("n") * F.signum("x") * F.log1p(F.abs("x"))).alias("_s"),
+        (F.min("x") == F.max("x")).alias("constant")).collect()
+    found = {r.feature: 1.0 for r in totals if r.constant}
+    grids = {r.feature: (0.0, 5.0) for r in totals if not r.constant}
+    sums = spark.createDataFrame([(r.feature, r._n, r._s) for r in totals], "feature string, _n long, _s double")
+    while grids:
         grid = spark.createDataFrame(
-            [(f, int(i), float(centre[f] - half[f] + 2 * half[f] * i / (points - 1))) for f in features
+            [(f, i, centre - half + 2 * half * i / (points - 1)) for f, (centre, half) in grids.items()
              for i in range(points)], "feature string, _i int, lam double")
         y = _yeo_johnson(F.col("x"), F.col("lam"))
-        sums = (long.join(F.broadcast(grid), "feature").groupBy("feature", "_i", "lam")
-                .agg(F.avg(y).alias("_m"), F.avg(y * y).alias("_m2")))
-        ll = sums.join(const, "feature").select(
-            "feature", "lam",
-            (-F.col("_n") / 2 * F.ln(F.greatest(F.col("_m2") - F.col("_m") * F.col("_m"), F.lit(1e-300)))
-             + (F.col("lam") - 1) * F.col("_s")).alias("_ll"))
-        best = ll.groupBy("feature").agg(F.max_by("lam", "_ll").alias("lam")).collect()
-        for row in best:
-            step = 2 * half[row.feature] / (points - 1)
-            centre[row.feature] = row.lam
-            half[row.feature] = step
-    return spark.createDataFrame([(f, float(centre[f])) for f in features], "feature string, lambda double")
+        moments = values.join(F.broadcast(grid), "feature").groupBy("feature", "_i", "lam").agg(
+            (F.sum(F.col("n") * y) / F.sum("n")).alias("_m"), (F.sum(F.col("n") * y * y) / F.sum("n")).alias("_m2"))
+        variance = F.col("_m2") - F.col("_m") * F.col("_m")
+        told_apart = (F.col("_m2") < float("inf")) & (variance > 1e-11 * F.col("_m2"))
+        likelihood = F.when(told_apart, (F.col("lam") - 1) * F.col("_s") - F.col("_n") / 2 * F.ln(variance))
+        best = moments.join(F.broadcast(sums), "feature").groupBy("feature").agg(
+            F.max_by(F.struct("_i", "lam"), likelihood).alias("best")).collect()
+        for feature, at in best:
+            centre, half = grids.pop(feature)
+            if at is None:
+                found[feature] = centre
+                continue
+            half = 2 * half if at._i in (0, points - 1) else 2 * half / (points - 1)
+            if half < precision:
+                found[feature] = at.lam
+            else:
+                grids[feature] = (at.lam, half)
+    return spark.createDataFrame(list(found.items()), "feature string, lambda double")
+
+
+def fit_power_transform(table: DataFrame, features: list[str]) -> DataFrame:
+    """``feature``, ``lambda``, and ``mean`` and population ``deviation`` of the transformed values.
+
+    Values are counted first, so the search costs as much as there are
+    different values, however many rows repeat them.
+    """
+    values = materialize(value_counts(table, features))
+    y = values.join(F.broadcast(yeo_johnson_lambdas(values)), "feature") \
+        .select("feature", "lambda", "n", _yeo_johnson(F.col("x"), F.col("lambda")).alias("_y"))
+    means = y.groupBy("feature").agg((F.sum(F.col("n") * F.col("_y")) / F.sum("n")).alias("mean"))
+    apart = F.col("_y") - F.col("mean")
+    return y.join(F.broadcast(means), "feature").groupBy("feature", "lambda", "mean") \
+        .agg(F.sqrt(F.sum(F.col("n") * apart * apart) / F.sum("n")).alias("deviation"))
+
+
+def scaled_power(x: Column, lam: Column | float, mean: Column | float, deviation: Column | float) -> Column:
+    """A value under a fitted transform; 0 where the feature was constant."""
+    lam, mean, deviation = (v if isinstance(v, Column) else F.lit(float(v)) for v in (lam, mean, deviation))
+    return F.when(deviation > 0, (_yeo_johnson(x, lam) - mean) / deviation).otherwise(F.lit(0.0))
 
 
 def power_transform(table: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
     """Yeo-Johnson with maximum-likelihood lambda per feature, then
     standardised by the mean and population deviation; long output."""
+    table = materialize(table.select(*keys, *features))
+    fitted = fit_power_transform(table, features)
     long = table.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])).alias("_f")
     ).select(*keys, "_f.feature", "_f.x").where(F.col("x").isNotNull())
-    lambdas = yeo_johnson_lambdas(long)
-    y = long.join(F.broadcast(lambdas), "feature").withColumn("_y", _yeo_johnson(F.col("x"), F.col("lambda")))
-    moments = y.groupBy("feature").agg(F.avg("_y").alias("_mu"), F.stddev_pop("_y").alias("_sd"))
-    return y.join(F.broadcast(moments), "feature").select(
-        *keys, "feature", "lambda",
-        F.when(F.col("_sd") > 0, (F.col("_y") - F.col("_mu")) / F.col("_sd")).otherwise(F.lit(0.0)).alias("value"))
+    value = scaled_power(F.col("x"), F.col("lambda"), F.col("mean"), F.col("deviation"))
+    return long.join(F.broadcast(fitted), "feature").select(*keys, "feature", "lambda", value.alias("value"))
 
 
 def target_encoding(labels: DataFrame, category: str = ITEM, folds: int = 5, smoothing: float = 10.0) -> DataFrame:
@@ -453,7 +503,7 @@ def mutual_info_selection_job(spark, root):
 
 
 def power_transform_job(spark, root):
-    history = _history(spark, root)
+    history = materialize(_history(spark, root))
     table = item_order_counts(history).join(item_recency(history), PAIR)
     return power_transform(table, PAIR, ["orders", "days_since"])
 
@@ -462,6 +512,10 @@ def target_encoding_job(spark, root):
     return target_encoding(Holdout(_log(spark, root)).labels())
 
 
+def items_bought_together_job(spark, root):
+    return items_bought_together(_log(spark, root))
+
+
 def column_roles_job(spark, root):
     table = reorder_feature_table(_log(spark, root))
     features = [c for c in table.columns if c not in (USER, ITEM, "target")]

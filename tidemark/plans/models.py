@@ -1,5 +1,5 @@
 """Fitted models: churn classifiers, L1 selection, an embedding classifier
-and next-basket prediction, all with ``pyspark.ml``.
+and boosting curves, all with ``pyspark.ml``.
 
 Every preparation step that learns from data (screening, imputation,
 scaling, level indexing, selection) is fitted on training rows only and then
@@ -21,7 +21,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.random import uniform
+from tidemark.functions.random import poisson1, uniform
 from tidemark.operators.partitioning import right_size
 from tidemark.plans import baskets, churn
 from tidemark.session import ensure_checkpoint_dir
@@ -46,9 +46,9 @@ def churn_1(prob: str = "probability") -> Column:
 
 class ChurnData:
     """Labelled churn rows with split, fold and class weight, and the
-    columns kept by screening fitted on the training rows."""
+    columns kept by screening fitted on the training rows (all without ``screen``)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, screen: bool = True):
         records = read_table(spark, root, "churn_records")
         table = churn.training_table(records, read_table(spark, root, "churn_labels"))
         splits = churn.split_rows(table).select("record_id", "split")
@@ -58,6 +58,9 @@ class ChurnData:
         self.table = table.join(splits, "record_id").join(folds, "record_id").join(weights, "record_id", "left")
         self.train = self.table.where(F.col("split") == "train")
         self.test = self.table.where(F.col("split") == "test")
+        self.numeric, self.text = list(churn.CHURN_NUMERIC), list(churn.CHURN_TEXT)
+        if not screen:
+            return
         train_records = records.join(self.train.select("record_id"), "record_id", "left_semi")
         kept = churn.screen_features(self.train, train_records).where("keep").select("column").collect()
         kept = {r[0] for r in kept}
@@ -118,18 +121,29 @@ def churn_model(spark: SparkSession, root: str, folds: int = churn.FOLDS) -> Dat
 
 def boosted_trees_fit(spark: SparkSession, root: str, max_iter: int = 200, max_depth: int = 2) -> DataFrame:
     """Class-weighted gradient-boosted trees with early stopping on training
-    fold 0; scores the test rows. Shallow trees: with deeper ones the small
-    validation fold stops boosting after a tree or two."""
-    data = ChurnData(spark, root)
-    stages = churn_preparation(data.numeric, data.text, one_hot=False)
-    train = right_size(_fill_text(data.train, data.text).withColumn("is_val", F.col("fold") == 0))
+    fold 0; scores the test rows. All columns take part: numeric ones filled
+    and standardised, text levels numbered by how often training rows have
+    them. Shallow trees: with deeper ones the small validation fold stops
+    boosting after a tree or two."""
+    data = ChurnData(spark, root, screen=False)
+    scaled = list(churn.scaled_columns(churn.fit_imputer(data.train)).values())
+    levels = [f"{c}_idx" for c in data.text]
+    train = right_size(_fill_text(data.train, data.text))
+    indexer = StringIndexer(inputCols=data.text, outputCols=levels, handleInvalid="keep").fit(train)
+
+    def vectors(rows: DataFrame) -> DataFrame:
+        features = array_to_vector(F.array(*[c.cast("double") for c in scaled], *levels))
+        return indexer.transform(_fill_text(rows, data.text)).select(
+            "record_id", features.alias("features"), "label", "weight", (F.col("fold") == 0).alias("is_val"))
+
     gbt = GBTClassifier(labelCol="label", weightCol="weight", validationIndicatorCol="is_val",
                         maxIter=max_iter, maxDepth=max_depth, stepSize=0.1, validationTol=0.001, maxBins=64,
                         seed=SEED)
-    model = Pipeline(stages=stages + [gbt]).fit(train)
+    rows = right_size(vectors(train))
+    model = gbt.fit(rows)
+    rows.unpersist()
     train.unpersist()
-    scored = model.transform(_fill_text(data.test, data.text))
-    return scored.select("record_id", churn_1().alias("proba"))
+    return model.transform(vectors(data.test)).select("record_id", churn_1().alias("proba"))
 
 
 def helmert_arrays(train: DataFrame, df: DataFrame, text: list[str]) -> tuple[DataFrame, list[str]]:
@@ -222,60 +236,12 @@ def embedding_classifier(embeddings: DataFrame, hidden: tuple[int, ...] = (256,
 
 # Next basket ----------------------------------------------------------------------------------
 
-def _feature_columns(table: DataFrame) -> list[str]:
+def feature_columns(table: DataFrame) -> list[str]:
     skip = {baskets.USER, baskets.ITEM, "target"}
     return [f.name for f in table.schema.fields if f.name not in skip
             and f.dataType.typeName() in ("integer", "long", "double", "float", "short", "boolean")]
 
 
-def best_threshold(scored: DataFrame, label: str = "target", grid: int = 19) -> float:
-    """Threshold on class-1 probability with the best F1, from one pass
-    counting true and false positives at every grid point."""
-    ts = [round((i + 1) / (grid + 1), 4) for i in range(grid)]
-    p, y = F.col("_p"), F.col(label) == 1
-    aggs = [F.count_if(y).alias("pos")]
-    for i, t in enumerate(ts):
-        aggs += [F.count_if((p > t) & y).alias(f"tp{i}"), F.count_if(p > t).alias(f"pp{i}")]
-    row = scored.agg(*aggs).first()
-    best, best_f1 = 0.5, -1.0
-    for i, t in enumerate(ts):
-        tp, pp, pos = row[f"tp{i}"], row[f"pp{i}"], row["pos"]
-        f1 = 2 * tp / (pp + pos) if pp + pos else 0.0
-        if f1 > best_f1:
-            best, best_f1 = t, f1
-    return best
-
-
-def next_basket_predictions(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    """Whether each requested (user, item) pair is in the user's next order.
-
-    Training pairs come from the trimmed log with every buyer's last order as
-    the label; positives are weighted to balance the classes; the decision
-    threshold maximises F1 on held-out buyers. Scoring features use each
-    buyer's full history. Pairs without history get 0."""
-    log = read_table(spark, root, "basket_log")
-    table = baskets.reorder_feature_table(baskets.trim_heavy_users(log))
-    features = _feature_columns(table)
-    n_pos, n_all = table.agg(F.count_if(F.col("target") == 1), F.count("*")).first()
-    pos_weight = (n_all - n_pos) / max(n_pos, 1)
-    table = table.withColumn("weight", F.when(F.col("target") == 1, F.lit(float(pos_weight))).otherwise(1.0)) \
-        .withColumn("is_val", uniform(seed, baskets.USER) < 0.2)
-    stages = [VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
-              GBTClassifier(labelCol="target", weightCol="weight", maxIter=40, maxDepth=5, seed=seed)]
-    fit_rows = right_size(table.select(*features, "target", "weight", "is_val"))
-    val_model = Pipeline(stages=stages).fit(fit_rows.where(~F.col("is_val")))
-    threshold = best_threshold(val_model.transform(fit_rows.where("is_val")).withColumn("_p", churn_1()))
-    model = Pipeline(stages=stages).fit(fit_rows)
-    fit_rows.unpersist()
-    full = baskets.pair_features(baskets.clean_log(log))
-    requested = read_table(spark, root, "requested_pairs").select(
-        "id", F.split_part("id", F.lit(";"), F.lit(1)).cast("long").alias(baskets.USER),
-        F.split_part("id", F.lit(";"), F.lit(2)).cast("long").alias(baskets.ITEM))
-    known = requested.join(full, baskets.PAIR)
-    scored = model.transform(known).select("id", (churn_1() > threshold).cast("int").alias("target"))
-    return requested.select("id").join(scored, "id", "left").select("id", F.coalesce("target", F.lit(0)).alias("target"))
-
-
 def churn_model_job(spark, root):
     return churn_model(spark, root)
 
@@ -292,10 +258,6 @@ def embedding_classifier_job(spark, root):
     return embedding_classifier(read_table(spark, root, "embeddings"))
 
 
-def next_basket_predictions_job(spark, root):
-    return next_basket_predictions(spark, root)
-
-
 def boosting_curves(spark: SparkSession, root: str, folds: int = 3, rounds: int = 30, seed: int = SEED
                     ) -> DataFrame:
     """Validation log-loss of boosted trees after each round on the
@@ -305,7 +267,7 @@ def boosting_curves(spark: SparkSession, root: str, folds: int = 3, rounds: int
     import numpy as np
     log = read_table(spark, root, "basket_log")
     table = baskets.reorder_feature_table(baskets.trim_heavy_users(log))
-    features = _feature_columns(table)
+    features = feature_columns(table)
     assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(table)
     data = right_size(assembled.select("features", F.col("target").cast("double").alias("label"),
                                        F.pmod(F.xxhash64(F.lit(seed), F.col(baskets.USER)), F.lit(folds))
@@ -327,9 +289,9 @@ SAMPLERS = ("none", "class_weight", "undersample", "oversample")
 
 def resample(train: DataFrame, strategy: str, seed: int = SEED) -> DataFrame:
     """Training-fold resampling: class weights, random undersampling of the
-    majority class, or Poisson oversampling of the minority class, all drawn
-    from hashes of (seed, record_id)."""
-    from tidemark.functions.random import poisson1
+    majority class, or oversampling of the minority class, whose rows stay and
+    are drawn again, some more often than others, until the classes are about
+    equal. Draws come from hashes of (seed, record_id); ``w`` counts a row's copies."""
     n1, n0 = train.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if strategy == "none":
         return train.withColumn("w", F.lit(1.0))
@@ -340,10 +302,10 @@ def resample(train: DataFrame, strategy: str, seed: int = SEED) -> DataFrame:
         keep = (F.col("label") == 1) | (uniform(seed, "record_id") < n1 / max(n0, 1))
         return train.where(keep).withColumn("w", F.lit(1.0))
     if strategy == "oversample":
-        ratio = n0 / max(n1, 1)
-        copies = F.when(F.col("label") == 1, F.lit(int(ratio)) + (uniform(seed, "record_id") < ratio - int(ratio))
-                        .cast("int")).otherwise(1)
-        return train.withColumn("w", copies.cast("double")).where(F.col("w") > 0)
+        extra = max(0, round(n0 / max(n1, 1)) - 1)
+        again = F.aggregate(F.sequence(F.lit(1), F.lit(extra)), F.lit(0),
+                            lambda drawn, i: drawn + poisson1(uniform(seed, F.col("record_id"), i))) if extra else F.lit(0)
+        return train.withColumn("w", F.when(F.col("label") == 1, 1.0 + again).otherwise(1.0))
     raise ValueError(strategy)
 
 

@@ -12,19 +12,23 @@ aggregation, grouped by replicate.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.distributions import f_sf
 from tidemark.functions.random import poisson1, uniform
 from tidemark.operators.linear import (INTERCEPT, cross_products, design, grouped_logit, grouped_ols,
                                        likelihood_ratio, logit, ols, ols_from_gram, to_gram)
-from tidemark.plans.steel import defect_rate
+from tidemark.plans.steel import defect_rate, fences, to_long
 from tidemark.sources.tables import read_table
 
 CAST_TERMS = ["C", "Si", "P", "Ni", "Cu", "Al"]
+FORECAST_TERMS = ["C", "Si", "P", "Ni", "Al"]
+# Readings on a fence count as inside, whatever the rounding of its last digits.
+FENCE_SLACK = 1e-9
 LADLE_TERMS = ["C_3", "Mn_3", "Si_3", "P_3", "S_3", "Cr_3", "Ti_3", "Al_3"]
 SULPHUR = "S_3"
 RISK_CUT = 0.15
@@ -87,6 +91,40 @@ def stepwise_backward(castings: DataFrame, terms: list[str] = CAST_TERMS, target
         "term string, estimate double, std_error double, p_value double, aic double")
 
 
+def castability_forecast(castings: DataFrame, melts: DataFrame, terms: list[str] = FORECAST_TERMS,
+                         screened: list[str] = CAST_TERMS, target: str = "castability") -> DataFrame:
+    """Castability of every melt by its final chemistry, fitted on trials without outlying readings.
+
+    ``predicted`` is null for a melt without all readings, or for all melts if
+    the trials don't determine every coefficient. ``in_range`` tells whether
+    each reading lies within those of the trials.
+    """
+    known = lambda c: F.col(c).isNotNull() & ~F.isnan(c)
+    trials = castings.select(*screened, target).where(reduce(Column.__and__, map(known, [*screened, target])))
+    limits = {r["column"]: r for r in fences(to_long(trials, [], screened), ["column"]).collect()}
+    if limits:
+        trials = trials.where(reduce(Column.__and__, [
+            F.col(c).between(limits[c].lo - FENCE_SLACK, limits[c].hi + FENCE_SLACK) for c in screened]))
+    stats = trials.agg(*[f(t).alias(f"{f.__name__}_{t}") for t in terms for f in (F.min, F.max, F.avg, F.stddev_pop)]).first()
+    scaled = [(F.col(t) - F.lit(stats[f"avg_{t}"])) / F.lit(stats[f"stddev_pop_{t}"]) for t in terms]
+    predicted = F.lit(None).cast("double")
+    if all(stats[f"stddev_pop_{t}"] for t in terms):
+        columns = [F.lit(1.0), *scaled]
+        gram = to_gram(cross_products(trials, columns, F.col(target)).first(), len(columns))
+        # Of standardised terms, so that a dependent one shows as a rank too low.
+        if np.linalg.matrix_rank(gram.xx / gram.n, tol=1e-9, hermitian=True) == len(columns):
+            beta = np.linalg.solve(gram.xx, gram.xy)
+            value = reduce(Column.__add__, [F.lit(float(b)) * c for b, c in zip(beta, columns, strict=True)])
+            predicted = F.when(reduce(Column.__and__, map(known, terms)), value)
+    inside = reduce(Column.__and__, [F.col(t).between(stats[f"min_{t}"], stats[f"max_{t}"]) for t in terms])
+    return melts.select("melt_id", *terms, predicted.alias("predicted")).select(
+        "melt_id", "predicted", F.when(F.col("predicted").isNotNull(), inside).alias("in_range"))
+
+
+def castability_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return castability_forecast(read_table(spark, root, "castings"), read_table(spark, root, "melts"))
+
+
 def replicate_rows(rows: DataFrame, key: str, replicates: int, seed: int) -> DataFrame:
     """Each row once per replicate with a Poisson(1) weight from (seed, key,
     replicate); zero weights are dropped."""

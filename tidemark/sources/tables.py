@@ -101,17 +101,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True, sep: str = ",") -> DataFrame:
-    """Delimited text with a header or supplied names; never infers types."""
-    return spark.read.schema(schema).option("header", header).option("sep", sep).option("mode", "PERMISSIVE").csv(path)
+# Quotes are doubled, as in RFC 4180, and white space around values is kept.
+_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(df: DataFrame, path: str, columns: dict[str, str] | None = None, mode: str = "overwrite") -> None:
-    """Write a result as CSV with a header, optionally renaming columns."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = True, sep: str = ",",
+             line_breaks: bool = False) -> DataFrame:
+    """Delimited text with a header or supplied names; never infers types.
+
+    An empty value is read as null. With ``line_breaks``, quoted values may
+    hold some; each file is then read by one task.
+    """
+    return spark.read.schema(schema).options(**_CSV, header=header, sep=sep, multiLine=line_breaks, mode="FAILFAST").csv(path)
+
+
+def write_csv(df: DataFrame, path: str, columns: dict[str, str] | None = None, mode: str = "overwrite",
+              header: bool = True) -> None:
+    """Write a result as CSV, optionally renaming columns."""
     out = df
     if columns:
         out = df.select([df[src].alias(dst) for src, dst in columns.items()])
-    out.write.mode(mode).option("header", True).csv(path)
+    out.write.mode(mode).options(**_CSV, header=header).csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
