@@ -37,9 +37,12 @@ def test_ids_spans_and_round_trip(spark, path):
 
 def test_digests_of_whole_table(spark, path, small):
     processor = sentencepiece.SentencePieceProcessor(model_file=path)
+    documents = spark.read.parquet(f"{small}/documents.parquet")
+    starts = {r.doc_id: hashlib.sha256(np.array(r.starts, "<u8").tobytes()).hexdigest()
+              for r in encode_pieces(documents, path, columns=("starts",)).collect()}
     want = set()
-    for r in spark.read.parquet(f"{small}/documents.parquet").collect():
+    for r in documents.collect():
         ids = processor.encode(r.text or "", add_bos=True, add_eos=True)
         want.add((r.doc_id, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
-                  hashlib.sha256(processor.decode(ids).encode()).hexdigest()))
+                  hashlib.sha256(processor.decode(ids).encode()).hexdigest(), starts[r.doc_id]))
     assert {tuple(r) for r in piece_encoding_job(spark, small).collect()} == want
