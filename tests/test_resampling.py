@@ -41,6 +41,13 @@ def test_nearest_rows_over_several_blocks(rows, points, monkeypatch):
     assert neighbours.nearest_rows(rows.limit(0), rows, 4).count() == 0
 
 
+def test_blocks_do_not_follow_partitions(spark, rows):
+    batch_rows = spark.conf.get(neighbours.BATCH_ROWS)
+    assert neighbours._packed(rows.repartition(30), "row").count() == 1
+    assert neighbours.nearest_rows(rows.repartition(30), rows.repartition(20), 1).count() == 260
+    assert spark.conf.get(neighbours.BATCH_ROWS) == batch_rows
+
+
 def test_tomek_links(rows, points):
     got = {tuple(r) for r in resampling.tomek_links(rows).collect()}
     assert got == kept_without_links(points) and len(got) < len(points)
