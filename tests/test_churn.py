@@ -80,6 +80,13 @@ def test_helmert_codes(spark):
     assert got[4] == {1: 0, 2: 0, 3: 3}
 
 
+def test_helmert_codes_of_a_small_input_use_many_tasks(spark):
+    df = spark.createDataFrame([(i, f"level {i}") for i in range(200)], "record_id long, Var191 string").coalesce(1)
+    found = churn.helmert_encode(df, ["Var191"])
+    assert found.groupBy(F.spark_partition_id()).count().count() > 1
+    assert found.count() == 200 * 199
+
+
 def test_impute_and_scale_uses_training_rows(spark):
     rows = [(i, float(i), None, None, None, "z", i % 2) for i in range(10)]
     df = _table(spark, rows)
