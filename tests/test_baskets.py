@@ -106,3 +106,21 @@ def test_column_roles(spark):
     got = {r.column: r.role for r in baskets.column_roles(df.withColumnRenamed("many", "hits_y"),
                                                           ["flag", "two", "hits_y", "const"]).collect()}
     assert got == {"flag": "binary", "two": "binary", "hits_y": "item", "const": "other"}
+
+
+def times_read(df) -> int:
+    """How often a plan reads Parquet files."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("parquet")
+
+
+@pytest.fixture
+def stored_log(spark, tmp_path):
+    """Ten buyers with five orders of two or three items each."""
+    day = F.expr("TIMESTAMP_NTZ '2024-01-01 10:00:00' + make_dt_interval(int(id % 5))")
+    log = spark.range(150).select((F.col("id") % 10).alias("user_id"), day.alias("order_completed_at"), (F.col("id") % 13).alias("cart"))
+    log.write.parquet(str(tmp_path / "log"))
+    return spark.read.parquet(str(tmp_path / "log"))
+
+
+def test_trimming_reads_the_log_once_more_for_its_result(stored_log):
+    assert times_read(baskets.trim_heavy_users(stored_log)) == 1
