@@ -124,3 +124,8 @@ def stored_log(spark, tmp_path):
 
 def test_trimming_reads_the_log_once_more_for_its_result(stored_log):
     assert times_read(baskets.trim_heavy_users(stored_log)) == 1
+
+
+def test_consecutive_orders_need_no_join_of_the_lines_with_themselves(stored_log):
+    # The lines, and the first and last time of each buyer.
+    assert times_read(baskets.consecutive_reorders(baskets.history_of(stored_log))) == 2
