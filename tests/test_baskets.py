@@ -129,3 +129,8 @@ def test_trimming_reads_the_log_once_more_for_its_result(stored_log):
 def test_consecutive_orders_need_no_join_of_the_lines_with_themselves(stored_log):
     # The lines, and the first and last time of each buyer.
     assert times_read(baskets.consecutive_reorders(baskets.history_of(stored_log))) == 2
+
+
+def test_target_encoding_reads_its_rows_once_more_for_its_result(stored_log):
+    labels = stored_log.select("user_id", "cart", (F.col("cart") % 2).cast("int").alias("target"))
+    assert times_read(baskets.target_encoding(labels)) == 1
