@@ -134,3 +134,7 @@ def test_consecutive_orders_need_no_join_of_the_lines_with_themselves(stored_log
 def test_target_encoding_reads_its_rows_once_more_for_its_result(stored_log):
     labels = stored_log.select("user_id", "cart", (F.col("cart") % 2).cast("int").alias("target"))
     assert times_read(baskets.target_encoding(labels)) == 1
+
+
+def test_column_roles_read_the_table_once(stored_log):
+    assert times_read(baskets.column_roles(stored_log, ["user_id", "cart"])) == 1
