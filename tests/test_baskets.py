@@ -138,3 +138,8 @@ def test_target_encoding_reads_its_rows_once_more_for_its_result(stored_log):
 
 def test_column_roles_read_the_table_once(stored_log):
     assert times_read(baskets.column_roles(stored_log, ["user_id", "cart"])) == 1
+
+
+def test_history_bits_are_dealt_to_many_tasks(stored_log):
+    bits = baskets.purchase_history_bits(baskets.history_of(stored_log))
+    assert bits.select(F.spark_partition_id()).distinct().count() > 1
