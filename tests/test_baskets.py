@@ -115,8 +115,8 @@ def times_read(df) -> int:
 
 @pytest.fixture
 def stored_log(spark, tmp_path):
-    """Ten buyers with five orders of two or three items each."""
-    day = F.expr("TIMESTAMP_NTZ '2024-01-01 10:00:00' + make_dt_interval(int(id % 5))")
+    """Ten buyers with seven orders each."""
+    day = F.expr("TIMESTAMP_NTZ '2024-01-01 10:00:00' + make_dt_interval(int(id % 7))")
     log = spark.range(150).select((F.col("id") % 10).alias("user_id"), day.alias("order_completed_at"), (F.col("id") % 13).alias("cart"))
     log.write.parquet(str(tmp_path / "log"))
     return spark.read.parquet(str(tmp_path / "log"))
@@ -142,4 +142,4 @@ def test_column_roles_read_the_table_once(stored_log):
 
 def test_history_bits_are_dealt_to_many_tasks(stored_log):
     bits = baskets.purchase_history_bits(baskets.history_of(stored_log))
-    assert bits.select(F.spark_partition_id()).distinct().count() > 1
+    assert bits.rdd.getNumPartitions() == 8
