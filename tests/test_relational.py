@@ -246,3 +246,13 @@ def test_mirrored_prefix_across_buckets(spark):
             up = "".join(str(x) for x in ids[:k + 1])
             down = "".join(str(x) for x in reversed(ids[:k]))
             assert got[(comp, t)] == up + down
+
+
+def test_mirrored_prefix_makes_its_texts_last(spark):
+    df = spark.range(1, 2001).select(F.lit(1).alias("id_comp"), F.col("id").alias("trip_no"))
+    result = itineraries.mirrored_prefix(df)
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    # Texts that grow with the square of a group are made last, from finished tables.
+    assert not any(step in plan for step in ("Window", "Aggregate", "Sort"))
+    assert result.agg(F.sum(F.length("hill"))).first()[0] == sum(
+        2 * sum(len(str(i)) for i in range(1, k)) + len(str(k)) for k in range(1, 2001))
