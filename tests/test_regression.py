@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.linear import logit, ols
+from tidemark.functions.random import poisson1, uniform
+from tidemark.operators.linear import logit, ols, replicated_logit, weighted_blocks
 from tidemark.plans import regression
 
 
@@ -127,3 +128,17 @@ def test_forecast_needs_trials_that_determine_it(spark):
     melts = trials.drop("castability").withColumn("melt_id", F.lit(1).cast("long"))
     for rows in (trials, trials.limit(0)):
         assert {tuple(r)[1:] for r in regression.castability_forecast(rows, melts).collect()} == {(None, None)}
+
+
+def test_replicated_logit_reads_each_row_once(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=600)
+    y = (rng.uniform(size=600) < 1 / (1 + np.exp(-x))).astype(float)
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))], "id long, x double, y double")
+    draw = lambda r: uniform(7, "id", r)
+    blocks = weighted_blocks(df, ["x"], "y", F.transform(F.sequence(F.lit(0), F.lit(4)), draw))
+    assert blocks.map(lambda b: b.weights.nbytes).sum() == 600 * 5
+    for r, (beta, converged) in enumerate(replicated_logit(blocks, [0.0, 0.0], 5)):
+        fit = logit(df.withColumn("w", poisson1(draw(F.lit(r))).cast("double")), ["x"], "y", F.col("w"))
+        assert converged and beta == pytest.approx(fit.beta, rel=1e-6)
+    blocks.unpersist()
