@@ -41,6 +41,18 @@ def test_nearest_rows_over_several_blocks(rows, points, monkeypatch):
     assert neighbours.nearest_rows(rows.limit(0), rows, 4).count() == 0
 
 
+@pytest.mark.parametrize(("offset", "size"), [(0, 1), (1e6, 1), (0, 1e25)])
+def test_closest_is_exact_for_values_of_any_size(offset, size):
+    rng = np.random.default_rng(8)
+    rows, ids = offset + size * rng.integers(-9, 9, (500, 3)).astype(float), rng.permutation(500)
+    queries, at, distance = neighbours.closest(rows[:300], ids[:300], rows, ids, 3)
+    every = ((rows[:300, None] - rows) ** 2).sum(2)
+    every[np.arange(300), np.arange(300)] = np.inf
+    nearest = np.array([np.lexsort((ids, own))[:3] for own in every])
+    assert (queries == np.repeat(np.arange(300), 3)).all() and (at == nearest.ravel()).all()
+    assert (distance == np.take_along_axis(every, nearest, 1).ravel()).all()
+
+
 def test_blocks_do_not_follow_partitions(spark, rows):
     batch_rows = spark.conf.get(neighbours.BATCH_ROWS)
     assert neighbours._packed(rows.repartition(30), "row").count() == 1
