@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,26 @@ def test_power_transform_lambda_and_scale(spark):
     assert abs(vals.mean()) < 1e-6 and abs(vals.std() - 1) < 1e-6
 
 
+def test_mutual_information_counts_bins_without_a_row_per_value(spark):
+    nan = float("nan")
+    # Equal bins of a (four), b (missing or not) and c (not-a-number joins the first bin); d is constant, e is missing.
+    rows = [(i % 2, float(i % 4), None if i % 2 else 3.0, nan if i == 5 else float(i), 7.0, None) for i in range(8)]
+    table = spark.createDataFrame([*rows, (None, 0.0, None, 1.0, 7.0, None)], "y int, a double, b double, c double, d double, e double")
+    found = baskets.mutual_information(table, list("abcde"), "y")
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+    def information(pairs):
+        n = len(pairs)
+        part = lambda i, v: sum(p[i] == v for p in pairs)
+        return sum(pairs.count(p) / n * math.log(pairs.count(p) * n / (part(0, p[0]) * part(1, p[1]))) for p in set(pairs))
+
+    labels = [r[0] for r in rows] + [None]
+    want = {"a": information(list(zip([*[r[1] for r in rows], 0.0], labels, strict=True))),
+            "b": information(list(zip([*[r[2] for r in rows], None], labels, strict=True))), "c": 0.0, "d": 0.0, "e": 0.0}
+    assert {r.feature: r.mi for r in found.collect()} == pytest.approx(want)
+    assert baskets.mutual_information(table.limit(0), ["a"], "y").count() == 0
+
+
 def test_mutual_information_positive_for_label_copy(spark):
     df = spark.createDataFrame([(i % 2, float(i % 2), 1.0) for i in range(100)], "target int, a double, b double")
     mi = {r.feature: r.mi for r in baskets.mutual_information(df, ["a", "b"]).collect()}
